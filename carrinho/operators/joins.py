@@ -1,0 +1,19 @@
+"""Join helpers with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are shipped to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after checking the table's size; larger tables join by shuffle.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
+    table that turns out to be large.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

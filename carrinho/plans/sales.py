@@ -23,24 +23,27 @@ LINE_LEVEL = ["product_id", "seller_id", "seller_state", "product_category_name_
 LINE_COLUMNS = ["order_id", "order_item_id"] + ORDER_LEVEL + LINE_LEVEL
 
 
-def sales_lines(cleaned: DataFrame) -> DataFrame:
+def sales_lines(cleaned: DataFrame, extra_order: list[str] = (), extra_line: list[str] = ()) -> DataFrame:
     """One row per (order_id, order_item_id) of the cleaned feed, values resolved.
 
+    ``extra_order`` / ``extra_line`` resolve more columns the same way.
     Plan: one partially aggregated shuffle to (order, line) - rows without a
     line number are kept as the order's own group so they still count for
-    order-level values - then one window over each order's few lines.
+    order-level values - then one window over each order's lines.
     """
+    order_cols = ORDER_LEVEL + [c for c in extra_order if c not in ORDER_LEVEL]
+    line_cols = LINE_LEVEL + [c for c in extra_line if c not in LINE_LEVEL]
     per_line = (
         cleaned.where(F.col("order_id").isNotNull())
         .groupBy("order_id", "order_item_id")
-        .agg(*[F.min(c).alias(c) for c in ORDER_LEVEL + LINE_LEVEL])
+        .agg(*[F.min(c).alias(c) for c in order_cols + line_cols])
     )
     order = Window.partitionBy("order_id")
     return per_line.select(
         "order_id",
         "order_item_id",
-        *[F.min(c).over(order).alias(c) for c in ORDER_LEVEL],
-        *LINE_LEVEL,
+        *[F.min(c).over(order).alias(c) for c in order_cols],
+        *line_cols,
     ).where(F.col("order_item_id").isNotNull())
 
 
