@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Words: maximal runs of letters, combining marks and decimal digits.
 WORD_REGEX = r"[\p{L}\p{M}\p{Nd}]+"
@@ -27,13 +28,13 @@ def _normalize_series(form: str, s: pd.Series) -> pd.Series:
     return s.map(one)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode composed form (NFC)."""
     return _normalize_series("NFC", s)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfd(s: pd.Series) -> pd.Series:
     """Unicode decomposed form (NFD)."""
     return _normalize_series("NFD", s)
