@@ -16,13 +16,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank") -> DataFrame:
+def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank", stable: bool = False) -> DataFrame:
     """Rows whose rank (1 + rows with a strictly greater ``value``) is at most ``k``.
 
     Ties at the boundary are all kept. The k-th largest value is found with a
     distributed take-ordered (each task keeps its own top k); the kept rows
     hold at most k distinct values, so ranking them needs a k-row table only.
+    ``df`` is read more than once and joined on the value, so unless it is
+    ``stable`` it is first checkpointed (floating-point sums can differ
+    between evaluations).
     """
+    if not stable:
+        df = df.checkpoint(eager=True)
     top = df.where(F.col(value).isNotNull()).orderBy(F.desc(value)).limit(k).agg(F.min(value).alias("t")).first()
     threshold = top["t"] if top is not None else None
     if threshold is None:
@@ -41,15 +46,24 @@ def top_k_per_group_with_ties(df: DataFrame, group: Sequence[str], value: str, k
     return df.withColumn(rank_col, F.rank().over(w).cast("int")).where(F.col(rank_col) <= k)
 
 
-def count_below(df: DataFrame, value: str, out: str = "below", ranges: int | None = None) -> DataFrame:
+def count_below(
+    df: DataFrame, value: str, out: str = "below", ranges: int | None = None, stable: bool = False
+) -> DataFrame:
     """Add ``out``: how many rows of ``df`` have a strictly smaller (non-null) ``value``.
 
     Distinct values are counted first (hot values collapse map-side), cut
     into value ranges at approximate quantiles, prefix-summed inside each
     range, and offset by the totals of the ranges before it. NULL values get
     NULL.
+
+    ``df`` is read twice and joined back on the value, so it must give the
+    same values each time; floating-point sums may not, so unless the caller
+    says ``stable`` the input is first checkpointed to the shared checkpoint
+    folder.
     """
     spark = df.sparkSession
+    if not stable:
+        df = df.checkpoint(eager=True)
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     levels = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
