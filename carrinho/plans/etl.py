@@ -328,17 +328,24 @@ def _sql_parsed_column(feed_name: str) -> str:
     return feed_name if name == feed_name else f"{feed_name} AS {name}"
 
 
-# The feed renamed and typed, every row kept.
-PARSED_FEED_SQL = "SELECT " + ",\n  ".join(_sql_parsed_column(c) for c in FEED_COLUMN_NAMES) + "\nFROM order_feed"
+def parsed_feed_sql(source: str = "order_feed") -> str:
+    """The feed renamed and typed, every row kept."""
+    return "SELECT " + ",\n  ".join(_sql_parsed_column(c) for c in FEED_COLUMN_NAMES) + f"\nFROM {source}"
 
-# clean_sales: complete rows of delivered or shipped orders.
-CLEAN_SALES_SQL = f"""
-SELECT * FROM ({PARSED_FEED_SQL}) p
+
+def clean_sales_sql(source: str = "order_feed") -> str:
+    """clean_sales over ``source``: complete rows of delivered or shipped orders."""
+    return f"""
+SELECT * FROM ({parsed_feed_sql(source)}) p
 WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL
   AND sales_price IS NOT NULL AND NOT isnan(sales_price)
   AND status IN ('delivered', 'shipped')
 """
 
+
+PARSED_FEED_SQL = parsed_feed_sql()
+CLEAN_SALES_SQL = clean_sales_sql()
+
 COUNT_ROWS_SQL = "SELECT count(*) AS rows FROM order_feed"
 
 CLEANING_AUDIT_SQL = f"""

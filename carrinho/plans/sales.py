@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carrinho.functions.parse import month_start
 from carrinho.operators.ranking import top_k_per_group_with_ties, top_k_with_ties
-from carrinho.plans.etl import CLEAN_SALES_SQL, clean_sales
+from carrinho.plans.etl import clean_sales, clean_sales_sql
 from carrinho.session import new_work_dir
 from carrinho.sources.files import read_table
 
@@ -356,8 +356,10 @@ def write_items_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect).
 # ---------------------------------------------------------------------------
 
-SALES_LINES_SQL = f"""
-WITH clean_sales AS ({CLEAN_SALES_SQL}),
+def sales_lines_sql(source: str = "order_feed") -> str:
+    """sales_lines_enriched over a feed-shaped ``source``."""
+    return f"""
+WITH clean_sales AS ({clean_sales_sql(source)}),
 o AS (SELECT order_id, min(order_date) AS order_date, min(status) AS status,
              min(customer_unique_id) AS customer_unique_id, min(customer_state) AS customer_state
       FROM clean_sales GROUP BY order_id),
@@ -372,15 +374,19 @@ FROM l JOIN o USING (order_id)
 """
 
 
+SALES_LINES_SQL = sales_lines_sql()
+
+
 def _with_lines(body: str) -> str:
     return f"WITH lines AS ({SALES_LINES_SQL})\n{body}"
 
 
-MONTHLY_SALES_TOTALS_SQL = _with_lines("""
+MONTHLY_SALES_BODY = """
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(DISTINCT order_id) AS orders,
        count(*) AS lines, sum(sales_price) AS revenue, coalesce(sum(freight_value), 0.0) AS freight
 FROM lines GROUP BY 1
-""")
+"""
+MONTHLY_SALES_TOTALS_SQL = _with_lines(MONTHLY_SALES_BODY)
 
 SALES_BY_CATEGORY_MONTH_SQL = _with_lines("""
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, product_category_name_english,
