@@ -328,15 +328,16 @@ def _sql_parsed_column(feed_name: str) -> str:
     return feed_name if name == feed_name else f"{feed_name} AS {name}"
 
 
-def parsed_feed_sql(source: str = "order_feed") -> str:
-    """The feed renamed and typed, every row kept."""
-    return "SELECT " + ",\n  ".join(_sql_parsed_column(c) for c in FEED_COLUMN_NAMES) + f"\nFROM {source}"
+def parsed_feed_sql(source: str = "order_feed", leading: list[str] = ()) -> str:
+    """The feed renamed and typed, every row kept; ``leading`` columns pass through first."""
+    cols = list(leading) + [_sql_parsed_column(c) for c in FEED_COLUMN_NAMES]
+    return "SELECT " + ",\n  ".join(cols) + f"\nFROM {source}"
 
 
-def clean_sales_sql(source: str = "order_feed") -> str:
+def clean_sales_sql(source: str = "order_feed", leading: list[str] = ()) -> str:
     """clean_sales over ``source``: complete rows of delivered or shipped orders."""
     return f"""
-SELECT * FROM ({parsed_feed_sql(source)}) p
+SELECT * FROM ({parsed_feed_sql(source, leading)}) p
 WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL
   AND sales_price IS NOT NULL AND NOT isnan(sales_price)
   AND status IN ('delivered', 'shipped')

@@ -111,7 +111,7 @@ def write_csv_for_exchange(df: DataFrame, path: str, mode: str = "overwrite") ->
         .option("quoteAll", "false")
         .option("escapeQuotes", "true")
         .option("nullValue", "")
-        .option("emptyValue", '""')
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
