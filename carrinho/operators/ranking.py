@@ -83,3 +83,66 @@ def count_below(
     offsets = totals.select("_range", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
     below = local.join(F.broadcast(offsets), "_range").select(value, (F.col("_off") + F.col("_local")).alias(out))
     return df.join(below, on=value, how="left")
+
+
+def grouped_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median", accuracy: int = 10000) -> DataFrame:
+    """Exact median per group (mean of the two middle values for an even count).
+
+    Holding a whole group in one task does not scale when one group holds
+    much of the data, so the median is bracketed first: a mergeable
+    quantile sketch per group (rank error at most n / ``accuracy``) gives
+    values just below and above the middle; rows under the bracket are only
+    counted, and only the distinct values inside it (about 0.1% of the
+    group) are gathered. A group whose bracket misses the middle falls back
+    to the exact percentile over its (value, count) histogram. Returns the
+    group columns and ``out``; NULL values are ignored.
+    """
+    group = list(group)
+    vals = df.where(F.col(value).isNotNull()).select(*group, F.col(value).alias("_v"))
+    hist = vals.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
+    margin = 3.0 / accuracy
+    sketch = vals.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
+    )
+    tagged = _join_null_safe(hist, sketch, group, "inner")
+    inside = (F.col("_v") >= F.col("_b")[0]) & (F.col("_v") <= F.col("_b")[1])
+    per = tagged.groupBy(*group).agg(
+        F.first("_n").alias("_n"),
+        F.sum(F.when(F.col("_v") < F.col("_b")[0], F.col("_c")).otherwise(F.lit(0))).alias("_below"),
+        F.array_sort(F.collect_list(F.when(inside, F.struct("_v", "_c")))).alias("_win"),
+    )
+    # Rank (from 1) reached by each bracketed value: rows below the bracket plus a running count.
+    reach = F.expr(
+        "transform(_win, (x, i) -> named_struct('v', x._v, "
+        "'r', _below + aggregate(slice(_win, 1, i + 1), 0L, (acc, y) -> acc + y._c)))"
+    )
+    ranked = per.withColumn("_reach", reach).withColumn("_k1", F.floor((F.col("_n") - 1) / 2)).withColumn(
+        "_k2", F.ceil((F.col("_n") - 1) / 2)
+    )
+
+    def value_at(k: str):
+        # The value holding 0-based rank k: the first whose reach exceeds k.
+        return F.expr(f"element_at(filter(_reach, e -> e.r > {k}), 1).v")
+
+    resolved = ranked.select(*group, "_below", "_k1", value_at("_k1").alias("_m1"), value_at("_k2").alias("_m2"))
+    hit = (F.col("_below") <= F.col("_k1")) & F.col("_m1").isNotNull() & F.col("_m2").isNotNull()
+    good = resolved.where(hit).select(*group, ((F.col("_m1") + F.col("_m2")) / 2).alias(out))
+    missed = resolved.where(~hit).select(*group)
+    fallback = (
+        _join_null_safe(hist, missed, group, "left_semi")
+        .groupBy(*group)
+        .agg(F.percentile("_v", 0.5, F.col("_c")).alias(out))
+    )
+    return good.unionByName(fallback)
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL (a NULL group is a group); keeps the left key columns."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    out = left.join(r, cond, how)
+    return out if how in ("left_semi", "left_anti") else out.drop(*[f"_r_{k}" for k in keys])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carrinho.functions.parse import month_start, strict_timestamp, strip_whitespace
 from carrinho.operators.dedupe import smallest_per_key
+from carrinho.operators.ranking import grouped_median
 from carrinho.plans.etl import CLEAN_SALES_SQL, _sql_timestamp, clean_sales
 from carrinho.plans.sales import SALES_LINES_SQL, sales_lines
 from carrinho.session import new_work_dir
@@ -46,20 +47,21 @@ def _days_between(start: str, end: str):
 def delivery_time_by_state(cleaned: DataFrame) -> DataFrame:
     """Per customer state (NULL is a group): delivered orders and delivery days (avg, median, max).
 
-    The exact median runs over each state's (delivery time, orders) histogram.
+    The exact median is bracketed by a quantile sketch, so a state holding
+    most orders never gathers all its delivery times in one task.
     """
     delivered = (
         resolved_orders(cleaned)
         .where((F.col("status") == "delivered") & F.col("order_delivered_customer_date").isNotNull())
         .select("customer_state", _days_between("order_date", "order_delivered_customer_date").alias("days"))
     )
-    hist = delivered.groupBy("customer_state", "days").agg(F.count(F.lit(1)).alias("_n"))
-    return hist.groupBy("customer_state").agg(
-        F.sum("_n").alias("delivered_orders"),
-        (F.sum(F.col("days") * F.col("_n")) / F.sum("_n")).alias("avg_days"),
-        F.percentile("days", 0.5, F.col("_n")).alias("median_days"),
-        F.max("days").alias("max_days"),
+    stats = delivered.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("delivered_orders"), F.avg("days").alias("avg_days"), F.max("days").alias("max_days")
     )
+    medians = grouped_median(delivered, ["customer_state"], "days", "median_days")
+    # eqNullSafe: the NULL state is a group of its own.
+    joined = stats.join(medians, stats["customer_state"].eqNullSafe(medians["customer_state"]))
+    return joined.select(stats["customer_state"], "delivered_orders", "avg_days", "median_days", "max_days")
 
 
 def late_delivery_rate_by_month(cleaned: DataFrame) -> DataFrame:

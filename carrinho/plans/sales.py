@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carrinho.functions.parse import month_start
-from carrinho.operators.ranking import top_k_per_group_with_ties, top_k_with_ties
+from carrinho.operators.ranking import grouped_median, top_k_per_group_with_ties, top_k_with_ties
 from carrinho.plans.etl import clean_sales, clean_sales_sql
 from carrinho.session import new_work_dir
 from carrinho.sources.files import read_table
@@ -29,7 +29,8 @@ def sales_lines(cleaned: DataFrame, extra_order: list[str] = (), extra_line: lis
     ``extra_order`` / ``extra_line`` resolve more columns the same way.
     Plan: one partially aggregated shuffle to (order, line) - rows without a
     line number are kept as the order's own group so they still count for
-    order-level values - then one window over each order's lines.
+    order-level values - then order-level minimums over those line rows,
+    joined back by order.
     """
     order_cols = ORDER_LEVEL + [c for c in extra_order if c not in ORDER_LEVEL]
     line_cols = LINE_LEVEL + [c for c in extra_line if c not in LINE_LEVEL]
@@ -38,13 +39,12 @@ def sales_lines(cleaned: DataFrame, extra_order: list[str] = (), extra_line: lis
         .groupBy("order_id", "order_item_id")
         .agg(*[F.min(c).alias(c) for c in order_cols + line_cols])
     )
-    order = Window.partitionBy("order_id")
-    return per_line.select(
-        "order_id",
-        "order_item_id",
-        *[F.min(c).over(order).alias(c) for c in order_cols],
-        *line_cols,
-    ).where(F.col("order_item_id").isNotNull())
+    # Order-level values: a second partial aggregate, joined back on order_id.
+    # Unlike a window, the join can be split by adaptive execution if one
+    # order holds a large share of the lines.
+    per_order = per_line.groupBy("order_id").agg(*[F.min(c).alias(c) for c in order_cols])
+    lines = per_line.where(F.col("order_item_id").isNotNull()).select("order_id", "order_item_id", *line_cols)
+    return lines.join(per_order, "order_id").select("order_id", "order_item_id", *order_cols, *line_cols)
 
 
 def with_month(lines: DataFrame) -> DataFrame:
@@ -203,17 +203,12 @@ def price_outlier_lines(lines: DataFrame, min_lines: int = 5, factor: float = 3.
     """Lines priced above factor x or below 1/factor x their product's median price.
 
     The exact median (mean of the two middle values for an even count) is
-    taken over each product's (price, line count) histogram, so a product's
-    buffer holds its distinct prices, not its lines.
+    bracketed by a quantile sketch, so a best-selling product never gathers
+    all its prices in one task.
     """
     prices = lines.where(F.col("product_id").isNotNull())
-    hist = prices.groupBy("product_id", "sales_price").agg(F.count(F.lit(1)).alias("_n"))
-    medians = (
-        hist.groupBy("product_id")
-        .agg(F.sum("_n").alias("_lines"), F.percentile("sales_price", 0.5, F.col("_n")).alias("median_price"))
-        .where(F.col("_lines") >= min_lines)
-        .select("product_id", "median_price")
-    )
+    counts = prices.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines")).where(F.col("_lines") >= min_lines)
+    medians = grouped_median(prices.join(counts, "product_id", "left_semi"), ["product_id"], "sales_price", "median_price")
     out = prices.join(medians, "product_id").where(
         (F.col("sales_price") > factor * F.col("median_price")) | (F.col("sales_price") < F.col("median_price") / factor)
     )

@@ -90,3 +90,25 @@ def test_bernoulli_sample_is_repeatable_and_partition_free(spark):
     c = {r.k for r in bernoulli_sample(df, 0.1, 43, "k").collect()}
     assert a == b and a != c
     assert abs(len(a) - 2000) <= 4 * (0.09 * 20000) ** 0.5 + 1
+
+
+def test_grouped_median_matches_numpy(spark):
+    import numpy as np
+
+    from carrinho.operators.ranking import grouped_median
+
+    rng = random.Random(21)
+    rows = [("hot", float(rng.randrange(2000))) for _ in range(6001)]  # a group with most rows, many ties
+    rows += [("even", v) for v in (1.0, 2.0, 10.0, 20.0)]
+    rows += [("one", 5.0), ("nulls", None), ("nulls", 3.0), (None, 7.0), (None, 9.0)]
+    rows += [(f"g{i}", rng.uniform(0, 100)) for i in range(200) for _ in range(3)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for accuracy in (50, 10000):
+        got = {r.g: r.m for r in grouped_median(df, ["g"], "v", "m", accuracy=accuracy).collect()}
+        groups = {}
+        for g, v in rows:
+            if v is not None:
+                groups.setdefault(g, []).append(v)
+        assert set(got) == set(groups)
+        for g, vs in groups.items():
+            assert got[g] == float(np.median(vs)), g
