@@ -36,7 +36,14 @@ from carrinho.operators.cleaning import (
 )
 from carrinho.operators.normalize import build_table, key_conflicts, normalize_tables, require_columns
 from carrinho.session import new_work_dir
-from carrinho.sources.files import read_table, scan_csv_with_schema, scan_files, sink_files, sink_parquet_tables
+from carrinho.sources.files import (
+    read_table,
+    run_concurrently,
+    scan_csv_with_schema,
+    scan_files,
+    sink_files,
+    sink_parquet_tables,
+)
 
 FEED = "order_feed"
 AUDIT_METRICS = ["input_rows", "missing_required_rows", "invalid_status_rows", "output_rows"]
@@ -107,7 +114,9 @@ def table(cleaned: DataFrame, name: str) -> DataFrame:
 
 def _written_counts(spark: SparkSession, paths: dict[str, str]) -> list[tuple[str, int]]:
     # Parquet counts come from footers, so this does not recompute the tables.
-    return [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
+    names = list(paths)
+    counts = run_concurrently(lambda n: spark.read.parquet(paths[n]).count(), names)
+    return list(zip(names, counts))
 
 
 def stage_cleaned_feed(feed: DataFrame, path: str, observe_audit: bool = False) -> tuple[DataFrame, dict | None]:
@@ -280,8 +289,10 @@ def store_cleaned_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_parquet_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eight tables twice over one root; report the row counts read back."""
-    root = new_work_dir(spark, "sink_tables")
-    tables = normalized_tables(_cleaned(spark, data_dir))
+    work = new_work_dir(spark, "sink_tables")
+    root = f"{work}/tables"
+    cleaned, _ = stage_cleaned_feed(_feed(spark, data_dir), f"{work}/cleaned")
+    tables = normalized_tables(cleaned)
     sink_parquet_tables(tables, root)
     paths = sink_parquet_tables(tables, root)
     return spark.createDataFrame(_written_counts(spark, paths), "table_name string, row_count bigint")

@@ -7,6 +7,7 @@ executor reads its own splits in place; nothing is staged on the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,15 +138,26 @@ def sink_files(
     writer.save(object_store_uri(path))
 
 
-def sink_parquet_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
+def sink_parquet_tables(tables: Mapping[str, DataFrame], root: str, parallel: int = 8) -> dict[str, str]:
     """Write each named table to ``<root>/<name>`` as Snappy Parquet, replacing only that folder.
 
-    Other folders under ``root`` are left alone. Returns name -> path.
+    Other folders under ``root`` are left alone. The writes are independent
+    Spark jobs, submitted ``parallel`` at a time so that small tables do not
+    leave executors idle while a large one finishes. Returns name -> path.
     """
     root = object_store_uri(root.rstrip("/"))
-    paths = {}
-    for name, df in tables.items():
-        path = f"{root}/{name}"
-        df.write.mode("overwrite").option("compression", "snappy").parquet(path)
-        paths[name] = path
+    paths = {name: f"{root}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.mode("overwrite").option("compression", "snappy").parquet(paths[name])
+
+    run_concurrently(write, list(tables), parallel)
     return paths
+
+
+def run_concurrently(fn, items: list, parallel: int = 8) -> list:
+    """Run ``fn`` over ``items`` from a small thread pool; each call may submit Spark jobs."""
+    if parallel <= 1 or len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(parallel, len(items))) as pool:
+        return list(pool.map(fn, items))
