@@ -29,8 +29,7 @@ def sales_lines(cleaned: DataFrame, extra_order: list[str] = (), extra_line: lis
     ``extra_order`` / ``extra_line`` resolve more columns the same way.
     Plan: one partially aggregated shuffle to (order, line) - rows without a
     line number are kept as the order's own group so they still count for
-    order-level values - then order-level minimums over those line rows,
-    joined back by order.
+    order-level values - then one window over each order's line rows.
     """
     order_cols = ORDER_LEVEL + [c for c in extra_order if c not in ORDER_LEVEL]
     line_cols = LINE_LEVEL + [c for c in extra_line if c not in LINE_LEVEL]
@@ -39,12 +38,16 @@ def sales_lines(cleaned: DataFrame, extra_order: list[str] = (), extra_line: lis
         .groupBy("order_id", "order_item_id")
         .agg(*[F.min(c).alias(c) for c in order_cols + line_cols])
     )
-    # Order-level values: a second partial aggregate, joined back on order_id.
-    # Unlike a window, the join can be split by adaptive execution if one
-    # order holds a large share of the lines.
-    per_order = per_line.groupBy("order_id").agg(*[F.min(c).alias(c) for c in order_cols])
-    lines = per_line.where(F.col("order_item_id").isNotNull()).select("order_id", "order_item_id", *line_cols)
-    return lines.join(per_order, "order_id").select("order_id", "order_item_id", *order_cols, *line_cols)
+    # Order-level values over the order's line rows. The window sees one row
+    # per line (payment and review copies are already collapsed) and reuses
+    # the scan; a self-join would scan and shuffle the raw rows twice.
+    order = Window.partitionBy("order_id")
+    return per_line.select(
+        "order_id",
+        "order_item_id",
+        *[F.min(c).over(order).alias(c) for c in order_cols],
+        *line_cols,
+    ).where(F.col("order_item_id").isNotNull())
 
 
 def with_month(lines: DataFrame) -> DataFrame:
