@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carrinho.functions.parse import strict_double, strict_timestamp
 from carrinho.layout import (
+    CLEANED_COLUMN_NAMES,
     CLEANING_RENAMES,
     FEED_COLUMN_NAMES,
     FEED_SCHEMA,
@@ -34,7 +35,15 @@ from carrinho.operators.cleaning import (
     rename_columns,
     status_is_valid,
 )
-from carrinho.operators.normalize import build_table, key_conflicts, normalize_tables, require_columns
+from carrinho.operators.dedupe import pick_row_per_key
+from carrinho.operators.normalize import (
+    build_table,
+    key_conflicts,
+    normalize_tables,
+    project_table,
+    require_columns,
+    table_row_counts,
+)
 from carrinho.session import new_work_dir
 from carrinho.sources.files import (
     read_table,
@@ -307,6 +316,59 @@ def sink_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def rename_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed with the three cleaning renames applied, nothing else changed."""
+    return rename_columns(_feed(spark, data_dir), CLEANING_RENAMES)
+
+
+def parse_timestamps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renamed feed with purchase time and shipping limit parsed strictly (bad text -> NULL)."""
+    return parse_timestamps(rename_columns(_feed(spark, data_dir), CLEANING_RENAMES), TIMESTAMP_COLUMNS)
+
+
+def cast_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renamed feed with price and freight parsed into doubles (bad text -> NULL)."""
+    return cast_numeric(rename_columns(_feed(spark, data_dir), CLEANING_RENAMES), NUMERIC_COLUMNS)
+
+
+def project_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned feed projected on the order-line layout's columns, in layout order."""
+    return project_table(_cleaned(spark, data_dir), TABLES_BY_NAME["order_items"])
+
+
+def drop_missing_required_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed feed rows that have every required value (no status rule yet)."""
+    return drop_missing(parse_feed(_feed(spark, data_dir)), REQUIRED_COLUMNS)
+
+
+def filter_valid_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed feed rows whose status is exactly delivered or shipped (no completeness rule)."""
+    return filter_valid_status(parse_feed(_feed(spark, data_dir)), "status", VALID_STATUSES)
+
+
+def drop_null_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-line projection of the cleaned feed without rows missing part of the key (repeats kept)."""
+    spec = TABLES_BY_NAME["order_items"]
+    return drop_missing(project_table(_cleaned(spark, data_dir), spec), list(spec.key))
+
+
+def dedupe_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One whole cleaned row per (order_id, order_item_id): the row whose other columns sort first."""
+    cleaned = _cleaned(spark, data_dir)
+    key = ["order_id", "order_item_id"]
+    return pick_row_per_key(cleaned, key, [c for c in cleaned.columns if c not in key]).select(*cleaned.columns)
+
+
+def table_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(table_name, row_count) of the eight tables, computed without writing them."""
+    return table_row_counts(normalized_tables(_cleaned(spark, data_dir)))
+
+
+def normalize_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the cleaned feed into the eight tables and report each table's rows."""
+    return table_row_counts(normalize_tables(_cleaned(spark, data_dir), TABLE_SPECS))
+
+
 def scan_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's Parquet file read through the generic reader."""
     return scan_files(spark, f"{data_dir.rstrip('/')}/{FEED}.parquet")
@@ -456,3 +518,49 @@ VALIDATE_FEED_COLUMNS_SQL = (
     + ", ".join(f"('{c}')" for c in FEED_COLUMN_NAMES)
     + ") v(column_name)"
 )
+
+# Operator-level steps of the cleaning and normalization.
+RENAME_COLUMNS_SQL = "SELECT " + ", ".join(
+    f"{c} AS {CLEANING_RENAMES[c]}" if c in CLEANING_RENAMES else c for c in FEED_COLUMN_NAMES
+) + " FROM order_feed"
+
+PARSE_TIMESTAMPS_SQL = "SELECT " + ", ".join(
+    f"{_sql_timestamp(c)} AS {CLEANING_RENAMES.get(c, c)}"
+    if CLEANING_RENAMES.get(c, c) in TIMESTAMP_COLUMNS
+    else (f"{c} AS {CLEANING_RENAMES[c]}" if c in CLEANING_RENAMES else c)
+    for c in FEED_COLUMN_NAMES
+) + " FROM order_feed"
+
+CAST_NUMERIC_SQL = "SELECT " + ", ".join(
+    f"{_sql_double(c)} AS {CLEANING_RENAMES.get(c, c)}"
+    if CLEANING_RENAMES.get(c, c) in NUMERIC_COLUMNS
+    else (f"{c} AS {CLEANING_RENAMES[c]}" if c in CLEANING_RENAMES else c)
+    for c in FEED_COLUMN_NAMES
+) + " FROM order_feed"
+
+PROJECT_COLUMNS_SQL = _with_clean(
+    "SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, sales_price AS price, freight_value "
+    "FROM clean_sales"
+)
+
+DROP_MISSING_REQUIRED_SQL = f"""
+SELECT * FROM ({PARSED_FEED_SQL}) p
+WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL
+  AND sales_price IS NOT NULL AND NOT isnan(sales_price)
+"""
+
+FILTER_VALID_STATUS_SQL = f"SELECT * FROM ({PARSED_FEED_SQL}) p WHERE status IN ('delivered', 'shipped')"
+
+DROP_NULL_KEYS_SQL = _with_clean(
+    "SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, sales_price AS price, freight_value "
+    "FROM clean_sales WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL"
+)
+
+_DEDUPE_REST = [c for c in CLEANED_COLUMN_NAMES if c not in ("order_id", "order_item_id")]
+DEDUPE_BY_KEY_SQL = _with_clean(
+    f"SELECT {', '.join(CLEANED_COLUMN_NAMES)} FROM (SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id "
+    f"ORDER BY {', '.join(c + ' ASC NULLS LAST' for c in _DEDUPE_REST)}) AS rn FROM clean_sales "
+    "WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL) r WHERE rn = 1"
+)
+
+NORMALIZE_TABLES_SQL = TABLE_ROW_COUNTS_SQL
