@@ -14,7 +14,6 @@ from carrinho.operators.dedupe import smallest_per_key
 from carrinho.operators.ranking import grouped_median
 from carrinho.plans.etl import CLEAN_SALES_SQL, _sql_timestamp, clean_sales
 from carrinho.plans.sales import SALES_LINES_SQL, sales_lines
-from carrinho.session import new_work_dir
 from carrinho.sources.files import read_table
 
 ORDER_COLUMNS = [

@@ -14,7 +14,7 @@ with the same extracts gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrinho.functions.parse import month_start
@@ -73,37 +73,33 @@ def _replace_table(spark: SparkSession, new_contents: DataFrame, table_path: str
     return spark.read.parquet(table_path)
 
 
-def upsert_table(
+def upsert_by_order(
     spark: SparkSession,
     table_name: str,
     table_path: str,
     updates: DataFrame,
-    touched_key: str,
     staging_path: str,
 ) -> DataFrame:
-    """Apply update extracts to a stored keyed table, newest extract winning.
+    """Apply update extracts to a stored table keyed by order_id, newest extract winning.
 
     Rows of orders touched by the extracts are rebuilt from the orders'
     latest versions (cleaned like the feed); every other stored row stays.
-    For tables keyed by something other than the order (reviews), stored
-    rows whose order is touched are dropped and the key's row is rebuilt
-    from any untouched feed rows plus the new versions, so the result
-    equals the table rebuilt over the merged feed.
+    An order whose latest version does not survive cleaning leaves the table.
     """
     spec = TABLES_BY_NAME[table_name]
+    if spec.key != ("order_id",):
+        raise ValueError(f"table {table_name!r} is not keyed by order_id")
     latest = latest_versions(updates)
     touched = latest.select("order_id").distinct()
     stored = spark.read.parquet(table_path)
     rebuilt = build_table(clean_sales(latest.select(*FEED_COLUMN_NAMES)), spec)
-    if touched_key == "order_id":
-        keep = stored.join(touched, "order_id", "left_anti")
-        return _replace_table(spark, keep.unionByName(rebuilt), table_path, staging_path)
-    raise ValueError(f"unsupported upsert key {touched_key!r}")
+    keep = stored.join(touched, "order_id", "left_anti")
+    return _replace_table(spark, keep.unionByName(rebuilt), table_path, staging_path)
 
 
 def upsert_orders(spark: SparkSession, orders_path: str, updates: DataFrame, staging_path: str) -> DataFrame:
     """Upsert the stored orders table (keyed by order_id) from update extracts."""
-    return upsert_table(spark, "orders", orders_path, updates, "order_id", staging_path)
+    return upsert_by_order(spark, "orders", orders_path, updates, staging_path)
 
 
 def upsert_reviews(
