@@ -13,21 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrinho.session import materialize
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
     """(node, component) for every node of an undirected edge list; component = smallest node id."""
-    both = (
+    both = materialize(
         edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
         .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
         .distinct()
-        .checkpoint(eager=True)
     )
-    labels = (
-        both.groupBy("a")
-        .agg(F.least(F.col("a"), F.min("b")).alias("label"))
-        .withColumnRenamed("a", "node")
-        .checkpoint(eager=True)
+    labels = materialize(
+        both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
     )
     for _ in range(max_rounds):
         nbr = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("_m"))
@@ -35,9 +33,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             "node", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")
         )
         parent = step.select(F.col("node").alias("label"), F.col("label").alias("_pl"))
-        jumped = step.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
+        jumped = materialize(
+            step.join(parent, "label", "left").select(
+                "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+            )
+        )
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")
         ).limit(1).count()

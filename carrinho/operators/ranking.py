@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carrinho.session import materialize
+
 
 def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank", stable: bool = False) -> DataFrame:
     """Rows whose rank (1 + rows with a strictly greater ``value``) is at most ``k``.
@@ -27,7 +29,7 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank", s
     between evaluations).
     """
     if not stable:
-        df = df.checkpoint(eager=True)
+        df = materialize(df)
     top = df.where(F.col(value).isNotNull()).orderBy(F.desc(value)).limit(k).agg(F.min(value).alias("t")).first()
     threshold = top["t"] if top is not None else None
     if threshold is None:
@@ -63,7 +65,7 @@ def count_below(
     """
     spark = df.sparkSession
     if not stable:
-        df = df.checkpoint(eager=True)
+        df = materialize(df)
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     levels = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
@@ -99,7 +101,7 @@ def grouped_median(df: DataFrame, group: Sequence[str], value: str, out: str = "
     """
     group = list(group)
     vals = df.where(F.col(value).isNotNull()).select(*group, F.col(value).alias("_v"))
-    hist = vals.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
+    hist = materialize(vals.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c")))
     margin = 3.0 / accuracy
     sketch = vals.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_n"),

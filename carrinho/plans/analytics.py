@@ -10,7 +10,7 @@ from carrinho.operators.graph import connected_components
 from carrinho.operators.sketches import approx_distinct, approx_quantiles, bernoulli_sample, heavy_hitters
 from carrinho.plans.etl import clean_sales
 from carrinho.plans.sales import SALES_LINES_SQL, monthly_sales_totals, sales_by_category_month, sales_lines
-from carrinho.session import new_work_dir
+from carrinho.session import materialize, new_work_dir
 from carrinho.sources.files import read_table
 
 
@@ -61,11 +61,11 @@ def frequent_category_pairs(lines: DataFrame, min_support: int = 2) -> DataFrame
     generated inside the basket, so an order yields at most c*(c-1)/2 pairs
     for c categories (bounded by the category list, not by the data).
     """
-    baskets = (
+    baskets = materialize(
         lines.where(F.col("product_category_name_english").isNotNull())
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_set("product_category_name_english")).alias("basket"))
-    ).checkpoint(eager=True)
+    )
     n_baskets = baskets.count()
     singles = baskets.select(F.explode("basket").alias("c")).groupBy("c").agg(F.count(F.lit(1)).alias("n"))
     pairs = baskets.where(F.size("basket") >= 2).select(

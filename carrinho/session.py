@@ -10,28 +10,38 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises if none is configured."""
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        root = None
+    """The session's shared checkpoint folder.
+
+    Uses the context's checkpoint folder, else ``spark.checkpoint.dir``. When
+    neither is set it falls back to a folder under the session's warehouse
+    directory (the shared home of managed tables) and registers that as the
+    checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    """
+    root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError(
-            "No shared checkpoint folder: set spark.checkpoint.dir (or call "
-            "sparkContext.setCheckpointDir) to a folder every executor can reach."
-        )
+        if not root:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            root = f"{warehouse}/_carrinho_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/carrinho/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder (eagerly) and return the cut-lineage copy.
+
+    Use before reading a result twice when its values must agree (floating
+    sums) or to keep iterative plans short.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
