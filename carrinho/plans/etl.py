@@ -9,6 +9,8 @@ feed and no plan runs twice.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,8 @@ from carrinho.sources.files import (
     sink_parquet_tables,
 )
 
+log = logging.getLogger(__name__)
+
 FEED = "order_feed"
 AUDIT_METRICS = ["input_rows", "missing_required_rows", "invalid_status_rows", "output_rows"]
 
@@ -103,10 +107,16 @@ def feed_column_check(feed: DataFrame) -> DataFrame:
 
 
 def validate_feed_columns(feed: DataFrame) -> DataFrame:
-    """Report the needed columns; fail when any is absent (extra columns are allowed)."""
+    """Report the needed columns; fail when any is absent (extra columns are allowed).
+
+    The report is logged (one line per column) before the failure, so the
+    run's log shows every missing name at once.
+    """
     report = feed_column_check(feed)
     absent = [c for c in FEED_COLUMN_NAMES if c not in set(feed.columns)]
     if absent:
+        for c in FEED_COLUMN_NAMES:
+            log.error("feed column %s: %s", c, "present" if c not in absent else "MISSING")
         raise ValueError(f"feed lacks required columns: {absent}")
     return report
 

@@ -149,3 +149,14 @@ def test_strict_timestamp(spark, text, ok):
 def test_strict_double(spark, text, value):
     v = spark.createDataFrame([(text,)], "s string").select(strict_double("s").alias("d")).first().d
     assert v == value
+
+
+def test_cleaning_is_the_same_with_ansi_off(spark, edge):
+    want = sorted(clean_sales(edge).collect())
+    audit = cleaning_audit(edge).first()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert sorted(clean_sales(edge).collect()) == want
+        assert cleaning_audit(edge).first() == audit
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
