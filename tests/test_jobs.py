@@ -98,3 +98,29 @@ def test_review_components_match_brute_force(spark, small_dir):
         groups.setdefault(find(o), []).append(o)
     want = {o: (min(m), len(m)) for m in groups.values() if len(m) >= 2 for o in m}
     assert got == want
+
+
+def test_run_etl_from_csv_matches_parquet_run(spark, small_dir, scratch):
+    from carrinho.sources.files import write_csv_for_exchange
+
+    write_csv_for_exchange(read_table(spark, small_dir, "order_feed"), f"{scratch}/csv")
+    from_csv = {r.metric: r.row_count for r in run_etl(spark, f"{scratch}/csv", f"{scratch}/a", f"{scratch}/sa", file_format="csv").collect()}
+    from_parquet = {
+        r.metric: r.row_count
+        for r in run_etl(spark, f"{small_dir}/order_feed.parquet", f"{scratch}/b", f"{scratch}/sb").collect()
+    }
+    assert from_csv == from_parquet
+    a = spark.read.parquet(f"{scratch}/a/order_reviews")
+    b = spark.read.parquet(f"{scratch}/b/order_reviews")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_run_etl_fails_before_writing_when_a_column_is_missing(spark, small_dir, scratch):
+    import os
+
+    import pytest
+
+    read_table(spark, small_dir, "order_feed").drop("seller_state").write.parquet(f"{scratch}/feed")
+    with pytest.raises(ValueError):
+        run_etl(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/stage")
+    assert not os.path.exists(f"{scratch}/out") and not os.path.exists(f"{scratch}/stage")
