@@ -266,8 +266,9 @@ def write_items_by_month(lines: DataFrame, path: str) -> DataFrame:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        # Cluster by month so each month's folder gets few files.
-        out.repartition("purchase_month").write.mode("overwrite").partitionBy("purchase_month").parquet(path)
+        # Cluster rows by month so each folder gets few files; adaptive execution
+        # splits a month too large for one task (such as the November peak).
+        out.hint("rebalance", "purchase_month").write.mode("overwrite").partitionBy("purchase_month").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.read.parquet(path).groupBy("purchase_month").agg(F.count(F.lit(1)).alias("row_count"))
