@@ -6,10 +6,11 @@ the same ``change_id`` and count once; arrival order never matters because
 versions compare by ``extracted_at``.
 
 Upserts rewrite a stored table from (old table minus touched keys) plus
-(rows rebuilt for touched keys). The new contents are written to a fresh
-folder first and the table's folder is replaced only from that written
-copy, so a failed run leaves the previous contents readable and a re-run
-with the same extracts gives the same table.
+(rows rebuilt for touched keys). The new contents are first written to a
+staging folder, so no job reads and overwrites the same folder, and the
+table is then replaced from that complete copy (if the replacement fails,
+the staged copy holds the full new contents). Applying the same extracts
+again gives the same table.
 """
 
 from __future__ import annotations
