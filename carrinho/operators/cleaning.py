@@ -87,17 +87,25 @@ def reject_reason(df: DataFrame, required: Sequence[str], status_column: str, st
     )
 
 
-def audit_counts(parsed: DataFrame, required: Sequence[str], status_column: str, statuses: Sequence[str]) -> DataFrame:
-    """One-row audit of a cleaning run over *parsed* (renamed and typed) rows.
+def audit_columns(parsed: DataFrame, required: Sequence[str], status_column: str, statuses: Sequence[str]) -> list[Column]:
+    """Aggregates input_rows, missing_required_rows, invalid_status_rows, output_rows.
 
-    Columns: input_rows, missing_required_rows, invalid_status_rows, output_rows.
-    A single aggregate: one scan, partial counts per task, one tiny shuffle.
+    A row failing both rules counts once, as missing, so the last three add
+    up to the first. Usable in ``agg`` or in ``observe`` on a write.
     """
     missing = any_missing(parsed, required)
     valid = status_is_valid(status_column, statuses)
-    return parsed.agg(
+    return [
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(missing).alias("missing_required_rows"),
         F.count_if(~missing & ~valid).alias("invalid_status_rows"),
         F.count_if(~missing & valid).alias("output_rows"),
-    )
+    ]
+
+
+def audit_counts(parsed: DataFrame, required: Sequence[str], status_column: str, statuses: Sequence[str]) -> DataFrame:
+    """One-row audit of a cleaning run over *parsed* (renamed and typed) rows.
+
+    A single aggregate: one scan, partial counts per task, one tiny shuffle.
+    """
+    return parsed.agg(*audit_columns(parsed, required, status_column, statuses))

@@ -28,14 +28,13 @@ from carrinho.layout import (
     VALID_STATUSES,
 )
 from carrinho.operators.cleaning import (
-    any_missing,
+    audit_columns,
     audit_counts,
     cast_numeric,
     drop_missing,
     filter_valid_status,
     parse_timestamps,
     rename_columns,
-    status_is_valid,
 )
 from carrinho.operators.dedupe import pick_row_per_key
 from carrinho.operators.normalize import (
@@ -149,15 +148,7 @@ def stage_cleaned_feed(feed: DataFrame, path: str, observe_audit: bool = False)
     obs = None
     if observe_audit:
         obs = Observation("cleaning_audit")
-        missing = any_missing(parsed, REQUIRED_COLUMNS)
-        valid = status_is_valid("status", VALID_STATUSES)
-        parsed = parsed.observe(
-            obs,
-            F.count(F.lit(1)).alias("input_rows"),
-            F.count_if(missing).alias("missing_required_rows"),
-            F.count_if(~missing & ~valid).alias("invalid_status_rows"),
-            F.count_if(~missing & valid).alias("output_rows"),
-        )
+        parsed = parsed.observe(obs, *audit_columns(parsed, REQUIRED_COLUMNS, "status", VALID_STATUSES))
     cleaned = filter_valid_status(drop_missing(parsed, REQUIRED_COLUMNS), "status", VALID_STATUSES)
     cleaned.write.mode("overwrite").parquet(path)
     audit = dict(obs.get) if obs is not None else None
