@@ -135,13 +135,16 @@ def upsert_reviews(
 
 
 def refresh_monthly_sales(
-    spark: SparkSession, monthly_path: str, feed: DataFrame, updates: DataFrame
+    spark: SparkSession, monthly_path: str, feed: DataFrame, updates: DataFrame, staging_path: str | None = None
 ) -> DataFrame:
     """Recompute only the months touched by update extracts and overwrite just those partitions.
 
     Touched months are the purchase months of the updated orders before and
     after the update. The table is stored partitioned by month, and dynamic
-    partition overwrite rewrites only those partitions.
+    partition overwrite rewrites only those partitions. A touched month left
+    with no lines cannot be expressed as a partition write, so in that case
+    the table is rebuilt (untouched months kept as stored) through
+    ``staging_path``.
     """
     merged = merge_updates(feed, updates)
     touched_orders = latest_versions(updates).select("order_id").distinct()
@@ -153,6 +156,15 @@ def refresh_monthly_sales(
         .distinct()
     )
     fresh = monthly_sales_totals(new_lines).join(months, "month", "left_semi")
+    emptied = months.join(with_month_only(new_lines), "month", "left_anti").limit(1).count() > 0
+    if emptied:
+        if staging_path is None:
+            raise ValueError("a touched month lost all its lines: pass staging_path to rebuild the table")
+        kept = read_monthly(spark, monthly_path).join(months, "month", "left_anti")
+        rebuilt = kept.unionByName(fresh.select(*kept.columns))
+        rebuilt.write.mode("overwrite").parquet(f"{staging_path}_table")
+        write_monthly(spark.read.parquet(f"{staging_path}_table"), monthly_path)
+        return read_monthly(spark, monthly_path)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -216,9 +228,9 @@ def upsert_reviews_from_updates_job(spark: SparkSession, data_dir: str) -> DataF
 def refresh_monthly_sales_after_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write monthly totals from the feed, then refresh the months the extracts touch."""
     feed, updates = _inputs(spark, data_dir)
-    path = f"{new_work_dir(spark, 'monthly_sales')}/monthly"
-    write_monthly(monthly_sales_totals(sales_lines(clean_sales(feed))), path)
-    return refresh_monthly_sales(spark, path, feed, updates)
+    work = new_work_dir(spark, "monthly_sales")
+    write_monthly(monthly_sales_totals(sales_lines(clean_sales(feed))), f"{work}/monthly")
+    return refresh_monthly_sales(spark, f"{work}/monthly", feed, updates, f"{work}/staging")
 
 
 # ---------------------------------------------------------------------------

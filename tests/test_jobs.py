@@ -124,3 +124,26 @@ def test_run_etl_fails_before_writing_when_a_column_is_missing(spark, small_dir,
     with pytest.raises(ValueError):
         run_etl(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/stage")
     assert not os.path.exists(f"{scratch}/out") and not os.path.exists(f"{scratch}/stage")
+
+
+def test_refresh_drops_a_month_that_loses_all_lines(spark, scratch):
+    from tests.feed_rows import feed_df, line
+
+    # Made-up feed: one order in January, one in February; the update cancels the February order.
+    feed = feed_df(
+        spark,
+        [
+            line("o1", "c1", 1, 1, "delivered", ts="2023-01-05 10:00:00", price="10"),
+            line("o2", "c2", 1, 1, "delivered", ts="2023-02-05 10:00:00", price="20"),
+        ],
+    )
+    ups = feed_df(
+        spark,
+        [dict(line("o2", "c2", 1, 1, "canceled", ts="2023-02-05 10:00:00", price="20"),
+              change_id=1, extracted_at=__import__("datetime").datetime(2023, 3, 1))],
+        updates=True,
+    )
+    path = f"{scratch}/monthly"
+    updates.write_monthly(sales.monthly_sales_totals(sales.sales_lines(clean_sales(feed))), path)
+    out = updates.refresh_monthly_sales(spark, path, feed, ups, f"{scratch}/stage")
+    assert [(str(r.month), r.orders) for r in out.orderBy("month").collect()] == [("2023-01-01", 1)]
