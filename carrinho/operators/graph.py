@@ -1,11 +1,15 @@
-"""Connected components by iterative minimum-label propagation with shortcutting.
-
-Each round every node takes the smallest label among itself and its
-neighbours, then jumps to its label's label (pointer jumping), which
-shortens long chains geometrically. Rounds run until no label changes; each
-round's labels are checkpointed to the shared checkpoint folder, so the
-plan never grows with the number of rounds and a lost executor only
-recomputes the current round.
+"""Connected components with the alternating large-star / small-star method.
+
+Each round rewires edges toward smaller node ids without losing
+connectivity (Kiveris et al., "Connected Components in MapReduce and
+Beyond", 2014): *large-star* links every neighbour larger than a node to
+the node's smallest neighbour-or-self, *small-star* links a node and its
+smaller neighbours to the smallest of them. The graph converges to one star
+per component centred on its smallest node, in O(log^2 n) rounds whatever
+the component's diameter. Every step is a grouped minimum plus a join on
+one endpoint, emitting one edge per input edge (never all pairs of a
+neighbourhood). Each round's edges are checkpointed to the shared
+checkpoint folder, so the plan never grows with the number of rounds.
 """
 
 from __future__ import annotations
@@ -16,32 +20,48 @@ from pyspark.sql import functions as F
 from carrinho.session import materialize
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """(node, component) for every node of an undirected edge list; component = smallest node id."""
-    both = materialize(
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
+def _canonical(pairs: DataFrame) -> DataFrame:
+    """Undirected edge set as (a, b) with a < b; self-loops dropped."""
+    return (
+        pairs.select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b"))
+        .where(F.col("a") != F.col("b"))
         .distinct()
     )
-    labels = materialize(
-        both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    for _ in range(max_rounds):
-        nbr = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("_m"))
-        step = labels.join(nbr.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")
-        )
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("_pl"))
-        jumped = materialize(
-            step.join(parent, "label", "left").select(
-                "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+    low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    linked = both.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _canonical(linked)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    # (a, b) with a < b: a is a smaller neighbour of b.
+    low = edges.groupBy("b").agg(F.min("a").alias("m"))
+    to_min = edges.join(low, "b").select(F.col("a").alias("u"), F.col("m").alias("v"))
+    centre = low.select(F.col("b").alias("u"), F.col("m").alias("v"))
+    return _canonical(to_min.unionByName(centre))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+    """(node, component) for every node of an undirected edge list; component = smallest node id."""
+    current = materialize(
+        _canonical(
+            edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
+                F.col("u").isNotNull() & F.col("v").isNotNull()
             )
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    )
+    for _ in range(max_rounds):
+        nxt = materialize(_small_star(_large_star(current)))
+        same = nxt.exceptAll(current).limit(1).count() == 0 and current.exceptAll(nxt).limit(1).count() == 0
+        current = nxt
+        if same:
             break
-    return labels.withColumnRenamed("label", "component")
+    both = current.select(F.col("a").alias("node"), F.col("a").alias("c")).unionByName(
+        current.select(F.col("b").alias("node"), F.col("a").alias("c"))
+    )
+    return both.groupBy("node").agg(F.min("c").alias("component"))

@@ -112,3 +112,16 @@ def test_grouped_median_matches_numpy(spark):
         assert set(got) == set(groups)
         for g, vs in groups.items():
             assert got[g] == float(np.median(vs)), g
+
+
+def test_connected_components_on_reversed_chains_and_stars(spark):
+    rng = random.Random(13)
+    chain = [(f"c{i + 1:04d}", f"c{i:04d}") for i in range(200)]  # ids descend along the path
+    star = [("s0000", f"s{i:04d}") for i in range(1, 100)]  # one hub holding many edges
+    rand = [(f"r{rng.randrange(300):04d}", f"r{rng.randrange(300):04d}") for _ in range(250)]
+    edges = chain + star + rand
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    want = _union_find([(a, b) for a, b in edges if a != b])
+    assert {k: v for k, v in got.items()} == {k: v for k, v in want.items() if k in got}
+    assert set(got) == {n for e in edges if e[0] != e[1] for n in e}
