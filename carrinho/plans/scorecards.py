@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrinho.functions.parse import month_start
 from carrinho.operators.ranking import grouped_median
+from carrinho.operators.sequence import neighbour_in_group
 from carrinho.plans.etl import CLEAN_SALES_SQL, clean_sales
 from carrinho.plans.reviews import resolved_reviews
 from carrinho.plans.sales import SALES_LINES_SQL, sales_lines
@@ -71,18 +72,19 @@ def repeat_purchase_interval(lines: DataFrame) -> DataFrame:
     Each customer's orders run in (purchase time, order_id) order; every
     order after the first contributes its gap in days (with fraction). One
     row per state (NULL is a group): repeat_orders, customers, average and
-    exact median gap. The window holds one row per order of a customer.
+    exact median gap. Previous orders are found with range-partitioned
+    slices, so one customer with a huge share of orders spans many tasks.
     """
     orders = (
         lines.where(F.col("customer_unique_id").isNotNull())
         .groupBy("customer_unique_id", "order_id")
         .agg(F.min("order_date").alias("t"), F.min("customer_state").alias("customer_state"))
     )
-    w = Window.partitionBy("customer_unique_id").orderBy("t", "order_id")
-    gaps = orders.withColumn("_prev", F.lag("t").over(w)).where(F.col("_prev").isNotNull()).select(
+    with_prev = neighbour_in_group(orders, ["customer_unique_id"], ["t", "order_id"], ["t", "order_id"], "previous")
+    gaps = with_prev.where(F.col("prev_order_id").isNotNull()).select(
         "customer_unique_id",
         "customer_state",
-        (F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("t")) / F.lit(86_400_000_000.0)).alias("days"),
+        (F.timestamp_diff("MICROSECOND", F.col("prev_t"), F.col("t")) / F.lit(86_400_000_000.0)).alias("days"),
     )
     stats = gaps.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("repeat_orders"),

@@ -125,3 +125,26 @@ def test_connected_components_on_reversed_chains_and_stars(spark):
     want = _union_find([(a, b) for a, b in edges if a != b])
     assert {k: v for k, v in got.items()} == {k: v for k, v in want.items() if k in got}
     assert set(got) == {n for e in edges if e[0] != e[1] for n in e}
+
+
+def test_neighbour_in_group_matches_lag_and_lead(spark):
+    import datetime as dt
+
+    from pyspark.sql import Window
+
+    from carrinho.operators.sequence import neighbour_in_group
+
+    rng = random.Random(1)
+    rows = []
+    for i in range(3000):
+        g = "hot" if i % 3 else rng.choice(["a", "b", None, "c"])  # one group holds two thirds of the rows
+        t = dt.datetime(2023, 1, 1) + dt.timedelta(minutes=rng.randrange(100000))
+        rows.append((g, t, f"o{i:05d}", rng.choice(["x", "y", None]), rng.choice([1, 2, None])))
+    df = spark.createDataFrame(rows, "g string, t timestamp_ntz, id string, v string, n int")
+    w = Window.partitionBy("g").orderBy("t", "id")
+    for direction, fn, prefix in (("previous", F.lag, "prev_"), ("next", F.lead, "next_")):
+        got = neighbour_in_group(df, ["g"], ["t", "id"], ["v", "n", "t"], direction, slices=7)
+        got = got.select("id", *[prefix + c for c in ["v", "n", "t"]])
+        want = df.select("id", *[fn(c).over(w).alias(prefix + c) for c in ["v", "n", "t"]])
+        assert got.schema == want.schema
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
