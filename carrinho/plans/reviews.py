@@ -88,6 +88,35 @@ def review_word_counts(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def review_words(cleaned: DataFrame) -> DataFrame:
+    """(review_id, review_score, word) once per word present in a resolved review's message."""
+    r = resolved_reviews(cleaned).where(F.col("review_comment_message").isNotNull() & F.col("review_score").isNotNull())
+    tokens = r.select(
+        "review_id", "review_score", F.explode(words(F.lower(nfc(F.col("review_comment_message"))))).alias("word")
+    )
+    return tokens.distinct()
+
+
+def review_sentiment_by_word(cleaned: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """Per word used in at least ``min_reviews`` scored review messages: how often it comes with a poor score.
+
+    reviews: messages containing the word; low_share: share of them scored
+    1 or 2; avg_score; lift: low_share over the share of poor scores among
+    all scored messages, so words above 1 lean towards complaints.
+    """
+    per_word = review_words(cleaned).groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        (F.count_if(F.col("review_score") <= 2) / F.count(F.lit(1))).alias("low_share"),
+        F.avg("review_score").alias("avg_score"),
+    )
+    scored = resolved_reviews(cleaned).where(
+        F.col("review_comment_message").isNotNull() & F.col("review_score").isNotNull()
+    )
+    base = scored.agg((F.count_if(F.col("review_score") <= 2) / F.count(F.lit(1))).alias("b")).first()["b"]
+    lift = F.col("low_share") / F.lit(base) if base else F.lit(None).cast("double")
+    return per_word.where(F.col("reviews") >= min_reviews).withColumn("lift", lift)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of Parquet tables.
 # ---------------------------------------------------------------------------
@@ -109,6 +138,10 @@ def review_word_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_word_counts(_cleaned(spark, data_dir))
 
 
+def review_sentiment_by_word_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_sentiment_by_word(_cleaned(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 # ---------------------------------------------------------------------------
@@ -148,3 +181,17 @@ w AS (SELECT review_id, review_score,
 SELECT review_score, word, count(*) AS occurrences, count(DISTINCT review_id) AS reviews
 FROM w GROUP BY 1, 2
 """
+
+REVIEW_SENTIMENT_BY_WORD_SQL = f"""
+WITH {_REVIEWS_CTE},
+s AS (SELECT review_id, review_score, review_comment_message FROM reviews
+      WHERE review_comment_message IS NOT NULL AND review_score IS NOT NULL),
+w AS (SELECT DISTINCT review_id, review_score,
+             unnest(regexp_extract_all(lower(nfc_normalize(review_comment_message)), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')) AS word
+      FROM s),
+b AS (SELECT count(*) FILTER (WHERE review_score <= 2) / count(*) AS b FROM s)
+SELECT word, count(*) AS reviews, count(*) FILTER (WHERE review_score <= 2) / count(*) AS low_share,
+       avg(review_score) AS avg_score,
+       (count(*) FILTER (WHERE review_score <= 2) / count(*)) / b.b AS lift
+FROM w, b GROUP BY word, b.b HAVING count(*) >= 5
+"""
