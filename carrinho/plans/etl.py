@@ -384,27 +384,27 @@ _TS_REGEX = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]"
 _NUM_REGEX = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
 
-def _sql_timestamp(col: str) -> str:
+def timestamp_sql(col: str) -> str:
     return f"CASE WHEN regexp_full_match({col}, '{_TS_REGEX}') THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') END"
 
 
-def _sql_double(col: str) -> str:
+def double_sql(col: str) -> str:
     t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
     return f"CASE WHEN regexp_full_match({t}, '{_NUM_REGEX}') THEN TRY_CAST({t} AS DOUBLE) END"
 
 
-def _sql_parsed_column(feed_name: str) -> str:
+def parsed_column_sql(feed_name: str) -> str:
     name = CLEANING_RENAMES.get(feed_name, feed_name)
     if name in TIMESTAMP_COLUMNS:
-        return f"{_sql_timestamp(feed_name)} AS {name}"
+        return f"{timestamp_sql(feed_name)} AS {name}"
     if name in NUMERIC_COLUMNS:
-        return f"{_sql_double(feed_name)} AS {name}"
+        return f"{double_sql(feed_name)} AS {name}"
     return feed_name if name == feed_name else f"{feed_name} AS {name}"
 
 
 def parsed_feed_sql(source: str = "order_feed", leading: list[str] = ()) -> str:
     """The feed renamed and typed, every row kept; ``leading`` columns pass through first."""
-    cols = list(leading) + [_sql_parsed_column(c) for c in FEED_COLUMN_NAMES]
+    cols = list(leading) + [parsed_column_sql(c) for c in FEED_COLUMN_NAMES]
     return "SELECT " + ",\n  ".join(cols) + f"\nFROM {source}"
 
 
@@ -441,8 +441,8 @@ QUARANTINE_REJECTED_ROWS_SQL = f"""
 SELECT * FROM (
   SELECT f.*,
     CASE WHEN order_id IS NULL OR customer_id IS NULL
-              OR ({_sql_timestamp('order_purchase_timestamp')}) IS NULL
-              OR ({_sql_double('price')}) IS NULL THEN 'missing_required'
+              OR ({timestamp_sql('order_purchase_timestamp')}) IS NULL
+              OR ({double_sql('price')}) IS NULL THEN 'missing_required'
          WHEN NOT coalesce(order_status IN ('delivered', 'shipped'), false) THEN 'invalid_status'
     END AS reject_reason
   FROM order_feed f) q
@@ -450,7 +450,7 @@ WHERE reject_reason IS NOT NULL
 """
 
 
-def _sql_table(name: str, source: str = "clean_sales") -> str:
+def table_sql(name: str, source: str = "clean_sales") -> str:
     """One row per non-null key; the survivor is the row whose other columns sort first, NULLs last."""
     spec = TABLES_BY_NAME[name]
     cols = ", ".join(f"{spec.source_of(c)} AS {c}" for c in spec.columns)
@@ -470,14 +470,14 @@ def _with_clean(body: str) -> str:
     return f"WITH clean_sales AS ({CLEAN_SALES_SQL})\n{body}"
 
 
-DIM_CUSTOMERS_SQL = _with_clean(_sql_table("customers"))
-DIM_GEOLOCATION_SQL = _with_clean(_sql_table("geolocation"))
-DIM_SELLERS_SQL = _with_clean(_sql_table("sellers"))
-DIM_PRODUCTS_SQL = _with_clean(_sql_table("products"))
-DIM_ORDER_REVIEWS_SQL = _with_clean(_sql_table("order_reviews"))
-DIM_ORDER_PAYMENTS_SQL = _with_clean(_sql_table("order_payments"))
-FACT_ORDERS_SQL = _with_clean(_sql_table("orders"))
-FACT_ORDER_ITEMS_SQL = _with_clean(_sql_table("order_items"))
+DIM_CUSTOMERS_SQL = _with_clean(table_sql("customers"))
+DIM_GEOLOCATION_SQL = _with_clean(table_sql("geolocation"))
+DIM_SELLERS_SQL = _with_clean(table_sql("sellers"))
+DIM_PRODUCTS_SQL = _with_clean(table_sql("products"))
+DIM_ORDER_REVIEWS_SQL = _with_clean(table_sql("order_reviews"))
+DIM_ORDER_PAYMENTS_SQL = _with_clean(table_sql("order_payments"))
+FACT_ORDERS_SQL = _with_clean(table_sql("orders"))
+FACT_ORDER_ITEMS_SQL = _with_clean(table_sql("order_items"))
 
 # Row counts of the eight tables: distinct non-null keys per table.
 TABLE_ROW_COUNTS_SQL = _with_clean(
@@ -526,14 +526,14 @@ RENAME_COLUMNS_SQL = "SELECT " + ", ".join(
 ) + " FROM order_feed"
 
 PARSE_TIMESTAMPS_SQL = "SELECT " + ", ".join(
-    f"{_sql_timestamp(c)} AS {CLEANING_RENAMES.get(c, c)}"
+    f"{timestamp_sql(c)} AS {CLEANING_RENAMES.get(c, c)}"
     if CLEANING_RENAMES.get(c, c) in TIMESTAMP_COLUMNS
     else (f"{c} AS {CLEANING_RENAMES[c]}" if c in CLEANING_RENAMES else c)
     for c in FEED_COLUMN_NAMES
 ) + " FROM order_feed"
 
 CAST_NUMERIC_SQL = "SELECT " + ", ".join(
-    f"{_sql_double(c)} AS {CLEANING_RENAMES.get(c, c)}"
+    f"{double_sql(c)} AS {CLEANING_RENAMES.get(c, c)}"
     if CLEANING_RENAMES.get(c, c) in NUMERIC_COLUMNS
     else (f"{c} AS {CLEANING_RENAMES[c]}" if c in CLEANING_RENAMES else c)
     for c in FEED_COLUMN_NAMES

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carrinho.functions.parse import month_start, strict_timestamp, strip_whitespace
 from carrinho.operators.dedupe import smallest_per_key
 from carrinho.operators.ranking import grouped_median
-from carrinho.plans.etl import CLEAN_SALES_SQL, _sql_timestamp, clean_sales
+from carrinho.plans.etl import CLEAN_SALES_SQL, clean_sales, timestamp_sql
 from carrinho.plans.sales import SALES_LINES_SQL, sales_lines
 from carrinho.sources.files import read_table
 
@@ -249,7 +249,7 @@ FROM items LEFT JOIN paid USING (order_id)
 
 CANCELED_ORDER_RATE_BY_MONTH_SQL = f"""
 WITH r AS (
-  SELECT order_id, {_sql_timestamp('order_purchase_timestamp')} AS ts,
+  SELECT order_id, {timestamp_sql('order_purchase_timestamp')} AS ts,
          lower(regexp_replace(order_status, '^\\s+|\\s+$', '', 'g')) = 'canceled' AS canceled
   FROM order_feed),
 o AS (SELECT order_id, min(ts) AS ts, coalesce(max(CAST(canceled AS INTEGER)), 0) AS c

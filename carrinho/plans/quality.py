@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from carrinho.functions.text import fold_name
 from carrinho.layout import FEED_COLUMN_NAMES, FEED_COLUMNS
 from carrinho.operators.joins import broadcast_if_small
-from carrinho.plans.etl import CLEAN_SALES_SQL, _sql_table, clean_sales, normalized_tables
+from carrinho.plans.etl import CLEAN_SALES_SQL, clean_sales, normalized_tables, table_sql
 from carrinho.sources.files import read_table
 
 # Foreign keys of the eight tables: (check name, child, column, parent, parent key).
@@ -203,7 +203,7 @@ DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(
 ORPHAN_KEYS_REPORT_SQL = (
     f"WITH clean_sales AS ({CLEAN_SALES_SQL}),\n"
     + ",\n".join(
-        f"{n} AS ({_sql_table(n)})"
+        f"{n} AS ({table_sql(n)})"
         for n in ["customers", "geolocation", "sellers", "products", "order_reviews", "order_payments", "orders", "order_items"]
     )
     + "\n"

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from carrinho.functions.parse import month_start
 from carrinho.layout import FEED_COLUMN_NAMES, TABLES_BY_NAME
 from carrinho.operators.normalize import build_table
-from carrinho.plans.etl import _sql_table, clean_sales, clean_sales_sql
+from carrinho.plans.etl import clean_sales, clean_sales_sql, table_sql
 from carrinho.plans.sales import MONTHLY_SALES_BODY, monthly_sales_totals, sales_lines, sales_lines_sql
 from carrinho.session import new_work_dir
 from carrinho.sources.files import read_table
@@ -265,6 +265,6 @@ def _over_merged(body: str) -> str:
     return f"WITH clean_sales AS ({clean_sales_sql(_MERGED)})\n{body}"
 
 
-UPSERT_ORDERS_FROM_UPDATES_SQL = _over_merged(_sql_table("orders"))
-UPSERT_REVIEWS_FROM_UPDATES_SQL = _over_merged(_sql_table("order_reviews"))
+UPSERT_ORDERS_FROM_UPDATES_SQL = _over_merged(table_sql("orders"))
+UPSERT_REVIEWS_FROM_UPDATES_SQL = _over_merged(table_sql("order_reviews"))
 REFRESH_MONTHLY_SALES_AFTER_UPDATES_SQL = f"WITH lines AS ({sales_lines_sql(_MERGED)})\n{MONTHLY_SALES_BODY}"
