@@ -147,3 +147,13 @@ def test_refresh_drops_a_month_that_loses_all_lines(spark, scratch):
     updates.write_monthly(sales.monthly_sales_totals(sales.sales_lines(clean_sales(feed))), path)
     out = updates.refresh_monthly_sales(spark, path, feed, ups, f"{scratch}/stage")
     assert [(str(r.month), r.orders) for r in out.orderBy("month").collect()] == [("2023-01-01", 1)]
+
+
+def test_items_by_month_replaces_only_written_months(spark, small_dir, scratch):
+    lines = sales.sales_lines(clean_sales(read_table(spark, small_dir, "order_feed")))
+    first = {r.purchase_month: r.row_count for r in sales.write_items_by_month(lines, f"{scratch}/items").collect()}
+    month = sorted(first)[0]
+    one = lines.where(F.date_format("order_date", "yyyy-MM") == month).limit(1)
+    again = {r.purchase_month: r.row_count for r in sales.write_items_by_month(one, f"{scratch}/items").collect()}
+    assert again[month] == 1
+    assert {m: c for m, c in again.items() if m != month} == {m: c for m, c in first.items() if m != month}
