@@ -47,6 +47,7 @@ from carrinho.operators.normalize import (
 )
 from carrinho.session import new_work_dir
 from carrinho.sources.files import (
+    object_store_uri,
     read_table,
     run_concurrently,
     scan_csv_with_schema,
@@ -168,6 +169,11 @@ def ingest_and_normalize(feed: DataFrame, output_root: str, staging_path: str) -
     return counts, audit
 
 
+def _overlaps(a: str, b: str) -> bool:
+    a, b = object_store_uri(a).rstrip("/"), object_store_uri(b).rstrip("/")
+    return a == b or a.startswith(b + "/") or b.startswith(a + "/")
+
+
 def run_etl(
     spark: SparkSession,
     source_path: str,
@@ -179,8 +185,13 @@ def run_etl(
     """The whole batch job: read with the feed's schema, check, clean once, write, report.
 
     Returns (metric, row_count): the four audit counts, then one row per
-    written table. Fails before writing anything when a column is missing.
+    written table. Fails before writing anything when a column is missing,
+    or when the output or staging folder overlaps the source (overwriting
+    it would destroy the input mid-read).
     """
+    for target in (output_root, staging_path):
+        if _overlaps(target, source_path):
+            raise ValueError(f"output {target!r} overlaps the source {source_path!r}")
     if file_format == "csv":
         feed = scan_csv_with_schema(spark, source_path, FEED_SCHEMA, **options)
     else:

@@ -157,3 +157,13 @@ def test_items_by_month_replaces_only_written_months(spark, small_dir, scratch):
     again = {r.purchase_month: r.row_count for r in sales.write_items_by_month(one, f"{scratch}/items").collect()}
     assert again[month] == 1
     assert {m: c for m, c in again.items() if m != month} == {m: c for m, c in first.items() if m != month}
+
+
+def test_run_etl_refuses_output_overlapping_the_source(spark, small_dir, scratch):
+    import pytest
+
+    src = f"{small_dir}/order_feed.parquet"
+    with pytest.raises(ValueError):
+        run_etl(spark, src, f"{src}/tables", f"{scratch}/stage")
+    with pytest.raises(ValueError):
+        run_etl(spark, src, f"{scratch}/tables", small_dir)
