@@ -263,14 +263,15 @@ def write_items_by_month(lines: DataFrame, path: str) -> DataFrame:
     """
     spark = lines.sparkSession
     out = lines.withColumn("purchase_month", F.date_format("order_date", "yyyy-MM"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # Cluster rows by month so each folder gets few files; adaptive execution
-        # splits a month too large for one task (such as the November peak).
-        out.hint("rebalance", "purchase_month").write.mode("overwrite").partitionBy("purchase_month").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Cluster rows by month so each folder gets few files; adaptive execution
+    # splits a month too large for one task (such as the November peak).
+    (
+        out.hint("rebalance", "purchase_month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("purchase_month")
+        .parquet(path)
+    )
     return spark.read.parquet(path).groupBy("purchase_month").agg(F.count(F.lit(1)).alias("row_count"))
 
 

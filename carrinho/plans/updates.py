@@ -165,12 +165,7 @@ def refresh_monthly_sales(
         rebuilt.write.mode("overwrite").parquet(f"{staging_path}_table")
         write_monthly(spark.read.parquet(f"{staging_path}_table"), monthly_path)
         return read_monthly(spark, monthly_path)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        fresh.write.mode("overwrite").partitionBy("month").parquet(monthly_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(monthly_path)
     return read_monthly(spark, monthly_path)
 
 
