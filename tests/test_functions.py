@@ -28,9 +28,9 @@ def test_fold_name_ignores_case_accents_spacing_and_unicode_form(spark):
 
 def test_words_split_on_everything_but_letters_marks_digits(spark):
     # Made-up review text with emoji, punctuation, a line break and decomposed accents.
-    text = "Não chegou!! 2 vezes 🙂\r\nprodúto   ótimo,ok"
+    text = "N\u00e3o chegou!! 2 vezes \U0001f642\r\nprodu\u0301to   \u00f3timo,ok"
     got = spark.createDataFrame([(text,)], "t string").select(words(F.lower(nfc(F.col("t")))).alias("w")).first().w
-    assert got == ["não", "chegou", "2", "vezes", "prodúto".replace("ú", "ú"), "ótimo", "ok"]
+    assert got == ["n\u00e3o", "chegou", "2", "vezes", "prod\u00fato", "\u00f3timo", "ok"]
 
 
 def test_country_box_and_distance(spark):
