@@ -167,3 +167,12 @@ def test_run_etl_refuses_output_overlapping_the_source(spark, small_dir, scratch
         run_etl(spark, src, f"{src}/tables", f"{scratch}/stage")
     with pytest.raises(ValueError):
         run_etl(spark, src, f"{scratch}/tables", small_dir)
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch):
+    from carrinho.__main__ import jobs, main
+
+    assert "run_etl" in jobs() and "stream_seller_revenue" in jobs()
+    assert main(["job", "monthly_sales_totals", small_dir, f"{scratch}/monthly"]) == 0
+    back = spark.read.parquet(f"{scratch}/monthly")
+    assert back.count() == sales.monthly_sales_totals_job(spark, small_dir).count()
