@@ -38,14 +38,19 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def column_profile(df: DataFrame, columns: list[str] | None = None, exact: bool = True) -> DataFrame:
     """Per column: rows, NULL cells, blank text cells, distinct non-null values.
 
-    One scan: cells are unpivoted to (column, value-as-text), counted per
-    distinct value map-side, then summed per column.
+    Exact: one scan; cells are unpivoted to (column, value-as-text), counted
+    per distinct value map-side, then summed per column - the shuffle carries
+    every distinct cell. With ``exact=False`` distinct values are HyperLogLog
+    sketch estimates (about 1.6% error) from a single wide aggregate, so only
+    one compact sketch per column and task is shuffled.
     """
     columns = columns or df.columns
     types = dict(df.dtypes)
+    if not exact:
+        return _approx_profile(df, columns, types)
     cells = F.explode(
         F.array(
             *[
@@ -75,6 +80,38 @@ def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     )
 
 
+def _approx_profile(df: DataFrame, columns: list[str], types: dict) -> DataFrame:
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, c in enumerate(columns):
+        blank = F.col(c).rlike(r"^\s*$") if types[c] == "string" else F.lit(False)
+        aggs += [
+            F.count_if(F.col(c).isNull()).alias(f"n{i}"),
+            F.count_if(F.coalesce(blank, F.lit(False))).alias(f"b{i}"),
+            F.hll_sketch_agg(F.col(c).cast("string"), 12).alias(f"d{i}"),
+        ]
+    wide = df.agg(*aggs)
+    per_column = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col(f"n{i}").alias("nulls"),
+                    F.col(f"b{i}").alias("blanks"),
+                    F.hll_sketch_estimate(F.col(f"d{i}")).alias("distinct_values"),
+                )
+                for i, c in enumerate(columns)
+            ]
+        )
+    )
+    return wide.select("rows", per_column.alias("p")).select(
+        F.col("p.column_name").alias("column_name"),
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("p.nulls").cast("bigint").alias("nulls"),
+        F.col("p.blanks").cast("bigint").alias("blanks"),
+        F.col("p.distinct_values").cast("bigint").alias("distinct_values"),
+    )
+
+
 def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows (NULL equals NULL) and repeated rows."""
     parts = []

@@ -176,3 +176,16 @@ def test_command_line_runs_a_job(spark, small_dir, scratch):
     assert main(["job", "monthly_sales_totals", small_dir, f"{scratch}/monthly"]) == 0
     back = spark.read.parquet(f"{scratch}/monthly")
     assert back.count() == sales.monthly_sales_totals_job(spark, small_dir).count()
+
+
+def test_approximate_profile_is_close_to_exact(spark, small_dir):
+    from carrinho.plans.quality import column_profile
+
+    feed = read_table(spark, small_dir, "order_feed")
+    exact = {r.column_name: r for r in column_profile(feed).collect()}
+    approx = {r.column_name: r for r in column_profile(feed, exact=False).collect()}
+    assert set(exact) == set(approx)
+    for c, e in exact.items():
+        a = approx[c]
+        assert (a.rows, a.nulls, a.blanks) == (e.rows, e.nulls, e.blanks)
+        assert abs(a.distinct_values - e.distinct_values) <= max(2, 0.05 * e.distinct_values)
