@@ -11,3 +11,14 @@ scan and plans partial (map-side) aggregation before each shuffle.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+# Ship this package's functions (pandas UDF bodies, mapInPandas steps) to the
+# Python workers by value, so executors run them without installing the package.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

@@ -61,17 +61,18 @@ def neighbour_in_group(
     Columns are named ``prefix + value`` (prefix defaults to 'prev_' or
     'next_'); the first (last) row of a group gets NULLs. Equivalent to
     ``lag``/``lead`` over ``Window.partitionBy(group).orderBy(order)``.
+    ``slices`` fixes the number of range slices; by default adaptive
+    execution sizes them.
     """
     group, order, values = list(group), list(order), list(values)
     prefix = prefix or ("prev_" if direction == "previous" else "next_")
-    spark = df.sparkSession
-    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = group + order
     ordering = [F.col(k).asc_nulls_first() for k in keys]
-    # Fix the slices once: both passes below must see the same rows in the same order.
-    ranged = materialize(
-        df.repartitionByRange(slices, *ordering).sortWithinPartitions(*ordering).withColumn("_pid", F.spark_partition_id())
-    )
+    # Without an explicit count, adaptive execution merges neighbouring ranges
+    # into right-sized slices (order is kept). Fix the slices once: both passes
+    # below must see the same rows in the same order.
+    by_range = df.repartitionByRange(slices, *ordering) if slices else df.repartitionByRange(*ordering)
+    ranged = materialize(by_range.sortWithinPartitions(*ordering).withColumn("_pid", F.spark_partition_id()))
     looking_back = direction == "previous"
     edges = _boundary_rows(ranged, group + values, first=not looking_back)
     pids = sorted(edges)
