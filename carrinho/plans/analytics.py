@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carrinho.functions.parse import month_start
 from carrinho.operators.graph import connected_components
 from carrinho.operators.sketches import approx_distinct, approx_quantiles, bernoulli_sample, heavy_hitters
-from carrinho.plans.etl import clean_sales
+from carrinho.plans.etl import clean_sales, clean_sales_sql
 from carrinho.plans.sales import SALES_LINES_SQL, monthly_sales_totals, sales_by_category_month, sales_lines
 from carrinho.session import materialize, new_work_dir
 from carrinho.sources.files import read_table
@@ -327,3 +327,21 @@ SELECT product_category_name_english, CAST(span.hi + INTERVAL 1 MONTH AS DATE) A
        slope, intercept, months_used
 FROM fit, span
 """
+
+# Orders linked through shared reviews: every order reached from each order,
+# the component id being the smallest order reached.
+REVIEW_ORDER_COMPONENTS_SQL = f"""
+WITH RECURSIVE clean_sales AS ({clean_sales_sql()}),
+links AS (SELECT DISTINCT review_id, order_id FROM clean_sales WHERE review_id IS NOT NULL AND order_id IS NOT NULL),
+roots AS (SELECT review_id, min(order_id) AS root FROM links GROUP BY review_id HAVING count(*) >= 2),
+e AS (SELECT l.order_id AS a, r.root AS b FROM links l JOIN roots r USING (review_id) WHERE l.order_id <> r.root),
+edges AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+nodes AS (SELECT a AS node FROM edges UNION SELECT b FROM edges),
+walk(node, label) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT e.b, w.label FROM walk w JOIN edges e ON e.a = w.node
+),
+comp AS (SELECT node, min(label) AS component_id FROM walk GROUP BY node)
+SELECT node AS order_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comp
+"""
