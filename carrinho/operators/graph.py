@@ -46,21 +46,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(to_min.unionByName(centre))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
-    """(node, component) for every node of an undirected edge list; component = smallest node id."""
-    current = materialize(
-        _canonical(
-            edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
-                F.col("u").isNotNull() & F.col("v").isNotNull()
-            )
-        )
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node but the smallest of its component hangs on that smallest node alone."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(0).alias("parents")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(1).alias("parents"))
     )
-    for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(current)))
-        same = nxt.exceptAll(current).limit(1).count() == 0 and current.exceptAll(nxt).limit(1).count() == 0
-        current = nxt
-        if same:
-            break
+    node = ends.groupBy("node").agg(F.sum("parents").alias("parents"), F.min("parents").alias("least"))
+    return node.where("parents > 1 or parents = 1 and least = 0").isEmpty()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) for every node of an undirected edge list; component = smallest node id.
+
+    Rounds go on until the components are complete. Edges with a null end are ignored.
+    """
+    ends = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).dropna()
+    current = materialize(_canonical(ends))
+    while not _is_settled(current):
+        current = materialize(_small_star(_large_star(current)))
     both = current.select(F.col("a").alias("node"), F.col("a").alias("c")).unionByName(
         current.select(F.col("b").alias("node"), F.col("a").alias("c"))
     )

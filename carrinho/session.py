@@ -8,6 +8,8 @@ Each run takes a fresh sub-folder, so runs never overwrite one another.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    Uses the context's checkpoint folder, else ``spark.checkpoint.dir``. When
-    neither is set it falls back to a folder under the session's warehouse
-    directory (the shared home of managed tables) and registers that as the
-    checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    Uses the context's checkpoint folder, else ``spark.checkpoint.dir``. With
+    neither, a session on one machine gets a temporary folder; on a cluster,
+    where executors would not see each other's files, this raises.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-            root = f"{warehouse}/_carrinho_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+            if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            root = tempfile.mkdtemp(prefix="carrinho-")
+        context.setCheckpointDir(root)
+        root = context.getCheckpointDir() or root
     return root.rstrip("/")
 
 
