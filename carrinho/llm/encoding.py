@@ -11,6 +11,7 @@ hold, are encoded whole.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 
@@ -37,8 +38,17 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        if any(re.search(r"[\s.,]", t.content) for t in self._tokenizer.get_added_tokens_decoder().values()):
+        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        if any(re.search(r"[\s.,]", content) for content in added):
             raise ValueError(f"{path}: added tokens with white space, full stops or commas are not supported")
+        self._added = [content.encode() for content in added]
+        normalizer = self._tokenizer.normalizer
+        steps = json.loads(normalizer.__getstate__()) if normalizer is not None else {}
+        steps = steps.get("normalizers", [steps])
+        self._lowers = any(s.get("type") == "Lowercase" for s in steps)
+        self._one_space = any(
+            s.get("type") == "Replace" and s["pattern"] == {"Regex": r"\s+"} and s["content"] == " " for s in steps
+        )
         self._forget()
 
     def _forget(self) -> None:
@@ -69,6 +79,17 @@ class TextEncoder:
         self._learn([p for p in pieces if p not in known])
         return np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
 
+    def _folded(self, data: np.ndarray, space: np.ndarray) -> np.ndarray:
+        """The bytes with what the tokenizer's normalizer makes equal made equal first, so that more pieces repeat."""
+        if self._one_space:
+            data = np.where(space, np.uint8(32), data)
+        if self._lowers:
+            lower = data | (((data >= 65) & (data <= 90)).astype(np.uint8) << 5)
+            whole = lower.tobytes()
+            if not any(token in whole for token in self._added):  # they are looked for before the text is lower-cased
+                return lower
+        return data
+
     def _pieces(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(place of each piece among the known ones, first piece of each text)."""
         data, offsets = texts_of(column)
@@ -89,6 +110,7 @@ class TextEncoder:
                 cut[offsets[i] + 1 : offsets[i + 1]] = False
         cuts = np.flatnonzero(cut)
         rows = np.searchsorted(cuts, offsets)
+        data = self._folded(data, space)
         pieces = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))
         ).dictionary_encode()
