@@ -219,7 +219,8 @@ def read_token_files(manifest: DataFrame, id_field: StructField) -> DataFrame:
                         )
                         i = j
 
-    return manifest.select("path", "start").repartition("path").mapInArrow(read, schema)
+    files = manifest.select("path", "start")
+    return files.repartition(max(1, files.count())).mapInArrow(read, schema)  # a task for each file
 
 
 def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
