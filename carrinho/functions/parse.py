@@ -12,11 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'yyyy-MM-dd HH:mm:ss' with two-digit fields and seconds below 60; no
-# surrounding white space, no 'T' and no fraction.
-STRICT_TIMESTAMP_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+# surrounding white space, no 'T' and no fraction. '$' would also match before a
+# final line break.
+STRICT_TIMESTAMP_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 # A decimal number with optional sign, fraction and exponent.
-DECIMAL_NUMBER_REGEX = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER_REGEX = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -61,7 +62,7 @@ def strict_double(c: Column | str) -> Column:
 def zip_key(c: Column | str) -> Column:
     """Standard zip-prefix key: trimmed; all-digit text shorter than 5 is left-padded with zeros."""
     s = F.trim(_col(c))
-    return F.when(s.rlike(r"^[0-9]{1,4}$"), F.lpad(s, 5, "0")).otherwise(s)
+    return F.when(s.rlike(r"^[0-9]{1,4}\z"), F.lpad(s, 5, "0")).otherwise(s)
 
 
 def month_start(c: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrinho.session import materialize
@@ -48,32 +48,20 @@ def top_k_per_group_with_ties(df: DataFrame, group: Sequence[str], value: str, k
     return df.withColumn(rank_col, F.rank().over(w).cast("int")).where(F.col(rank_col) <= k)
 
 
-def count_below(
-    df: DataFrame, value: str, out: str = "below", ranges: int | None = None, stable: bool = False
-) -> DataFrame:
-    """Add ``out``: how many rows of ``df`` have a strictly smaller (non-null) ``value``.
+def _values_below(df: DataFrame, value: str, out: str, ranges: int | None) -> DataFrame:
+    """(value, ``out``) per distinct non-null value: how many rows have a strictly smaller one.
 
     Distinct values are counted first (hot values collapse map-side), cut
     into value ranges at approximate quantiles, prefix-summed inside each
-    range, and offset by the totals of the ranges before it. NULL values get
-    NULL.
-
-    ``df`` is read twice and joined back on the value, so it must give the
-    same values each time; floating-point sums may not, so unless the caller
-    says ``stable`` the input is first checkpointed to the shared checkpoint
-    folder.
+    range, and offset by the totals of the ranges before it.
     """
-    spark = df.sparkSession
-    if not stable:
-        df = materialize(df)
     if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     levels = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     cuts = levels.select(F.col(value).cast("double").alias("_v")).approxQuantile(
-        "_v", [i / ranges for i in range(1, ranges)], 0.001
+        "_v", [i / ranges for i in range(1, ranges)] or [0.5], 0.001
     )
-    splits = sorted(set(cuts))
-    splits = [float("-inf")] + splits + [float("inf")]
+    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_range").transform(
         levels.withColumn("_v", F.col(value).cast("double"))
     )
@@ -83,8 +71,27 @@ def count_below(
     totals = bucketed.groupBy("_range").agg(F.sum("_n").alias("_t"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_range", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
-    below = local.join(F.broadcast(offsets), "_range").select(value, (F.col("_off") + F.col("_local")).alias(out))
-    return df.join(below, on=value, how="left")
+    return local.join(F.broadcast(offsets), "_range").select(value, (F.col("_off") + F.col("_local")).alias(out))
+
+
+def share_levels(df: DataFrame, value: str, levels: int, ranges: int | None = None) -> Column:
+    """1 + floor(``levels`` * rows of ``df`` with a strictly smaller ``value`` / rows of ``df``), as an int column.
+
+    Only the lowest value of each level is looked up, so rows are labelled
+    with comparisons instead of a join. ``df`` is read more than once: pass a
+    checkpointed table if its values may differ between reads. NULL values get
+    NULL.
+    """
+    rows = df.count()
+    below = _values_below(df, value, "_below", ranges)
+    firsts = below.agg(
+        *[F.min(F.when(F.col("_below") * levels >= F.lit(k * rows), F.col(value))) for k in range(1, levels)]
+    ).first()
+    level = F.lit(1)
+    for k, first in enumerate(firsts, 2):
+        if first is not None:
+            level = F.when(F.col(value) >= F.lit(first), k).otherwise(level)
+    return F.when(F.col(value).isNotNull(), level).cast("int")
 
 
 def grouped_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median", accuracy: int = 10000) -> DataFrame:
@@ -95,8 +102,8 @@ def grouped_median(df: DataFrame, group: Sequence[str], value: str, out: str = "
     quantile sketch per group (rank error at most n / ``accuracy``) gives
     values just below and above the middle; rows under the bracket are only
     counted, and only the distinct values inside it (about 0.1% of the
-    group) are gathered. A group whose bracket misses the middle falls back
-    to the exact percentile over its (value, count) histogram. Returns the
+    group) are sorted together. A group whose bracket misses the middle falls
+    back to the exact percentile over its (value, count) histogram. Returns the
     group columns and ``out``; NULL values are ignored.
     """
     group = list(group)
@@ -108,27 +115,19 @@ def grouped_median(df: DataFrame, group: Sequence[str], value: str, out: str = "
         F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
     )
     tagged = _join_null_safe(hist, sketch, group, "inner")
-    inside = (F.col("_v") >= F.col("_b")[0]) & (F.col("_v") <= F.col("_b")[1])
-    per = tagged.groupBy(*group).agg(
-        F.first("_n").alias("_n"),
-        F.sum(F.when(F.col("_v") < F.col("_b")[0], F.col("_c")).otherwise(F.lit(0))).alias("_below"),
-        F.array_sort(F.collect_list(F.when(inside, F.struct("_v", "_c")))).alias("_win"),
-    )
-    # Rank (from 1) reached by each bracketed value: rows below the bracket plus a running count.
-    reach = F.expr(
-        "transform(_win, (x, i) -> named_struct('v', x._v, "
-        "'r', _below + aggregate(slice(_win, 1, i + 1), 0L, (acc, y) -> acc + y._c)))"
+    below = F.sum(F.when(F.col("_v") < F.col("_b")[0], F.col("_c")).otherwise(F.lit(0)))
+    per = tagged.groupBy(*group).agg(below.alias("_below"))
+    inside = tagged.where((F.col("_v") >= F.col("_b")[0]) & (F.col("_v") <= F.col("_b")[1]))
+    running = F.sum("_c").over(Window.partitionBy(*group).orderBy("_v"))
+    # Rows up to each bracketed value; the value holding 0-based rank k is the first that reaches beyond k.
+    reached = _join_null_safe(inside.withColumn("_run", running), per, group, "inner").withColumn("_reach", F.col("_below") + F.col("_run"))
+    low, high = F.floor((F.col("_n") - 1) / 2), F.ceil((F.col("_n") - 1) / 2)
+    resolved = reached.groupBy(*group).agg(
+        F.first(F.col("_below") <= low).alias("_covers"),
+        F.min(F.when(F.col("_reach") > low, F.col("_v"))).alias("_m1"),
+        F.min(F.when(F.col("_reach") > high, F.col("_v"))).alias("_m2"),
     )
-    ranked = per.withColumn("_reach", reach).withColumn("_k1", F.floor((F.col("_n") - 1) / 2)).withColumn(
-        "_k2", F.ceil((F.col("_n") - 1) / 2)
-    )
-
-    def value_at(k: str):
-        # The value holding 0-based rank k: the first whose reach exceeds k.
-        return F.expr(f"element_at(filter(_reach, e -> e.r > {k}), 1).v")
-
-    resolved = ranked.select(*group, "_below", "_k1", value_at("_k1").alias("_m1"), value_at("_k2").alias("_m2"))
-    hit = (F.col("_below") <= F.col("_k1")) & F.col("_m1").isNotNull() & F.col("_m2").isNotNull()
+    hit = F.col("_covers") & F.col("_m1").isNotNull() & F.col("_m2").isNotNull()
     good = resolved.where(hit).select(*group, ((F.col("_m1") + F.col("_m2")) / 2).alias(out))
     missed = resolved.where(~hit).select(*group)
     fallback = (

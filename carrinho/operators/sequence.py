@@ -3,49 +3,23 @@
 A window partitioned by the group sorts each group in a single task, so a
 group holding a large share of the rows (one account with most of the
 orders) becomes one slow task. Here rows are range-partitioned on
-(group, order keys) instead, so a hot group spans many tasks; each task
-finds neighbours inside its sorted slice, and only the boundary row of each
-slice (one row per partition, a table bounded by the partition count)
-crosses slices.
+(group, order keys) into slices, so a hot group spans many slices. ``lag`` or
+``lead`` runs within each slice's part of a group, and the one row per slice
+that touches the next slice (a table bounded by the number of slices) is
+joined in where a group goes on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carrinho.session import materialize
 
 
-def _missing(x) -> bool:
-    return x is None or (not isinstance(x, (str, bytes)) and pd.isna(x))
-
-
-def _boundary_rows(ranged: DataFrame, keep: list[str], first: bool) -> dict[int, dict]:
-    """The first (or last) row of every non-empty slice, keyed by slice id."""
-    fields = [T.StructField("_pid", T.IntegerType())] + [ranged.schema[c] for c in keep]
-    schema = T.StructType(fields)
-
-    def edge(batches):
-        found = None
-        for pdf in batches:
-            if len(pdf):
-                row = pdf.iloc[0] if first else pdf.iloc[-1]
-                if first and found is None:
-                    found = row
-                elif not first:
-                    found = row
-        if found is not None:
-            yield pd.DataFrame([found[["_pid"] + keep]])
-
-    rows = ranged.mapInPandas(edge, schema).collect()
-    return {r["_pid"]: r.asDict() for r in rows}
-
-
 def neighbour_in_group(
     df: DataFrame,
     group: Sequence[str],
@@ -65,69 +39,31 @@ def neighbour_in_group(
     execution sizes them.
     """
     group, order, values = list(group), list(order), list(values)
-    prefix = prefix or ("prev_" if direction == "previous" else "next_")
-    keys = group + order
-    ordering = [F.col(k).asc_nulls_first() for k in keys]
-    # Without an explicit count, adaptive execution merges neighbouring ranges
-    # into right-sized slices (order is kept). Fix the slices once: both passes
-    # below must see the same rows in the same order.
-    by_range = df.repartitionByRange(slices, *ordering) if slices else df.repartitionByRange(*ordering)
-    ranged = materialize(by_range.sortWithinPartitions(*ordering).withColumn("_pid", F.spark_partition_id()))
-    looking_back = direction == "previous"
-    edges = _boundary_rows(ranged, group + values, first=not looking_back)
-    pids = sorted(edges)
-    # For each slice, the boundary row of the nearest non-empty slice before (or after) it.
-    carry = {}
-    for i, pid in enumerate(pids):
-        other = pids[i - 1] if looking_back and i > 0 else (pids[i + 1] if not looking_back and i + 1 < len(pids) else None)
-        carry[pid] = edges[other] if other is not None else None
-
-    out_fields = list(ranged.schema.fields) + [
-        T.StructField(prefix + v, ranged.schema[v].dataType, True) for v in values
-    ]
-    out_schema = T.StructType(out_fields)
-
-    def same_group(a: dict | None, b: dict) -> bool:
-        if a is None:
-            return False
-        return all((a[g] == b[g]) or (_missing(a[g]) and _missing(b[g])) for g in group)
-
-    def shifted(pdf: pd.DataFrame, step: int) -> pd.DataFrame:
-        same = pd.Series(True, index=pdf.index)
-        for g in group:
-            other = pdf[g].shift(step)
-            same &= (pdf[g] == other) | (pdf[g].isna() & other.isna())
-        for v in values:
-            pdf[prefix + v] = pdf[v].astype(object).shift(step).where(same, None)
-        return pdf
-
-    def set_edge(pdf: pd.DataFrame, row: int, neighbour: dict | None) -> None:
-        here = pdf.iloc[row][group].to_dict()
-        keep = same_group(neighbour, here)
-        for v in values:
-            pdf.at[row, prefix + v] = neighbour[v] if keep else None
-
-    def fill(batches):
-        # Batches of one slice arrive in order; carry one row between them.
-        pending = None
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            pdf = pdf.reset_index(drop=True)
-            if looking_back:
-                edge = carry.get(int(pdf["_pid"].iloc[0])) if pending is None else pending
-                pdf = shifted(pdf, 1)
-                set_edge(pdf, 0, edge)
-                pending = pdf.iloc[-1][group + values].to_dict()
-                yield pdf
-            else:
-                pdf = shifted(pdf, -1)
-                if pending is not None:
-                    set_edge(pending, len(pending) - 1, pdf.iloc[0][group + values].to_dict())
-                    yield pending
-                pending = pdf
-        if not looking_back and pending is not None:
-            set_edge(pending, len(pending) - 1, carry.get(int(pending["_pid"].iloc[0])))
-            yield pending
-
-    return ranged.mapInPandas(fill, out_schema).drop("_pid")
+    back = direction == "previous"
+    prefix = prefix or ("prev_" if back else "next_")
+    keys = [F.col(k).asc_nulls_first() for k in group + order]
+    by_range = df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)
+    # Written once: slices must hold the same rows each time they are read.
+    ranged = materialize(by_range.withColumn("_slice", F.spark_partition_id()))
+
+    # The row of each slice that the neighbouring slice continues from. Structs order NULL first, like the slices.
+    edge = F.max_by if back else F.min_by
+    edges = ranged.groupBy("_slice").agg(
+        edge(F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(group + values)]), F.struct(*group, *order)).alias("_e")
+    )
+    beside = Window.orderBy(F.col("_slice") if back else F.desc("_slice"))  # one row per slice
+    edges = edges.select("_slice", F.lag("_e").over(beside).alias("_edge"))
+
+    within = Window.partitionBy("_slice", *group).orderBy(*[k if back else F.desc_nulls_last(c) for k, c in zip(keys[len(group) :], order)])
+    goes_on = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_edge._{i}")) for i, g in enumerate(group)])
+    from_edge = (F.col("_row") == 1) & F.col("_edge").isNotNull() & goes_on
+    numbered = ranged.select(
+        "*", F.row_number().over(within).alias("_row"), *[F.lag(v).over(within).alias(f"_lag{i}") for i, v in enumerate(values)]
+    ).join(edges, "_slice", "left")
+    return numbered.select(
+        *df.columns,
+        *[
+            F.when(from_edge, F.col(f"_edge._{len(group) + i}")).otherwise(F.col(f"_lag{i}")).alias(prefix + v)
+            for i, v in enumerate(values)
+        ],
+    )

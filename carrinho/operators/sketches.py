@@ -6,14 +6,14 @@ rows and only the sketches are shuffled and merged.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Items tracked by the heavy-hitter sketch (a power of two). The sketch's
-# count error is at most 3.5 / size of all rows, about 0.005%.
-HEAVY_HITTER_SKETCH_SIZE = 65536
+# Items that Spark's frequent-items sketch can track, as a power of two.
+LARGEST_SKETCH = 1 << 19
 
 
 def approx_distinct(col: str, rsd: float = 0.01) -> Column:
@@ -26,19 +26,21 @@ def approx_quantiles(col: str, probs: Sequence[float], accuracy: int = 10000) ->
     return F.percentile_approx(col, list(probs), accuracy)
 
 
-def heavy_hitters(df: DataFrame, col: str, min_share: float, max_items: int = 1000) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, min_share: float) -> DataFrame:
     """Values of ``col`` on roughly ``min_share`` of all rows or more, with estimated counts.
 
     One pass: a frequent-items sketch per task, merged. Values whose true
     share is at least ``min_share`` are always returned; values below half
-    of it never are (the sketch error is far below that gap). Returns
-    (value, est_count).
+    of it never are. The sketch is sized so that its error, at most
+    3.5 / size of all rows, stays below an eighth of ``min_share``; a share
+    too small for the largest sketch is refused. Returns (value, est_count).
     """
-    agg = df.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.expr(f"approx_top_k({col}, {max_items}, {HEAVY_HITTER_SKETCH_SIZE})").alias("_top"),
-    )
+    size = 1 << math.ceil(math.log2(28 / min_share))
+    if size > LARGEST_SKETCH:
+        raise ValueError(f"min_share must be at least {28 / LARGEST_SKETCH:.2g}")
     cut = 0.75 * min_share
+    most = math.ceil(1.25 / cut)  # values that can reach the cut, estimates included
+    agg = df.agg(F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k({col}, {most}, {size})").alias("_top"))
     return (
         agg.select("_n", F.explode("_top").alias("_t"))
         .where(F.col("_t.item").isNotNull() & (F.col("_t.count") >= F.lit(cut) * F.col("_n")))

@@ -133,7 +133,7 @@ def _trend_fit(monthly: DataFrame, group: list[str], origin, t_next: int):
 
 def next_month_sales_forecast(lines: DataFrame) -> DataFrame:
     """One row: next month's revenue from a straight-line trend over monthly revenue."""
-    monthly = monthly_sales_totals(lines).select("month", "revenue")
+    monthly = materialize(monthly_sales_totals(lines).select("month", "revenue"))  # a few rows, read several times
     span = monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
     if span["lo"] is None:
         return monthly.sparkSession.createDataFrame(
@@ -156,8 +156,9 @@ def category_sales_forecast(lines: DataFrame) -> DataFrame:
     Months are indexed from the earliest month of all lines; a category's
     months without lines are absent, not zero.
     """
-    span = lines.agg(F.min(month_start("order_date")).alias("lo"), F.max(month_start("order_date")).alias("hi")).first()
-    per = sales_by_category_month(lines).where(F.col("product_category_name_english").isNotNull())
+    by_month = materialize(sales_by_category_month(lines))
+    span = by_month.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
+    per = by_month.where(F.col("product_category_name_english").isNotNull())
     if span["lo"] is None:
         return per.select(
             "product_category_name_english",
@@ -188,7 +189,7 @@ def seasonal_sales_forecast(lines: DataFrame) -> DataFrame:
     and forecast trend(next) x index(next month's calendar month). A
     calendar month never seen gets index 1.
     """
-    monthly = monthly_sales_totals(lines).select("month", "revenue")
+    monthly = materialize(monthly_sales_totals(lines).select("month", "revenue"))  # a few rows, read several times
     span = monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
     schema = (
         "forecast_month date, forecast_revenue double, trend_revenue double, seasonal_index double, "

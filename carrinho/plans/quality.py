@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from carrinho.functions.text import fold_name
 from carrinho.layout import FEED_COLUMN_NAMES, FEED_COLUMNS
-from carrinho.operators.joins import broadcast_if_small
 from carrinho.plans.etl import CLEAN_SALES_SQL, clean_sales, normalized_tables, table_sql
 from carrinho.sources.files import read_table
 
@@ -154,7 +153,7 @@ def category_translation_gaps(cleaned: DataFrame, translation: DataFrame) -> Dat
     known = translation.select(F.trim("product_category_name").alias("_t")).distinct()
     return (
         names.withColumn("_t", F.trim("product_category_name"))
-        .join(broadcast_if_small(known), "_t", "left_anti")
+        .join(known, "_t", "left_anti")
         .select("product_category_name", "rows")
     )
 

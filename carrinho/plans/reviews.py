@@ -112,7 +112,7 @@ def review_sentiment_by_word(cleaned: DataFrame, min_reviews: int = 5) -> DataFr
     scored = resolved_reviews(cleaned).where(
         F.col("review_comment_message").isNotNull() & F.col("review_score").isNotNull()
     )
-    base = scored.agg((F.count_if(F.col("review_score") <= 2) / F.count(F.lit(1))).alias("b")).first()["b"]
+    base = scored.agg(F.try_divide(F.count_if(F.col("review_score") <= 2), F.count(F.lit(1))).alias("b")).first()["b"]
     lift = F.col("low_share") / F.lit(base) if base else F.lit(None).cast("double")
     return per_word.where(F.col("reviews") >= min_reviews).withColumn("lift", lift)
 

@@ -34,9 +34,13 @@ def dedupe_updates(updates: DataFrame) -> DataFrame:
 
 def latest_versions(updates: DataFrame) -> DataFrame:
     """Update rows (deduplicated) of each non-null order's greatest extracted_at."""
-    rows = dedupe_updates(updates).where(F.col("order_id").isNotNull())
-    newest = rows.groupBy("order_id").agg(F.max("extracted_at").alias("extracted_at"))
-    return rows.join(newest, ["order_id", "extracted_at"], "left_semi")
+    newest = updates.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.max("extracted_at").alias("extracted_at"))
+    return dedupe_updates(updates.join(newest, ["order_id", "extracted_at"], "left_semi"))
+
+
+def touched_orders_of(updates: DataFrame) -> DataFrame:
+    """The ids of the orders that the updates replace."""
+    return updates.where(F.col("order_id").isNotNull()).select("order_id").distinct()
 
 
 def merge_updates(feed: DataFrame, updates: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ def merge_updates(feed: DataFrame, updates: DataFrame) -> DataFrame:
     unchanged. Output has the feed's 40 columns and is a multiset.
     """
     latest = latest_versions(updates)
-    touched = latest.select("order_id").distinct()
+    touched = touched_orders_of(updates)
     # An anti join keeps NULL-key rows: they match no updated order.
     kept = feed.join(touched, "order_id", "left_anti").select(*FEED_COLUMN_NAMES)
     return kept.unionByName(latest.select(*FEED_COLUMN_NAMES))
@@ -91,7 +95,7 @@ def upsert_by_order(
     if spec.key != ("order_id",):
         raise ValueError(f"table {table_name!r} is not keyed by order_id")
     latest = latest_versions(updates)
-    touched = latest.select("order_id").distinct()
+    touched = touched_orders_of(updates)
     stored = spark.read.parquet(table_path)
     rebuilt = build_table(clean_sales(latest.select(*FEED_COLUMN_NAMES)), spec)
     keep = stored.join(touched, "order_id", "left_anti")
@@ -115,7 +119,7 @@ def upsert_reviews(
     """
     spec = TABLES_BY_NAME["order_reviews"]
     latest = latest_versions(updates)
-    touched_orders = latest.select("order_id").distinct()
+    touched_orders = touched_orders_of(updates)
     stored = spark.read.parquet(reviews_path)
     # Reviews whose rows may change: stored on a touched order, or present in a new version.
     old_touched = stored.join(touched_orders, "order_id", "left_semi").select("review_id")
@@ -147,7 +151,7 @@ def refresh_monthly_sales(
     ``staging_path``.
     """
     merged = merge_updates(feed, updates)
-    touched_orders = latest_versions(updates).select("order_id").distinct()
+    touched_orders = touched_orders_of(updates)
     old_lines = sales_lines(clean_sales(feed.join(touched_orders, "order_id", "left_semi")))
     new_lines = sales_lines(clean_sales(merged))
     months = (

@@ -88,7 +88,8 @@ def scan_csv_with_schema(
     if missing:
         raise ValueError(f"CSV header lacks required columns: {missing}")
     text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header.columns])
-    raw = spark.read.options(**opts).schema(text_schema).csv(uri)
+    # Files whose header differs from the first one's fail instead of landing in the wrong columns.
+    raw = spark.read.options(**opts).option("enforceSchema", "false").schema(text_schema).csv(uri)
     return raw.select(
         *[
             (F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType)).alias(f.name)

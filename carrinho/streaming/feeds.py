@@ -114,7 +114,7 @@ def stream_daily_order_counts(
 
 def current_daily_order_counts(spark: SparkSession, output: str) -> DataFrame:
     """The latest count of each (day, status) from the change log."""
-    log = spark.read.parquet(output)
+    log = spark.read.schema("order_day date, status string, orders bigint, batch_id bigint").parquet(output)
     return log.groupBy("order_day", "status").agg(F.max_by("orders", "batch_id").alias("orders"))
 
 
@@ -152,7 +152,9 @@ def stream_seller_revenue(
 
 def current_seller_revenue(spark: SparkSession, output: str) -> DataFrame:
     """Per seller: lines and revenue over the latest state of every line."""
-    log = spark.read.parquet(output)
+    log = spark.read.schema(
+        "order_id string, order_item_id int, seller_id string, sales_price double, batch_id bigint"
+    ).parquet(output)
     lines = log.groupBy("order_id", "order_item_id").agg(
         F.max_by(F.struct("seller_id", "sales_price"), "batch_id").alias("s")
     )
@@ -168,21 +170,26 @@ def current_seller_revenue(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _table(data_dir: str, name: str) -> str:
+    # A file stream takes a single file only where its path is a pattern; folders match as well.
+    return f"{data_dir}/{name}.parque[t]"
+
+
 def stream_clean_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_clean_updates")
-    stream_clean_updates(spark, data_dir, f"{work}/table", f"{work}/checkpoint", "order_feed_updates.parquet")
+    stream_clean_updates(spark, _table(data_dir, "order_feed_updates"), f"{work}/table", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/table")
 
 
 def stream_daily_order_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_daily_counts")
-    stream_daily_order_counts(spark, data_dir, f"{work}/log", f"{work}/checkpoint", "order_feed.parquet")
+    stream_daily_order_counts(spark, _table(data_dir, "order_feed"), f"{work}/log", f"{work}/checkpoint")
     return current_daily_order_counts(spark, f"{work}/log")
 
 
 def stream_seller_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_seller_revenue")
-    stream_seller_revenue(spark, data_dir, f"{work}/log", f"{work}/checkpoint", "order_feed.parquet")
+    stream_seller_revenue(spark, _table(data_dir, "order_feed"), f"{work}/log", f"{work}/checkpoint")
     return current_seller_revenue(spark, f"{work}/log")
 
 

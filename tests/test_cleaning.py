@@ -117,6 +117,7 @@ def test_missing_column_fails_before_work(spark, edge):
         ("2018-01-02 03:04:05.5", False),
         ("", False),
         (None, False),
+        ("2018-01-02 03:04:05\n", False),
     ],
 )
 def test_strict_timestamp(spark, text, ok):

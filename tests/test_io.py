@@ -69,3 +69,16 @@ def test_csv_reader_binds_by_header_name(spark, scratch):
     with pytest.raises(ValueError):
         write_csv_for_exchange(df.drop("price"), f"{scratch}/csv2")
         scan_csv_with_schema(spark, f"{scratch}/csv2", FEED_SCHEMA)
+
+
+def test_csv_files_with_another_column_order_fail(spark, scratch):
+    from pyspark.sql import types as T
+
+    from carrinho.sources.files import scan_csv_with_schema
+
+    spark.createDataFrame([("1", "x")], "a string, b string").coalesce(1).write.option("header", "true").csv(f"{scratch}/in/1")
+    spark.createDataFrame([("y", "2")], "b string, a string").coalesce(1).write.option("header", "true").csv(f"{scratch}/in/2")
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
+    assert scan_csv_with_schema(spark, f"{scratch}/in/2", schema).collect() == [("2", "y")]
+    with pytest.raises(Exception, match="(?i)header"):
+        scan_csv_with_schema(spark, f"{scratch}/in/*", schema).collect()

@@ -6,20 +6,25 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from carrinho.operators.graph import connected_components
-from carrinho.operators.ranking import count_below, top_k_with_ties
+from carrinho.operators.ranking import share_levels, top_k_with_ties
 from carrinho.operators.sketches import approx_distinct, bernoulli_sample, heavy_hitters
 
 
-def test_count_below_matches_brute_force(spark):
+def test_share_levels_match_brute_force(spark):
     rng = random.Random(3)
     # Many ties, one hot value holding a third of the rows, and NULLs.
     values = [rng.choice([1.0, 2.0, 2.5, None]) for _ in range(300)] + [rng.uniform(-5, 5) for _ in range(300)] + [7.0] * 300
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double")
-    got = {r.id: r.below for r in count_below(df, "v", ranges=5).collect()}
     present = [v for v in values if v is not None]
-    for i, v in enumerate(values):
-        want = None if v is None else sum(1 for x in present if x < v)
-        assert got[i] == want
+    for ranges in (1, 5):
+        got = {r.id: r.level for r in df.withColumn("level", share_levels(df, "v", 5, ranges)).collect()}
+        for i, v in enumerate(values):
+            assert got[i] == (None if v is None else 1 + 5 * sum(x < v for x in present) // len(values))
+
+
+def test_share_levels_of_no_rows(spark):
+    df = spark.createDataFrame([], "id int, v double")
+    assert df.withColumn("level", share_levels(df, "v", 5)).count() == 0
 
 
 def test_top_k_with_ties_keeps_boundary_ties(spark):
@@ -77,6 +82,11 @@ def test_heavy_hitters_bounds(spark):
         assert abs(est - true[p]) <= 0.001 * n
 
 
+def test_heavy_hitters_return_every_equally_frequent_value(spark):
+    df = spark.range(20_000).selectExpr("concat('p', id % 2000) as p")
+    assert heavy_hitters(df, "p", 0.0005).count() == 2000
+
+
 def test_approx_distinct_within_five_percent(spark):
     df = spark.range(0, 50000).select((F.col("id") % 12345).alias("c"))
     est = df.agg(approx_distinct("c").alias("e")).first().e
@@ -148,3 +158,12 @@ def test_neighbour_in_group_matches_lag_and_lead(spark):
         want = df.select("id", *[fn(c).over(w).alias(prefix + c) for c in ["v", "n", "t"]])
         assert got.schema == want.schema
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_neighbours_at_the_ends_of_the_calendar(spark):
+    from carrinho.operators.sequence import neighbour_in_group
+
+    times = ["0001-01-01 00:00:00", "2018-01-02 03:04:05", "2999-12-31 23:59:59"]
+    df = spark.createDataFrame([("a", t) for t in times], "g string, t string").selectExpr("g", "cast(t as timestamp_ntz) t")
+    got = neighbour_in_group(df, ["g"], ["t"], ["t"], slices=3).selectExpr("cast(t as string) t", "cast(prev_t as string) p")
+    assert {r.t: r.p for r in got.collect()} == dict(zip(times, [None, *times]))

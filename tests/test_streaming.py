@@ -50,5 +50,12 @@ def test_running_metrics_resume_after_stop(spark, small_dir, scratch):
     )
 
 
+def test_jobs_stream_tables_stored_as_folders(spark, small_dir, scratch):
+    for name in ("order_feed", "order_feed_updates"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (feeds.stream_clean_updates_job, feeds.stream_daily_order_counts_job, feeds.stream_seller_revenue_job):
+        assert_same(job(spark, scratch).toPandas(), job(spark, small_dir).toPandas())
+
+
 def test_update_schema_is_fixed():
     assert [f.name for f in UPDATE_SCHEMA.fields][:2] == ["change_id", "extracted_at"]
