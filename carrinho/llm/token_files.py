@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from carrinho.llm.batches import slices
+from carrinho.llm.batches import SLICE_BYTES, slices
 from carrinho.llm.encoding import TextEncoder, tokenizer_path, with_end_ids
 from carrinho.llm.storage import open_folder
 from carrinho.session import materialize, new_work_dir
@@ -170,7 +170,7 @@ def write_token_files(
 
         arrow = pa.schema([("path", pa.string()), ("part", pa.int64()), ("file", pa.int64()), ("n_tokens", pa.int64())])
         system.create_dir(root, recursive=True)
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, min(SLICE_BYTES, 2 * file_tokens)):
             ids, offsets = with_end_ids(*encoder.ids(batch.column(text)), end_id)
             held.append((batch.column(id), ids.astype(np.uint16) if ids.max() < 1 << 16 else ids, offsets))
             size += len(ids)
