@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carrinho.functions.parse import month_start
@@ -150,6 +150,31 @@ def next_month_sales_forecast(lines: DataFrame) -> DataFrame:
     )
 
 
+def sales_forecast_backtest(lines: DataFrame) -> DataFrame:
+    """Per month with earlier months: its revenue as the trend over those months foretold it, and the error.
+
+    The windows run over one row per calendar month, so they stay small
+    whatever the number of lines.
+    """
+    everything = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    t = F.months_between("month", F.min("month").over(everything)).cast("double")
+    monthly = monthly_sales_totals(lines).select("month", "revenue").withColumn("t", t)
+    trend = F.regr_intercept("revenue", "t").over(earlier) + F.regr_slope("revenue", "t").over(earlier) * F.col("t")
+    used = F.count(F.lit(1)).over(earlier)
+    forecast = monthly.select(
+        "month",
+        F.when(used > 1, trend).otherwise(F.avg("revenue").over(earlier)).alias("forecast_revenue"),
+        F.col("revenue").alias("actual_revenue"),
+        used.alias("months_used"),
+    ).where(F.col("months_used") > 0)
+    error = F.col("forecast_revenue") - F.col("actual_revenue")
+    share = F.when(F.col("actual_revenue") != 0, F.abs(error) / F.abs("actual_revenue"))
+    return forecast.select(
+        "month", "forecast_revenue", "actual_revenue", error.alias("error"), share.alias("error_share"), "months_used"
+    )
+
+
 def category_sales_forecast(lines: DataFrame) -> DataFrame:
     """Per English category: next month's revenue from a straight-line trend over its monthly revenue.
 
@@ -269,6 +294,10 @@ def next_month_sales_forecast_job(spark: SparkSession, data_dir: str) -> DataFra
     return spark.read.parquet(path)
 
 
+def sales_forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_forecast_backtest(_lines(spark, data_dir))
+
+
 def category_sales_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_sales_forecast(_lines(spark, data_dir))
 
@@ -311,6 +340,19 @@ SELECT CAST(span.hi + INTERVAL 1 MONTH AS DATE) AS forecast_month,
 FROM fit, span
 """
 
+SALES_FORECAST_BACKTEST_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL}), {_MONTHLY},
+pts AS (SELECT month, revenue, date_diff('month', (SELECT min(month) FROM monthly), month) AS t FROM monthly),
+f AS (SELECT a.month, a.revenue AS actual_revenue, count(*) AS months_used,
+             CASE WHEN count(*) > 1 THEN regr_intercept(b.revenue, b.t) + regr_slope(b.revenue, b.t) * a.t
+                  ELSE avg(b.revenue) END AS forecast_revenue
+      FROM pts a JOIN pts b ON b.month < a.month GROUP BY a.month, a.revenue, a.t)
+SELECT month, forecast_revenue, actual_revenue, forecast_revenue - actual_revenue AS error,
+       CASE WHEN actual_revenue <> 0 THEN abs(forecast_revenue - actual_revenue) / abs(actual_revenue) END AS error_share,
+       months_used
+FROM f
+"""
+
 CATEGORY_SALES_FORECAST_SQL = f"""
 WITH lines AS ({SALES_LINES_SQL}),
 span AS (SELECT CAST(date_trunc('month', min(order_date)) AS DATE) AS lo,

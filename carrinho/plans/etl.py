@@ -131,7 +131,7 @@ def table(cleaned: DataFrame, name: str) -> DataFrame:
     return build_table(cleaned, TABLES_BY_NAME[name])
 
 
-def _written_counts(spark: SparkSession, paths: dict[str, str]) -> list[tuple[str, int]]:
+def written_counts(spark: SparkSession, paths: dict[str, str]) -> list[tuple[str, int]]:
     # Parquet counts come from footers, so this does not recompute the tables.
     names = list(paths)
     counts = run_concurrently(lambda n: spark.read.parquet(paths[n]).count(), names)
@@ -165,7 +165,7 @@ def ingest_and_normalize(feed: DataFrame, output_root: str, staging_path: str) -
     spark = feed.sparkSession
     cleaned, audit = stage_cleaned_feed(feed, staging_path, observe_audit=True)
     paths = sink_parquet_tables(normalized_tables(cleaned), output_root)
-    counts = spark.createDataFrame(_written_counts(spark, paths), "table_name string, row_count bigint")
+    counts = spark.createDataFrame(written_counts(spark, paths), "table_name string, row_count bigint")
     return counts, audit
 
 
@@ -316,7 +316,7 @@ def sink_parquet_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = normalized_tables(cleaned)
     sink_parquet_tables(tables, root)
     paths = sink_parquet_tables(tables, root)
-    return spark.createDataFrame(_written_counts(spark, paths), "table_name string, row_count bigint")
+    return spark.createDataFrame(written_counts(spark, paths), "table_name string, row_count bigint")
 
 
 def sink_files_job(spark: SparkSession, data_dir: str) -> DataFrame:

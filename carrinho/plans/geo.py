@@ -47,13 +47,8 @@ def clean_geolocation(geo: DataFrame) -> DataFrame:
     )
 
 
-def customer_seller_distance(cleaned: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Per seller: lines with both zip centres known, and mean and max great-circle distance in km.
-
-    The customer zip is the smallest prefix on the order's rows, the seller
-    zip the smallest on the line's rows. The centroid table is bounded by
-    the set of zip prefixes; Spark picks the join strategy from its size.
-    """
+def line_zip_keys(cleaned: DataFrame) -> DataFrame:
+    """Per order line with a seller: the zip keys of its customer (``_ck``) and seller (``_sk``)."""
     keyed = cleaned.where(F.col("order_id").isNotNull())
     customer_zip = keyed.groupBy("order_id").agg(F.min("customer_zip_code_prefix").alias("_cz"))
     line = (
@@ -61,16 +56,42 @@ def customer_seller_distance(cleaned: DataFrame, centroids: DataFrame) -> DataFr
         .groupBy("order_id", "order_item_id", "seller_id")
         .agg(F.min("seller_zip_code_prefix").alias("_sz"))
     )
+    return line.join(customer_zip, "order_id").select(
+        "seller_id", zip_key("_cz").alias("_ck"), zip_key("_sz").alias("_sk")
+    )
+
+
+def zip_coverage_gaps(cleaned: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Per side and zip key without a centre point: the order lines that distances leave out.
+
+    Lines without a zip on a side are that side's NULL key; a line lacking
+    both centres counts on both sides. Lines are counted per key before the
+    comparison, so a busy zip prefix is one row there.
+    """
+    sides = F.array(
+        F.struct(F.lit("customer").alias("side"), F.col("_ck").alias("zip_key")),
+        F.struct(F.lit("seller").alias("side"), F.col("_sk").alias("zip_key")),
+    )
+    per_key = (
+        line_zip_keys(cleaned)
+        .select(F.explode(sides).alias("s"))
+        .groupBy("s.side", "s.zip_key")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    return per_key.join(centroids.select("zip_key"), "zip_key", "left_anti").select("side", "zip_key", "lines")
+
+
+def customer_seller_distance(cleaned: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Per seller: lines with both zip centres known, and mean and max great-circle distance in km.
+
+    The customer zip is the smallest prefix on the order's rows, the seller
+    zip the smallest on the line's rows. The centroid table is bounded by
+    the set of zip prefixes; Spark picks the join strategy from its size.
+    """
     c = centroids.select("zip_key", "lat", "lng")
     cust = c.select(F.col("zip_key").alias("_ck"), F.col("lat").alias("_clat"), F.col("lng").alias("_clng"))
     sell = c.select(F.col("zip_key").alias("_sk"), F.col("lat").alias("_slat"), F.col("lng").alias("_slng"))
-    joined = (
-        line.join(customer_zip, "order_id")
-        .withColumn("_ck", zip_key("_cz"))
-        .withColumn("_sk", zip_key("_sz"))
-        .join(cust, "_ck")
-        .join(sell, "_sk")
-    )
+    joined = line_zip_keys(cleaned).join(cust, "_ck").join(sell, "_sk")
     km = haversine_km(F.col("_clat"), F.col("_clng"), F.col("_slat"), F.col("_slng"))
     return joined.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("lines"), F.avg(km).alias("avg_km"), F.max(km).alias("max_km")
@@ -95,16 +116,21 @@ def customer_seller_distance_job(spark: SparkSession, data_dir: str) -> DataFram
     return customer_seller_distance(cleaned, zip_centroids(read_table(spark, data_dir, "zip_geolocation")))
 
 
+def zip_coverage_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    cleaned = clean_sales(read_table(spark, data_dir, "order_feed"))
+    return zip_coverage_gaps(cleaned, zip_centroids(read_table(spark, data_dir, "zip_geolocation")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 # ---------------------------------------------------------------------------
 
 
-def _sql_zip_key(col: str) -> str:
+def zip_key_sql(col: str) -> str:
     return f"CASE WHEN regexp_full_match(trim({col}), '[0-9]{{1,4}}') THEN lpad(trim({col}), 5, '0') ELSE trim({col}) END"
 
 
-_VALID_POINTS = f"""SELECT *, {_sql_zip_key('geolocation_zip_code_prefix')} AS zip_key FROM zip_geolocation
+_VALID_POINTS = f"""SELECT *, {zip_key_sql('geolocation_zip_code_prefix')} AS zip_key FROM zip_geolocation
 WHERE geolocation_zip_code_prefix IS NOT NULL AND geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL
   AND geolocation_lat BETWEEN -34 AND 6 AND geolocation_lng BETWEEN -75 AND -33"""
 
@@ -119,16 +145,26 @@ SELECT DISTINCT zip_key, geolocation_lat AS lat, geolocation_lng AS lng,
 FROM ({_VALID_POINTS}) v
 """
 
-CUSTOMER_SELLER_DISTANCE_SQL = f"""
-WITH clean_sales AS ({CLEAN_SALES_SQL}),
+_ZIPS_CTE = f"""clean_sales AS ({CLEAN_SALES_SQL}),
 cen AS ({ZIP_CENTROIDS_SQL}),
 cz AS (SELECT order_id, min(customer_zip_code_prefix) AS z FROM clean_sales GROUP BY 1),
 sz AS (SELECT order_id, order_item_id, seller_id, min(seller_zip_code_prefix) AS z FROM clean_sales
-       WHERE order_item_id IS NOT NULL AND seller_id IS NOT NULL GROUP BY 1, 2, 3),
+       WHERE order_item_id IS NOT NULL AND seller_id IS NOT NULL GROUP BY 1, 2, 3)"""
+
+ZIP_COVERAGE_GAPS_SQL = f"""
+WITH {_ZIPS_CTE},
+k AS (SELECT 'customer' AS side, {zip_key_sql('cz.z')} AS zip_key FROM sz JOIN cz USING (order_id)
+      UNION ALL SELECT 'seller', {zip_key_sql('sz.z')} FROM sz)
+SELECT side, zip_key, count(*) AS lines FROM k
+WHERE zip_key IS NULL OR zip_key NOT IN (SELECT zip_key FROM cen) GROUP BY side, zip_key
+"""
+
+CUSTOMER_SELLER_DISTANCE_SQL = f"""
+WITH {_ZIPS_CTE},
 j AS (SELECT sz.seller_id, c1.lat AS clat, c1.lng AS clng, c2.lat AS slat, c2.lng AS slng
       FROM sz JOIN cz USING (order_id)
-      JOIN cen c1 ON c1.zip_key = {_sql_zip_key('cz.z')}
-      JOIN cen c2 ON c2.zip_key = {_sql_zip_key('sz.z')}),
+      JOIN cen c1 ON c1.zip_key = {zip_key_sql('cz.z')}
+      JOIN cen c2 ON c2.zip_key = {zip_key_sql('sz.z')}),
 d AS (SELECT seller_id, 2 * 6371.0 * asin(least(1.0, sqrt(
         pow(sin(radians(slat - clat) / 2), 2) + cos(radians(clat)) * cos(radians(slat)) * pow(sin(radians(slng - clng) / 2), 2)
       ))) AS km FROM j)

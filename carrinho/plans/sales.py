@@ -68,6 +68,46 @@ def monthly_sales_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def sales_cube(lines: DataFrame) -> DataFrame:
+    """Sales by month, customer state and English category, with every subtotal.
+
+    ``all_months``, ``all_states`` and ``all_categories`` mark the totalled
+    dimensions, whose columns are then NULL; NULL with false is the group of
+    unknown values. An order has one month, state and customer but may span
+    categories, so lines are first summed once per order and category and once
+    per order. Orders are then plain row counts, and only customers need a
+    distinct count.
+    """
+    dims = ["month", "customer_state", "product_category_name_english"]
+    order = ["order_id", "month", "customer_state", "customer_unique_id"]
+    both = F.explode(F.array(F.lit(False), F.lit(True))).alias("all_categories")
+    category = F.when(~F.col("all_categories"), F.col(dims[2])).alias(dims[2])
+    per_order = (
+        with_month(lines)
+        .select("*", both)
+        .select(*order, category, "all_categories", "sales_price", "freight_value")
+        .groupBy(*order, dims[2], "all_categories")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("sales_price").alias("revenue"),
+            F.sum("freight_value").alias("freight"),
+        )
+    )
+    m, s, rest = F.col(dims[0]), F.col(dims[1]), [F.col(dims[2]), F.col("all_categories")]
+    cube = per_order.groupingSets([[m, s, *rest], [m, *rest], [s, *rest], rest], m, s, *rest).agg(
+        F.grouping(dims[0]).cast("boolean").alias("all_months"),
+        F.grouping(dims[1]).cast("boolean").alias("all_states"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("customer_unique_id").alias("customers"),
+        F.sum("lines").alias("lines"),
+        F.sum("revenue").alias("revenue"),
+        F.coalesce(F.sum("freight"), F.lit(0.0)).alias("freight"),
+    )
+    return cube.select(
+        *dims, "all_months", "all_states", "all_categories", "orders", "customers", "lines", "revenue", "freight"
+    )
+
+
 def sales_by_category_month(lines: DataFrame) -> DataFrame:
     """Per (month, English category; NULL is a group): lines and revenue."""
     return (
@@ -292,6 +332,13 @@ def monthly_sales_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_sales_totals(_lines(spark, data_dir))
 
 
+def sales_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cube to a folder of final metrics and return it read back."""
+    path = new_work_dir(spark, "final_metrics")
+    sales_cube(_lines(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def sales_by_category_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_by_category_month(_lines(spark, data_dir))
 
@@ -388,6 +435,15 @@ FROM lines GROUP BY 1
 """
 MONTHLY_SALES_TOTALS_SQL = _with_lines(MONTHLY_SALES_BODY)
 
+SALES_CUBE_SQL = _with_lines("""
+SELECT month, customer_state, product_category_name_english, grouping(month) = 1 AS all_months,
+       grouping(customer_state) = 1 AS all_states, grouping(product_category_name_english) = 1 AS all_categories,
+       count(DISTINCT order_id) AS orders, count(DISTINCT customer_unique_id) AS customers, count(*) AS lines,
+       sum(sales_price) AS revenue, coalesce(sum(freight_value), 0.0) AS freight
+FROM (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM lines) l
+GROUP BY CUBE (month, customer_state, product_category_name_english) HAVING count(*) > 0
+""")
+
 SALES_BY_CATEGORY_MONTH_SQL = _with_lines("""
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, product_category_name_english,
        count(*) AS lines, sum(sales_price) AS revenue
