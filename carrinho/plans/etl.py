@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from carrinho.functions.parse import strict_double, strict_timestamp
+from carrinho.functions.parse import strict_double, strict_timestamp, strip_whitespace
 from carrinho.layout import (
     CLEANED_COLUMN_NAMES,
     CLEANING_RENAMES,
@@ -84,19 +84,56 @@ def cleaning_audit(feed: DataFrame) -> DataFrame:
     return audit_counts(parse_feed(feed), REQUIRED_COLUMNS, "status", VALID_STATUSES)
 
 
-def rejected_rows(feed: DataFrame) -> DataFrame:
-    """Raw feed rows that cleaning drops, unchanged, plus ``reject_reason``.
+def feed_reject_reason() -> Column:
+    """Why cleaning drops a raw feed row, or NULL for rows it keeps.
 
     'missing_required' when order_id, customer_id, the parsed purchase time
-    or the parsed price is missing, else 'invalid_status'. The parsed values
-    are computed beside the raw text, which passes through untouched.
+    or the parsed price is missing, else 'invalid_status'.
     """
     order_date = strict_timestamp("order_purchase_timestamp")
     price = strict_double("price")
     missing = F.col("order_id").isNull() | F.col("customer_id").isNull() | order_date.isNull() | price.isNull()
     valid = F.coalesce(F.col("order_status").isin(VALID_STATUSES), F.lit(False))
-    reason = F.when(missing, F.lit("missing_required")).when(~valid, F.lit("invalid_status"))
-    return feed.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
+    return F.when(missing, F.lit("missing_required")).when(~valid, F.lit("invalid_status"))
+
+
+def rejected_rows(feed: DataFrame) -> DataFrame:
+    """Raw feed rows that cleaning drops, unchanged, plus ``reject_reason``."""
+    return feed.withColumn("reject_reason", feed_reject_reason()).where(F.col("reject_reason").isNotNull())
+
+
+def repair_formatting(feed: DataFrame) -> DataFrame:
+    """Raw feed rows with their formatting slips undone; no value is guessed.
+
+    Status loses case and outer white space. Times lose outer white space and
+    a 'T' between date and time. Amounts with a decimal comma and one or two
+    decimals get a point.
+    """
+    fixed = {"order_status": F.lower(strip_whitespace("order_status"))}
+    for c in ("order_purchase_timestamp", "shipping_limit_date"):
+        fixed[c] = F.regexp_replace(strip_whitespace(c), r"^([0-9-]+)T([0-9:]+)\z", "$1 $2")
+    for c in ("price", "freight_value"):
+        comma = strip_whitespace(c).rlike(r"^[+-]?[0-9]+,[0-9]{1,2}\z")
+        fixed[c] = F.when(comma, F.translate(strip_whitespace(c), ",", ".")).otherwise(F.col(c))
+    return feed.withColumns(fixed)
+
+
+def repair_quarantine(spark: SparkSession, quarantine_path: str, staging_path: str) -> DataFrame:
+    """Take the rows out of a quarantine folder that pass cleaning once repaired, and return them cleaned.
+
+    The others stay in quarantine as they were delivered, with the reason
+    that now holds. Both parts are first written under ``staging_path``, so a
+    run that stops halfway loses no row.
+    """
+    raw = spark.read.parquet(quarantine_path).drop("reject_reason")
+    tried = repair_formatting(raw.withColumn("_raw", F.struct(*raw.columns))).withColumn(
+        "reject_reason", feed_reject_reason()
+    )
+    tried.write.mode("overwrite").parquet(f"{staging_path}/tried")
+    tried = spark.read.parquet(f"{staging_path}/tried")
+    left = tried.where(F.col("reject_reason").isNotNull()).select("_raw.*", "reject_reason")
+    left.write.mode("overwrite").parquet(quarantine_path)
+    return clean_sales(tried.where(F.col("reject_reason").isNull()).select(*raw.columns))
 
 
 def feed_column_check(feed: DataFrame) -> DataFrame:
@@ -251,6 +288,13 @@ def quarantine_rejected_rows_job(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(path)
 
 
+def repair_rejected_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the feed's rejected rows, then recover those rejected only for their formatting."""
+    work = new_work_dir(spark, "repair")
+    rejected_rows(_feed(spark, data_dir)).write.mode("overwrite").parquet(f"{work}/quarantine")
+    return repair_quarantine(spark, f"{work}/quarantine", f"{work}/staging")
+
+
 def dim_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(_cleaned(spark, data_dir), "customers")
 
@@ -460,6 +504,20 @@ SELECT * FROM (
 WHERE reject_reason IS NOT NULL
 """
 
+_REPAIRED = {"order_status": "lower(trim(order_status))"}
+for _c in ("order_purchase_timestamp", "shipping_limit_date"):
+    _REPAIRED[_c] = f"regexp_replace(trim({_c}), '^([0-9-]+)T([0-9:]+)$', '\\1 \\2')"
+for _c in ("price", "freight_value"):
+    _REPAIRED[_c] = (
+        f"CASE WHEN regexp_full_match(trim({_c}), '[+-]?[0-9]+,[0-9]{{1,2}}') THEN replace(trim({_c}), ',', '.') ELSE {_c} END"
+    )
+
+REPAIR_REJECTED_ROWS_SQL = clean_sales_sql(
+    "(SELECT "
+    + ", ".join(f"{_REPAIRED[c]} AS {c}" if c in _REPAIRED else c for c in FEED_COLUMN_NAMES)
+    + f" FROM ({QUARANTINE_REJECTED_ROWS_SQL}) quarantined) repaired"
+)
+
 
 def table_sql(name: str, source: str = "clean_sales") -> str:
     """One row per non-null key; the survivor is the row whose other columns sort first, NULLs last."""
