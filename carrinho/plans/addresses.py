@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from carrinho.functions.parse import strip_whitespace, zip_key
 from carrinho.functions.text import fold_name, nfc, squeeze_whitespace
+from carrinho.layout import TABLE_SPECS
 from carrinho.operators.dedupe import pick_row_per_key
 from carrinho.plans.etl import CLEAN_SALES_SQL, normalized_tables, stage_cleaned_feed, written_counts
 from carrinho.plans.geo import zip_key_sql
@@ -55,7 +56,8 @@ def city_names(cleaned: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("n"))
     )
     best = F.min(F.struct((-F.col("n")).alias("n"), F.col("name").alias("name")))
-    return names.groupBy("state", "city_key").agg(best.alias("best")).select("state", "city_key", F.col("best.name").alias("city"))
+    per_city = names.groupBy("state", "city_key").agg(best.alias("best"))
+    return per_city.select("state", "city_key", F.col("best.name").alias("city"))
 
 
 def standardize_addresses(df: DataFrame, names: DataFrame, zip_column: str, city: str, state: str) -> DataFrame:
@@ -79,7 +81,8 @@ def standardized_addresses(cleaned: DataFrame) -> DataFrame:
     parties = None
     for party, columns in PARTIES.items():
         one = pick_row_per_key(cleaned.select(*columns), columns[:1], columns[1:])
-        rows = one.select(F.lit(party).alias("party"), *[F.col(c).alias(n) for c, n in zip(columns, ["party_id", "zip_key", "city", "state"])])
+        names = zip(columns, ["party_id", "zip_key", "city", "state"])
+        rows = one.select(F.lit(party).alias("party"), *[F.col(c).alias(name) for c, name in names])
         parties = rows if parties is None else parties.unionByName(rows)
     return standardize_addresses(parties, city_names(cleaned), "zip_key", "city", "state")
 
@@ -170,5 +173,7 @@ keys AS (
   UNION ALL SELECT DISTINCT 'order_payments', order_id, CAST(payment_sequential AS VARCHAR) FROM clean_sales
   UNION ALL SELECT DISTINCT 'orders', order_id, '' FROM clean_sales
   UNION ALL SELECT DISTINCT 'order_items', order_id, CAST(order_item_id AS VARCHAR) FROM clean_sales)
-SELECT table_name, count(*) AS row_count FROM keys WHERE k IS NOT NULL AND k2 IS NOT NULL GROUP BY table_name
+SELECT t.table_name, count(k) AS row_count
+FROM (VALUES {", ".join(f"('{spec.name}')" for spec in TABLE_SPECS)}) t(table_name)
+LEFT JOIN keys ON keys.table_name = t.table_name AND k2 IS NOT NULL GROUP BY t.table_name
 """

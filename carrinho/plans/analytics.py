@@ -337,7 +337,7 @@ fit AS (SELECT count(*) AS months_used,
 SELECT CAST(span.hi + INTERVAL 1 MONTH AS DATE) AS forecast_month,
        intercept + slope * (date_diff('month', span.lo, span.hi) + 1) AS forecast_revenue,
        slope, intercept, months_used
-FROM fit, span
+FROM fit, span WHERE months_used > 0
 """
 
 SALES_FORECAST_BACKTEST_SQL = f"""

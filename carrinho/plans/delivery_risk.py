@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,15 +59,15 @@ def late_delivery_risk(cleaned: DataFrame) -> DataFrame:
         return waiting.select("order_id", F.lit(None).cast("double").alias("late_probability"))
     filled = {c: F.coalesce(F.col(c), F.lit(seen[c] or 0.0)) for c in known}
     missing = {f"{c}_missing": F.col(c).isNull().cast("double") for c in known}
-    assembler = VectorAssembler(inputCols=[*known, *missing], outputCol="features")
-
-    def features(df: DataFrame) -> DataFrame:
-        return assembler.transform(df.withColumns({**filled, **missing}))
-
-    past = features(examples.where(F.col("late").isNotNull()))
-    model = LogisticRegression(labelCol="late", regParam=1e-3, maxIter=50).fit(past)
-    scored = model.transform(features(waiting))
-    return scored.select("order_id", vector_to_array("probability")[1].alias("late_probability"))
+    inputs = {**filled, **missing}
+    past = examples.where(F.col("late").isNotNull()).select("late", *[v.alias(c) for c, v in inputs.items()])
+    features = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(past)
+    model = LogisticRegression(labelCol="late", regParam=1e-3, maxIter=50).fit(features)
+    # The fitted weights as a plain expression: scoring stays in generated code.
+    score = F.lit(model.intercept)
+    for weight, value in zip(model.coefficients.toArray().tolist(), inputs.values()):
+        score = score + F.lit(weight) * value
+    return waiting.select("order_id", (1 / (1 + F.exp(-score))).alias("late_probability"))
 
 
 def late_delivery_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carrinho.functions.text import fold_name
-from carrinho.layout import FEED_COLUMN_NAMES, FEED_COLUMNS
-from carrinho.plans.etl import CLEAN_SALES_SQL, clean_sales, normalized_tables, table_sql
+from carrinho.layout import FEED_COLUMN_NAMES, FEED_COLUMNS, TABLE_SPECS, TableSpec
+from carrinho.operators.normalize import normalize_tables
+from carrinho.plans.etl import CLEAN_SALES_SQL, clean_sales, table_sql
+from carrinho.session import new_work_dir
 from carrinho.sources.files import read_table
 
 # Foreign keys of the eight tables: (check name, child, column, parent, parent key).
@@ -63,6 +66,9 @@ def column_profile(df: DataFrame, columns: list[str] | None = None, exact: bool
         )
     ).alias("cell")
     per_value = df.select(cells).select("cell.*").groupBy("column_name", "v", "text").agg(F.count(F.lit(1)).alias("n"))
+    # A count of zero per column, so that columns show up for a feed without rows too.
+    none = df.sparkSession.createDataFrame([(c, None, False, 0) for c in columns], per_value.schema)
+    per_value = per_value.unionByName(none)
     blank = F.col("text") & F.col("v").isNotNull() & F.col("v").rlike(r"^\s*$")
     profile = per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
@@ -127,6 +133,21 @@ def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(parts)
 
 
+def reference_specs() -> list[TableSpec]:
+    """The tables of the referential checks, cut down to their keys and references.
+
+    References come first among a table's values, so the row chosen per key
+    carries the same ones as in the whole table.
+    """
+    needed = {(child, column) for _, child, column, _, _ in REFERENCE_CHECKS}
+    tables = {child for child, _ in needed} | {parent for _, _, _, parent, _ in REFERENCE_CHECKS}
+    return [
+        replace(spec, columns=tuple(c for c in spec.columns if c in spec.key or (spec.name, c) in needed))
+        for spec in TABLE_SPECS
+        if spec.name in tables
+    ]
+
+
 def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per foreign key: child rows, NULL references, and non-null values with no parent row."""
     parts = []
@@ -201,7 +222,12 @@ def duplicate_row_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_keys_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orphan_keys(normalized_tables(_cleaned(spark, data_dir)))
+    """Stage the feed's key columns once, then build and check the tables from them."""
+    path = new_work_dir(spark, "keys")
+    specs = reference_specs()
+    columns = sorted({c for spec in specs for c in spec.source_columns})
+    _cleaned(spark, data_dir).select(*columns).write.parquet(path)
+    return orphan_keys(normalize_tables(spark.read.parquet(path), specs))
 
 
 def category_translation_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -312,7 +312,9 @@ def write_items_by_month(lines: DataFrame, path: str) -> DataFrame:
         .partitionBy("purchase_month")
         .parquet(path)
     )
-    return spark.read.parquet(path).groupBy("purchase_month").agg(F.count(F.lit(1)).alias("row_count"))
+    # The schema is given because a folder without months holds no file to take it from.
+    written = spark.read.schema(out.schema).parquet(path)
+    return written.groupBy("purchase_month").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 # ---------------------------------------------------------------------------

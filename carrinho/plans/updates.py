@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrinho.functions.parse import month_start
-from carrinho.layout import FEED_COLUMN_NAMES, TABLES_BY_NAME
-from carrinho.operators.normalize import build_table
-from carrinho.plans.etl import clean_sales, clean_sales_sql, table_sql
+from carrinho.layout import FEED_COLUMN_NAMES, TABLE_SPECS, TABLES_BY_NAME, TableSpec
+from carrinho.operators.normalize import build_table, project_table
+from carrinho.plans.etl import CLEAN_SALES_SQL, clean_sales, clean_sales_sql, ingest_and_normalize, table_sql
 from carrinho.plans.sales import MONTHLY_SALES_BODY, monthly_sales_totals, sales_lines, sales_lines_sql
-from carrinho.session import new_work_dir
-from carrinho.sources.files import read_table
+from carrinho.session import materialize, new_work_dir
+from carrinho.sources.files import read_table, run_concurrently
 
 
 def dedupe_updates(updates: DataFrame) -> DataFrame:
@@ -107,83 +107,106 @@ def upsert_orders(spark: SparkSession, orders_path: str, updates: DataFrame, sta
     return upsert_by_order(spark, "orders", orders_path, updates, staging_path)
 
 
+def changed_sales(feed: DataFrame, updates: DataFrame) -> DataFrame:
+    """Cleaned rows that the updates take away or bring: the updated orders' rows before and after."""
+    before = feed.join(touched_orders_of(updates), "order_id", "left_semi").select(*FEED_COLUMN_NAMES)
+    return clean_sales(before.unionByName(latest_versions(updates).select(*FEED_COLUMN_NAMES)))
+
+
+def refresh_table(
+    spark: SparkSession, spec: TableSpec, table_path: str, merged: DataFrame, changed: DataFrame, staging_path: str
+) -> tuple[int, int]:
+    """Bring one stored table in line with the updated feed; returns the numbers of keys added and removed.
+
+    Only keys that occur on a changed row can differ, so only those are
+    rebuilt, from all their rows in the ``merged`` cleaned feed; every other
+    stored row stays. A key without rows there leaves the table.
+    """
+    key = list(spec.key)
+    keys = project_table(changed, spec).select(*key).dropna().distinct()
+    source_keys = keys.select(*[F.col(k).alias(spec.source_of(k)) for k in key])
+    rows = merged.join(source_keys, [spec.source_of(k) for k in key], "left_semi")
+    build_table(rows, spec).write.mode("overwrite").parquet(f"{staging_path}/rebuilt")
+    rebuilt, stored = spark.read.parquet(f"{staging_path}/rebuilt"), spark.read.parquet(table_path)
+    sides = stored.join(keys, key, "left_semi").select(*key, F.lit(-1).alias("side")).unionByName(
+        rebuilt.select(*key, F.lit(1).alias("side"))
+    )
+    moved = sides.groupBy(*key).agg(F.sum("side").alias("side")).agg(
+        F.count_if(F.col("side") > 0).alias("added"), F.count_if(F.col("side") < 0).alias("removed")
+    ).first()
+    kept = stored.join(keys, key, "left_anti")
+    _replace_table(spark, kept.unionByName(rebuilt), table_path, f"{staging_path}/table")
+    return moved["added"], moved["removed"]
+
+
+def apply_updates_to_tables(
+    spark: SparkSession, tables_root: str, feed: DataFrame, updates: DataFrame, staging_path: str
+) -> DataFrame:
+    """Bring the eight stored tables in line with the updated feed.
+
+    Returns table_name, added_keys, removed_keys and row_count. The updated
+    feed and the changed rows are cleaned and staged once for all tables.
+    Running it again with the same updates, also after a run that stopped
+    halfway, leads to the same tables.
+    """
+    clean_sales(merge_updates(feed, updates)).write.mode("overwrite").parquet(f"{staging_path}/merged")
+    changed_sales(feed, updates).write.mode("overwrite").parquet(f"{staging_path}/changed")
+    merged, changed = (spark.read.parquet(f"{staging_path}/{part}") for part in ("merged", "changed"))
+
+    def refresh(spec: TableSpec) -> tuple[str, int, int, int]:
+        path = f"{tables_root}/{spec.name}"
+        added, removed = refresh_table(spark, spec, path, merged, changed, f"{staging_path}/{spec.name}")
+        return spec.name, added, removed, spark.read.parquet(path).count()
+
+    return spark.createDataFrame(
+        run_concurrently(refresh, TABLE_SPECS),
+        "table_name string, added_keys bigint, removed_keys bigint, row_count bigint",
+    )
+
+
 def upsert_reviews(
     spark: SparkSession, reviews_path: str, feed: DataFrame, updates: DataFrame, staging_path: str
 ) -> DataFrame:
     """Upsert the stored review table from update extracts, newest extract winning.
 
     A review's row is chosen over all its cleaned rows, which may span
-    several orders; so every review that appears on a touched order, in the
-    stored table or in a new version, is rebuilt from the merged rows of the
-    orders it appears on. Other stored reviews stay as they are.
+    several orders, so reviews on changed rows are rebuilt from the updated
+    feed. Other stored reviews stay as they are.
     """
     spec = TABLES_BY_NAME["order_reviews"]
-    latest = latest_versions(updates)
-    touched_orders = touched_orders_of(updates)
-    stored = spark.read.parquet(reviews_path)
-    # Reviews whose rows may change: stored on a touched order, or present in a new version.
-    old_touched = stored.join(touched_orders, "order_id", "left_semi").select("review_id")
-    new_reviews = latest.where(F.col("review_id").isNotNull()).select("review_id")
-    feed_review_orders = feed.where(F.col("review_id").isNotNull()).select("review_id", "order_id")
-    touched_reviews = (
-        old_touched.unionByName(new_reviews)
-        .unionByName(feed_review_orders.join(touched_orders, "order_id", "left_semi").select("review_id"))
-        .distinct()
-    )
-    merged_rows = merge_updates(
-        feed.join(touched_reviews, "review_id", "left_semi"), updates
-    ).join(touched_reviews, "review_id", "left_semi")
-    rebuilt = build_table(clean_sales(merged_rows), spec)
-    keep = stored.join(touched_reviews, "review_id", "left_anti")
-    return _replace_table(spark, keep.unionByName(rebuilt), reviews_path, staging_path)
+    changed_sales(feed, updates).select(*spec.source_columns).write.mode("overwrite").parquet(f"{staging_path}/changed")
+    merged = clean_sales(merge_updates(feed, updates))
+    refresh_table(spark, spec, reviews_path, merged, spark.read.parquet(f"{staging_path}/changed"), staging_path)
+    return spark.read.parquet(reviews_path)
 
 
-def refresh_monthly_sales(
-    spark: SparkSession, monthly_path: str, feed: DataFrame, updates: DataFrame, staging_path: str | None = None
-) -> DataFrame:
+def refresh_monthly_sales(spark: SparkSession, monthly_path: str, feed: DataFrame, updates: DataFrame) -> DataFrame:
     """Recompute only the months touched by update extracts and overwrite just those partitions.
 
-    Touched months are the purchase months of the updated orders before and
-    after the update. The table is stored partitioned by month, and dynamic
-    partition overwrite rewrites only those partitions. A touched month left
-    with no lines cannot be expressed as a partition write, so in that case
-    the table is rebuilt (untouched months kept as stored) through
-    ``staging_path``.
+    Touched months are the purchase months on the updated orders' rows before
+    and after the update, and only orders with a row in them are resolved to
+    lines again. A month left without lines is stored as a row of zeros,
+    which :func:`read_monthly` leaves out, so its partition too is replaced
+    in place.
     """
-    merged = merge_updates(feed, updates)
-    touched_orders = touched_orders_of(updates)
-    old_lines = sales_lines(clean_sales(feed.join(touched_orders, "order_id", "left_semi")))
-    new_lines = sales_lines(clean_sales(merged))
-    months = (
-        with_month_only(old_lines)
-        .unionByName(with_month_only(new_lines.join(touched_orders, "order_id", "left_semi")))
-        .distinct()
-    )
-    fresh = monthly_sales_totals(new_lines).join(months, "month", "left_semi")
-    emptied = months.join(with_month_only(new_lines), "month", "left_anti").limit(1).count() > 0
-    if emptied:
-        if staging_path is None:
-            raise ValueError("a touched month lost all its lines: pass staging_path to rebuild the table")
-        kept = read_monthly(spark, monthly_path).join(months, "month", "left_anti")
-        rebuilt = kept.unionByName(fresh.select(*kept.columns))
-        rebuilt.write.mode("overwrite").parquet(f"{staging_path}_table")
-        write_monthly(spark.read.parquet(f"{staging_path}_table"), monthly_path)
-        return read_monthly(spark, monthly_path)
+    months = materialize(changed_sales(feed, updates).select(month_start("order_date").alias("month")).distinct())
+    merged = clean_sales(merge_updates(feed, updates))
+    in_months = merged.select("order_id", month_start("order_date").alias("month")).join(months, "month", "left_semi")
+    lines = sales_lines(merged.join(in_months.select("order_id").distinct(), "order_id", "left_semi"))
+    fresh = months.join(monthly_sales_totals(lines), "month", "left").fillna(0)
     fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(monthly_path)
     return read_monthly(spark, monthly_path)
 
 
-def with_month_only(lines: DataFrame) -> DataFrame:
-    return lines.select(month_start("order_date").alias("month"))
-
-
 def write_monthly(monthly: DataFrame, path: str) -> None:
     monthly.write.mode("overwrite").partitionBy("month").parquet(path)
 
 
 def read_monthly(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(F.col("month").cast("date").alias("month"), "orders", "lines", "revenue", "freight")
+    """The stored monthly totals; the schema is given, since a table without months has no files."""
+    schema = "orders bigint, lines bigint, revenue double, freight double, month date"
+    totals = spark.read.schema(schema).parquet(path)
+    return totals.where(F.col("lines") > 0).select("month", "orders", "lines", "revenue", "freight")
 
 
 # ---------------------------------------------------------------------------
@@ -224,12 +247,20 @@ def upsert_reviews_from_updates_job(spark: SparkSession, data_dir: str) -> DataF
     return upsert_reviews(spark, f"{work}/reviews", feed, updates, f"{work}/staging")
 
 
+def apply_updates_to_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the eight tables from the feed, then apply the update extracts to all of them."""
+    feed, updates = _inputs(spark, data_dir)
+    work = new_work_dir(spark, "apply_updates")
+    ingest_and_normalize(feed, f"{work}/tables", f"{work}/cleaned")
+    return apply_updates_to_tables(spark, f"{work}/tables", feed, updates, f"{work}/staging")
+
+
 def refresh_monthly_sales_after_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write monthly totals from the feed, then refresh the months the extracts touch."""
     feed, updates = _inputs(spark, data_dir)
     work = new_work_dir(spark, "monthly_sales")
     write_monthly(monthly_sales_totals(sales_lines(clean_sales(feed))), f"{work}/monthly")
-    return refresh_monthly_sales(spark, f"{work}/monthly", feed, updates, f"{work}/staging")
+    return refresh_monthly_sales(spark, f"{work}/monthly", feed, updates)
 
 
 # ---------------------------------------------------------------------------
@@ -267,3 +298,19 @@ def _over_merged(body: str) -> str:
 UPSERT_ORDERS_FROM_UPDATES_SQL = _over_merged(table_sql("orders"))
 UPSERT_REVIEWS_FROM_UPDATES_SQL = _over_merged(table_sql("order_reviews"))
 REFRESH_MONTHLY_SALES_AFTER_UPDATES_SQL = f"WITH lines AS ({sales_lines_sql(_MERGED)})\n{MONTHLY_SALES_BODY}"
+
+
+def _key_moves_sql(spec: TableSpec) -> str:
+    keys = ", ".join(spec.source_of(k) for k in spec.key)
+    known = " AND ".join(f"{spec.source_of(k)} IS NOT NULL" for k in spec.key)
+    old = f"SELECT DISTINCT {keys} FROM before WHERE {known}"
+    new = f"SELECT DISTINCT {keys} FROM clean_sales WHERE {known}"
+    return (
+        f"SELECT '{spec.name}' AS table_name, (SELECT count(*) FROM ({new} EXCEPT {old})) AS added_keys, "
+        f"(SELECT count(*) FROM ({old} EXCEPT {new})) AS removed_keys, (SELECT count(*) FROM ({new})) AS row_count"
+    )
+
+
+APPLY_UPDATES_TO_TABLES_SQL = f"WITH before AS ({CLEAN_SALES_SQL}), clean_sales AS ({clean_sales_sql(_MERGED)})\n" + (
+    "\nUNION ALL\n".join(_key_moves_sql(spec) for spec in TABLE_SPECS)
+)

@@ -145,7 +145,7 @@ def test_refresh_drops_a_month_that_loses_all_lines(spark, scratch):
     )
     path = f"{scratch}/monthly"
     updates.write_monthly(sales.monthly_sales_totals(sales.sales_lines(clean_sales(feed))), path)
-    out = updates.refresh_monthly_sales(spark, path, feed, ups, f"{scratch}/stage")
+    out = updates.refresh_monthly_sales(spark, path, feed, ups)
     assert [(str(r.month), r.orders) for r in out.orderBy("month").collect()] == [("2023-01-01", 1)]
 
 
