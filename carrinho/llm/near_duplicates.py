@@ -19,11 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from carrinho.llm.batches import mix, shingle_hashes, slices, words_of
+from carrinho.llm.hot_keys import hot_keys, join_dealt
 from carrinho.operators.graph import connected_components
 from carrinho.session import materialize
 
@@ -141,11 +142,14 @@ def _block_links(percent: int):
 
 def _links(docs: DataFrame, texts: DataFrame, words: int, percent: int, id: str, text: str) -> DataFrame:
     """Links (src, dst) that connect the texts whose similarity reaches ``percent``."""
-    sharing = F.count("*").over(Window.partitionBy("key"))
-    filed = materialize(_keys(texts).withColumn("n", sharing).where("n > 1"))
+    keys = _keys(texts)
+    shared_keys = materialize(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    hot = hot_keys(shared_keys, "key", "n")
+    filed = materialize(join_dealt(keys, shared_keys, hot, "key", "id"))
     weight = filed.groupBy("id").agg(F.sum("n").alias("weight"))
     hubs = filed.join(weight, "id").groupBy("key").agg(F.max_by("id", F.struct("weight", "id")).alias("hub"))
-    pairs = materialize(filed.join(hubs, "key").where("id != hub").select("hub", "id").distinct())
+    pairs = materialize(join_dealt(filed, hubs, hot, "key", "id").where("id != hub").select("hub", "id").distinct())
+    hot_hubs = hot_keys(materialize(pairs.groupBy("hub").agg(F.count("*").alias("n"))), "hub", "n")
     wanted = pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct()
     sets = materialize(
         _shingle_sets(docs.join(wanted.withColumnRenamed("id", id), id, "left_semi"), words, id, text)
@@ -153,7 +157,9 @@ def _links(docs: DataFrame, texts: DataFrame, words: int, percent: int, id: str,
     hub_sets = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
     near = _similar(shared, F.size("shingles"), F.size("hub_shingles"), percent)
-    compared = materialize(pairs.join(sets, "id").join(hub_sets, "hub").select("hub", "id", near.alias("near")))
+    compared = materialize(
+        join_dealt(pairs.join(sets, "id"), hub_sets, hot_hubs, "hub", "id").select("hub", "id", near.alias("near"))
+    )
 
     # Texts unlike their hub may still be like others that share a key with them and the hub.
     families = (
@@ -162,7 +168,7 @@ def _links(docs: DataFrame, texts: DataFrame, words: int, percent: int, id: str,
         .where("size > 1 and unlike > 0")
         .select("hub", F.ceil(F.col("size") / _BLOCK_TEXTS).cast("int").alias("blocks"))
     )
-    members = compared.join(families, "hub")
+    members = join_dealt(compared, families, hot_hubs, "hub", "id")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     blocks = (

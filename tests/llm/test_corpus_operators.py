@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from carrinho.llm import (
     decontamination,
@@ -23,6 +24,7 @@ from carrinho.llm import (
     warc,
 )
 from carrinho.llm.encoding import TextEncoder, tokenizer_path
+from carrinho.llm.hot_keys import hot_keys, join_dealt
 from carrinho.llm.ngram_model import train_ngram_model
 from carrinho.session import new_work_dir
 
@@ -188,6 +190,25 @@ def test_near_duplicates_match_brute_force(docs, empty, texts, words):
     assert near_duplicates.near_duplicate_groups(empty, words).count() == 0
 
 
+def test_hot_keys_join_in_many_tasks(spark):
+    # One key holds a third of the rows; one is null, one has no group.
+    rows = spark.range(9_000).selectExpr("id as v", "case when id % 3 = 0 then -1 when id > 1 then id % 700 end as k")
+    groups = rows.where("k <> 5").groupBy("k").agg(F.count("*").alias("n"), F.max("v").alias("top"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = join_dealt(rows, groups, hot_keys(groups, "k", "n"), "k", "v").withColumn("task", F.spark_partition_id()).collect()
+        want = rows.join(groups, "k").select("k", "v", "n", "top").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r.k, r.v, r.n, r.top) for r in joined) == sorted(map(tuple, want))
+    assert max(Counter(r.task for r in joined).values()) < len(joined) / 4
+    assert hot_keys(groups.limit(0), "k", "n").count() == 0
+
+
 def test_signatures_within_the_distance_share_a_key():
     rng = np.random.default_rng(5)
     a = rng.integers(0, 1 << 16, (300, 54)).astype(np.uint16)
