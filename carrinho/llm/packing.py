@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from carrinho.llm.batches import slices
 from carrinho.llm.encoding import TextEncoder, tokenizer_path, with_end_ids
 from carrinho.llm.numbering import number_within
-from carrinho.session import materialize
+from carrinho.session import materialize, new_work_dir
 
 _SLACK = 256  # a combination may leave 1/256 of the window empty
 _FREQUENT = 24  # lengths tried as the middle one of three
@@ -190,17 +190,24 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2) -> DataFrame:
-    """Tokenize and pack all documents: one row per piece with its checksum, sequence and offset."""
-    pieces = token_pieces(docs, tokenizer, window, end_id)
-    spans = pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").cast("long").alias("ids_crc32"), "doc_tokens"
-    )
-    return pack_pieces(materialize(spans), window, ("doc_id", "start", "ids_crc32")).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    """Tokenize and pack all documents: one row per piece with its ids, sequence and offset.
+
+    ``packed_sequences`` joins the pieces of each sequence.
+    """
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "pieces")  # Parquet, so that counting lengths does not read the ids
+    token_pieces(docs, tokenizer, window, end_id).write.parquet(folder)
+    return pack_pieces(spark.read.parquet(folder), window, ("doc_id", "start", "ids")).select(
+        "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"
     )
 
 
 def packed_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 4096 tokens."""
+    """Where each piece of each document lies in training sequences of 4096 tokens, with a checksum of its ids."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    spans = token_pieces(docs, tokenizer_path("word_bpe_49k.json")).select(
+        "doc_id", "start", "length", F.crc32("ids").cast("long").alias("ids_crc32"), "doc_tokens"
+    )
+    return pack_pieces(materialize(spans), order=("doc_id", "start", "ids_crc32")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )

@@ -33,7 +33,7 @@ def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 4096 tokens."""
+    """The token ids of each piece of each document, and its place in training sequences of 4096 tokens."""
     return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
 
 

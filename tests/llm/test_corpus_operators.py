@@ -126,6 +126,14 @@ def test_packing_keeps_every_id_once(docs, empty, texts):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_packed_documents_hold_their_ids(docs, texts):
+    parts = defaultdict(dict)
+    for r in packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json")).collect():
+        parts[r.doc_id][r.start] = np.frombuffer(r.ids, "<u4").tolist()
+    found = {i: [t for _, ids in sorted(p.items()) for t in ids] for i, p in parts.items()}
+    assert found == {i: [*ids, 2] for i, ids in _library_ids("word_bpe_49k.json", texts).items()}
+
+
 def test_sequence_plan_places_every_piece_once():
     rng = np.random.default_rng(2)
     for n in (0, 1, 7, 5000):
@@ -345,3 +353,6 @@ def test_pipeline_stages_pass_documents_on(spark, small_dir):
         assert 0.6 * docs.count() < left.count() <= docs.count()
     packed = corpus_pipeline.run(spark, small_dir)
     assert packed.count() >= packed.select("doc_id").distinct().count() > 0
+    lengths = packed.groupBy("sequence_id").agg(F.sum("length").alias("n"))
+    sequences = packing.packed_sequences(packed).join(lengths, "sequence_id").collect()
+    assert sequences and all(len(r.ids) == 4 * r.n for r in sequences)
