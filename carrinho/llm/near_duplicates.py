@@ -8,8 +8,9 @@
    similarity of 0.8, all but 7 in 100,000 pairs share one.
 3. The texts of a key are not paired with each other. Each is compared with
    the key's hub, the text that shares most keys with others. Texts that are
-   too unlike their hub are compared with all texts of the hub's keys, in
-   blocks. Comparisons count the full sets of shingles.
+   too unlike their hub are compared with all texts of the hub's keys, a
+   block of the ones with a block of the others at a time. Comparisons count
+   the full sets of shingles.
 4. Documents reachable over these links are one group.
 """
 
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
@@ -107,14 +109,19 @@ def _similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
 
 
 def _block_links(percent: int):
-    """Compare the texts marked ``query`` of a block with all its texts; return links that connect what is linked."""
+    """Compare the texts marked ``query`` with those marked ``member``; return links that connect what is linked."""
 
     def link(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("member", "descending")])
+        members = pc.sum(block.column("member")).as_py() or 0
+        if not members:
+            return pa.table({"src": block.column("id")[:0], "dst": block.column("id")[:0]})
         sets = block.column("shingles").combine_chunks()
         ids, query = block.column("id"), block.column("query").to_numpy()
         ends = sets.offsets.to_numpy() - sets.offsets[0].as_py()
         sizes = np.diff(ends)
         values, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        member_codes, member_sizes = codes[: ends[members]], sizes[:members]
         marked = np.zeros(len(values), np.int64)
         group = list(range(len(sizes)))
         links: list[tuple[int, int]] = []
@@ -127,9 +134,9 @@ def _block_links(percent: int):
         for q in np.flatnonzero(query):
             own = codes[ends[q] : ends[q + 1]]
             marked[own] = 1
-            shared = np.add.reduceat(marked[codes], ends[:-1])
+            shared = np.add.reduceat(marked[member_codes], ends[:members])
             marked[own] = 0
-            for m in np.flatnonzero(shared * 100 >= (sizes[q] + sizes - shared) * percent):
+            for m in np.flatnonzero(shared * 100 >= (sizes[q] + member_sizes - shared) * percent):
                 a, b = top(int(q)), top(int(m))
                 if a != b:
                     group[a] = b
@@ -166,19 +173,28 @@ def _links(docs: DataFrame, texts: DataFrame, words: int, percent: int, id: str,
         compared.groupBy("hub")
         .agg(F.count("*").alias("size"), F.count_if(~F.col("near")).alias("unlike"))
         .where("size > 1 and unlike > 0")
-        .select("hub", F.ceil(F.col("size") / _BLOCK_TEXTS).cast("int").alias("blocks"))
+        .select("hub", *[F.ceil(F.col(n) / _BLOCK_TEXTS).cast("int").alias(f"{n}_blocks") for n in ("size", "unlike")])
+    )
+    family = join_dealt(compared, families, hot_hubs, "hub", "id")
+
+    def one(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    members = family.select("hub", "id", one("size_blocks").alias("block"), every("unlike_blocks").alias("query_block"))
+    queries = family.where("not near").select(
+        "hub", "id", every("size_blocks").alias("block"), one("unlike_blocks").alias("query_block")
     )
-    members = join_dealt(compared, families, hot_hubs, "hub", "id")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     blocks = (
-        members.select("hub", "id", own.alias("block"), F.lit(False).alias("query"))
-        .unionByName(members.where("not near").select("hub", "id", every.alias("block"), F.lit(True).alias("query")))
-        .groupBy("hub", "block", "id")
-        .agg(F.max("query").alias("query"))
+        members.withColumns({"member": F.lit(True), "query": F.lit(False)})
+        .unionByName(queries.withColumns({"member": F.lit(False), "query": F.lit(True)}))
+        .groupBy("hub", "block", "query_block", "id")
+        .agg(F.max("member").alias("member"), F.max("query").alias("query"))
     )
     schema = StructType([StructField(c, sets.schema["id"].dataType) for c in ("src", "dst")])
-    others = blocks.join(sets, "id").groupBy("hub", "block").applyInArrow(_block_links(percent), schema)
+    others = blocks.join(sets, "id").groupBy("hub", "block", "query_block").applyInArrow(_block_links(percent), schema)
     return compared.where("near").select(F.col("hub").alias("src"), F.col("id").alias("dst")).unionByName(others)
 
 

@@ -198,6 +198,34 @@ def test_near_duplicates_match_brute_force(docs, empty, texts, words):
     assert near_duplicates.near_duplicate_groups(empty, words).count() == 0
 
 
+def test_texts_unlike_their_hub_are_compared_in_small_blocks(spark, monkeypatch):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+
+    def changed(words, places):
+        return [f"x{rng.random()}" if i in places else w for i, w in enumerate(words)]
+
+    # Variants of one text, each too unlike the others, and a near copy of every fourth.
+    variants = [changed(base, rng.sample(range(120), 7)) for _ in range(160)]
+    copies = [changed(v, [60]) for v in variants[::4]]
+    rows = [(i, " ".join(words)) for i, words in enumerate(variants + copies)]
+    link_blocks = near_duplicates._block_links
+
+    def bounded(percent):
+        link = link_blocks(percent)
+
+        def check(block):
+            assert block.num_rows <= 100
+            return link(block)
+
+        return check
+
+    monkeypatch.setattr(near_duplicates, "_BLOCK_TEXTS", 20)
+    monkeypatch.setattr(near_duplicates, "_block_links", bounded)
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=2)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i if i < 160 else (i - 160) * 4 for i, _ in rows}
+
+
 def test_hot_keys_join_in_many_tasks(spark):
     # One key holds a third of the rows; one is null, one has no group.
     rows = spark.range(9_000).selectExpr("id as v", "case when id % 3 = 0 then -1 when id > 1 then id % 700 end as k")
