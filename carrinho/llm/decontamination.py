@@ -32,7 +32,9 @@ def _shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """(hashes of all n-word shingles, first shingle of each text); texts of fewer words have none."""
     count = np.maximum(np.diff(words.rows) - n + 1, 0)
     rows = np.concatenate([[0], np.cumsum(count)])
-    total = np.zeros(max(len(words.hashes) - n + 1, 0), np.uint64)
+    if len(words.hashes) < n:
+        return np.zeros(0, np.uint64), rows
+    total = np.zeros(len(words.hashes) - n + 1, np.uint64)
     for j in range(n):
         total = total * np.uint64(0xD6E8FEB86659FD93) + words.hashes[j : len(words.hashes) - n + 1 + j]
     at = np.repeat(words.rows[:-1] - rows[:-1], count) + np.arange(rows[-1])

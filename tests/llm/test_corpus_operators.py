@@ -276,6 +276,13 @@ def test_benchmark_passages_match_brute_force(spark, docs, empty, texts):
     assert decontamination.benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_three_words_in_all_hold_no_passage(spark):
+    three = spark.createDataFrame([(1, "only three words")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
+    assert decontamination.benchmark_passages(three, items).count() == 0
+    assert decontamination.benchmark_passages(three, three.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Plain sentences, and shouted or sign-ridden ones labelled poor."""
