@@ -26,6 +26,7 @@ UNKNOWN = "und"
 _LETTERS = 128  # letters beyond the Latin ones share vectors by code point; 0 stands for whatever parts words
 _TOGETHER = 2048
 _SLICE_BYTES = 2 << 20
+_SURE_LENGTH = 100  # characters from which on a score can be relied on
 
 
 def _letter_numbers() -> np.ndarray:
@@ -119,7 +120,8 @@ def identify_languages(
     A text that is null or has no letter is ``und`` with score 0, as is every
     text if no language is known. Of languages at the same angle, the first by
     name is taken. With ``min_score``, only documents that have a language and
-    reach that score are returned, as they came.
+    reach that score are returned, as they came. Short texts score low in their
+    own language too, so below 100 characters the limit falls with the length.
     """
     keep = list(docs.columns if keep is None else keep)
     extra = [StructField("lang_pred", StringType()), StructField("score", DoubleType())] if min_score is None else []
@@ -138,7 +140,9 @@ def identify_languages(
             if min_score is None:
                 yield pa.record_batch([*columns, pa.array(names[best], pa.string()), pa.array(score)], names=schema.names)
             else:
-                good = pa.array((names[best] != UNKNOWN) & (score >= min_score))
+                lengths = np.array([len(t) for t in _texts(batch, text)])
+                limit = min_score * np.minimum(lengths / _SURE_LENGTH, 1)
+                good = pa.array((names[best] != UNKNOWN) & (score >= limit))
                 yield pa.record_batch(columns, names=schema.names).filter(good)
 
     return docs.select(*dict.fromkeys([*keep, text])).mapInArrow(identify, schema)
@@ -149,8 +153,11 @@ def in_fold(id: str, fold: int, folds: int = 3) -> Column:
     return F.coalesce(F.crc32(F.col(id).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def keep_known_languages(docs: DataFrame, min_score: float = 0.05) -> DataFrame:
-    """The documents in one of the corpus's languages, with all their columns."""
+def keep_known_languages(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
+    """The documents in one of the corpus's languages, with all their columns.
+
+    Texts score about 0.9 in their own language and 0.2 in others of the same script.
+    """
     return identify_languages(docs, learn_languages(docs), min_score=min_score)
 
 

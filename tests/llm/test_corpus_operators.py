@@ -349,6 +349,15 @@ def test_languages_of_held_out_documents(spark, small_dir, docs, empty, texts):
     assert {r.lang_pred for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_texts_in_unknown_languages_go(spark, medium_dir):
+    corpus = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    some = corpus.withColumn("lang", F.when(F.col("lang") != "es", F.col("lang")))
+    kept = language_id.keep_known_languages(some).groupBy(F.col("lang").isNull().alias("unknown")).count().collect()
+    kept, known = {r.unknown: r["count"] for r in kept}, some.where("lang is not null").count()
+    assert kept[False] >= 0.99 * known
+    assert kept.get(True, 0) <= 0.1 * (some.count() - known)
+
+
 def test_warc_round_trip(spark, scratch):
     html = [None, "", "<p>a</p>", "<p>a</p>", "é" * 70_000, "\r\n\r\nWARC/1.1\r\n\r\n", "<p>a</p>"]
     pages = spark.createDataFrame([(i, f"http://x/{i}" if i else None, h, "x") for i, h in enumerate(html)], "page_id long, url string, html string, refers_to string")
