@@ -229,8 +229,16 @@ def near_duplicate_groups(
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without all but the first of each near-duplicate group, with all their columns."""
-    return docs.join(near_duplicate_groups(docs, words, percent).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    """The documents without all but the first of each near-duplicate group, with all their columns.
+
+    Of rows that repeat an id and its text, one is kept.
+    """
+    verdicts = near_duplicate_groups(docs, words, percent).groupBy("doc_id").agg(
+        F.bool_and("kept").alias("kept"), F.count("*").alias("n")
+    )
+    special = materialize(verdicts.where("not kept or n > 1"))
+    repeated = docs.join(special.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(special.select("doc_id"), "doc_id", "left_anti").unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

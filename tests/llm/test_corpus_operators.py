@@ -226,6 +226,13 @@ def test_texts_unlike_their_hub_are_compared_in_small_blocks(spark, monkeypatch)
     assert {r.doc_id: r.component_id for r in got.collect()} == {i: i if i < 160 else (i - 160) * 4 for i, _ in rows}
 
 
+def test_one_row_is_kept_of_repeated_documents(spark):
+    rows = [(1, "one text of some words"), (1, "one text of some words"), (2, "one text of some words"), (3, None), (3, None), (4, "another")]
+    rows += [(5, "first text of this id"), (5, "quite different words here instead")]
+    kept = near_duplicates.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(set(rows) - {rows[2]}, key=str)
+
+
 def test_hot_keys_join_in_many_tasks(spark):
     # One key holds a third of the rows; one is null, one has no group.
     rows = spark.range(9_000).selectExpr("id as v", "case when id % 3 = 0 then -1 when id > 1 then id % 700 end as k")
