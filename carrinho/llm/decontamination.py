@@ -105,9 +105,9 @@ def benchmark_passages(
 
     Returns the id, the item's id and ``containment``. Words are split at
     ASCII white space, with A-Z lower-cased. Null and empty texts, and items
-    of fewer than ``words`` words, are in no pair; repeated rows give repeated
-    pairs. Benchmarks of any size are searched ``items_per_pass`` items at a
-    time, one pass over the documents each.
+    of fewer than ``words`` words (see ``too_short_items``), are in no pair;
+    repeated rows give repeated pairs. Benchmarks of any size are searched
+    ``items_per_pass`` items at a time, one pass over the documents each.
     """
     schema = StructType(
         [docs.schema[id], StructField(item_id, benchmark.schema[item_id].dataType), StructField("containment", DoubleType())]
@@ -154,6 +154,12 @@ def benchmark_passages(
     return found
 
 
+def too_short_items(benchmark: DataFrame, words: int = 5, item_text: str = "text") -> DataFrame:
+    """The benchmark items of fewer than ``words`` words, which ``benchmark_passages`` cannot search for."""
+    found = F.filter(F.split(F.coalesce(item_text, F.lit("")), "[\\x09-\\x0D ]+"), lambda w: w != "")
+    return benchmark.where(F.size(found) < words)
+
+
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
     return docs.join(benchmark_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")

@@ -290,6 +290,12 @@ def test_three_words_in_all_hold_no_passage(spark):
     assert decontamination.benchmark_passages(three, three.withColumnRenamed("doc_id", "item_id")).count() == 0
 
 
+def test_items_too_short_to_search_are_told(spark):
+    items = [(0, None), (1, ""), (2, " one two\tthree\nfour "), (3, "one two three four five"), (4, " a b\u00a0c d e ")]
+    found = decontamination.too_short_items(spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.item_id for r in found.collect()} == {0, 1, 2, 4}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Plain sentences, and shouted or sign-ridden ones labelled poor."""
