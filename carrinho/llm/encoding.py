@@ -57,10 +57,13 @@ class TextEncoder:
         self._starts = np.zeros(1 << 14, np.int64)
         self._starts_used = 1
 
+    def _encode(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
     def _learn(self, pieces: list[str]) -> None:
         for at in range(0, len(pieces), _TOGETHER):
             some = pieces[at : at + _TOGETHER]
-            coded = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            coded = self._encode(some)
             lengths = np.fromiter(map(len, coded), np.int64, len(coded))
             first, end = self._starts_used, self._starts_used + len(coded)
             while end > len(self._starts):
