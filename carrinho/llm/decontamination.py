@@ -7,7 +7,7 @@ four times the item's size, overlapping so that every passage of that size
 lies whole in one window. An item with a containment of 0.8 then has a Jaccard
 similarity of at least 0.19 to a window, and at least one of 64 minima agrees
 in all but one of a million cases. Whatever agrees is confirmed on the words
-themselves.
+themselves. An item shorter than a shingle is one shingle of its own length.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from carrinho.llm.batches import Words, mix, slices, words_of
+from carrinho.llm.row_removal import FINGERPRINT, with_fingerprint, without_rows
+from carrinho.session import materialize
 
 _MINIMA = 64
 _MULTIPLIERS = mix(np.arange(1, _MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
@@ -48,11 +50,19 @@ class _Items:
         words = words_of(pa.array(texts, pa.string()), lower=True)
         hashes, rows = _shingles(words, n)
         self.shingles: list[dict[int, bytes]] = []
+        #: Number of words: the hash of each item that has fewer than a shingle, and such items.
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        lengths = np.diff(words.rows)
+        for k in sorted(set(lengths[lengths < n].tolist()) - {0}):
+            whole, at = _shingles(words, k)
+            for i in np.flatnonzero(lengths == k).tolist():
+                self.short[k][int(whole[at[i]])].append(i)
         classes: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
         for i in range(len(texts)):
             own = hashes[rows[i] : rows[i + 1]]
             w = [words.data[s:e].tobytes() for s, e in zip(words.starts[words.rows[i] : words.rows[i + 1]], words.ends[words.rows[i] : words.rows[i + 1]])]
-            self.shingles.append({h: b" " + b" ".join(w[j : j + n]) + b" " for j, h in enumerate(own.tolist())})
+            shingles = {h: b" " + b" ".join(w[j : j + n]) + b" " for j, h in enumerate(own.tolist())}
+            self.shingles.append(shingles or {0: b" " + b" ".join(w) + b" "})
             if len(own):
                 classes[len(own).bit_length()].append((i, (own[:, None] * _MULTIPLIERS).min(0)))
         #: Size class (items have fewer than 2**class shingles): for each of the minima, its sorted values and their items.
@@ -90,6 +100,17 @@ def _candidates(items: _Items, flags: dict[int, np.ndarray], hashes: np.ndarray)
     return found
 
 
+def _short_candidates(items: _Items, words: Words) -> set[tuple[int, int]]:
+    """(text, item) where a text has the words of an item that is shorter than a shingle."""
+    found = set()
+    for k, wanted in items.short.items():
+        hashes, rows = _shingles(words, k)
+        at = np.flatnonzero(np.isin(hashes, np.fromiter(wanted, np.uint64, len(wanted))))
+        texts = np.searchsorted(rows, at, side="right") - 1
+        found.update((d, item) for d, h in zip(texts.tolist(), hashes[at].tolist()) for item in wanted[h])
+    return found
+
+
 def benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -104,13 +125,29 @@ def benchmark_passages(
     """Pairs of a document and a benchmark item of whose shingles it holds at least the share ``containment``.
 
     Returns the id, the item's id and ``containment``. Words are split at
-    ASCII white space, with A-Z lower-cased. Null and empty texts, and items
-    of fewer than ``words`` words (see ``too_short_items``), are in no pair;
-    repeated rows give repeated pairs. Benchmarks of any size are searched
-    ``items_per_pass`` items at a time, one pass over the documents each.
+    ASCII white space, with A-Z lower-cased. An item of fewer than ``words``
+    words is found where its words follow one another. Null and empty texts and
+    items are in no pair; repeated rows give repeated pairs. Benchmarks of any
+    size are searched ``items_per_pass`` items at a time, one pass over the
+    documents each, so the driver holds no more than those.
     """
+    return _passages(docs.select(id, text), [id], benchmark, containment, words, items_per_pass, text, item_id, item_text)
+
+
+def _passages(
+    docs: DataFrame,
+    keys: list[str],
+    benchmark: DataFrame,
+    containment: float = 0.8,
+    words: int = 5,
+    items_per_pass: int = 5_000,
+    text: str = "text",
+    item_id: str = "item_id",
+    item_text: str = "text",
+) -> DataFrame:
+    """The pairs of ``benchmark_passages`` with the columns ``keys`` of the documents."""
     schema = StructType(
-        [docs.schema[id], StructField(item_id, benchmark.schema[item_id].dataType), StructField("containment", DoubleType())]
+        [*[docs.schema[k] for k in keys], StructField(item_id, benchmark.schema[item_id].dataType), StructField("containment", DoubleType())]
     )
     item_type = benchmark.select(item_id).limit(0).toArrow().schema.field(0).type
     passes = max(1, -(-benchmark.count() // items_per_pass))
@@ -130,12 +167,13 @@ def benchmark_passages(
                     first = int(np.searchsorted(rows, max(start, 0), side="right")) - 1
                     last = int(np.searchsorted(rows, min(end, len(hashes)), side="left"))
                     pairs.update((d, item) for d in range(first, last))
+                short = _short_candidates(items, w)
                 out: list[tuple[int, int, float]] = []
                 known, text_of = -1, b""
-                for d, item in sorted(pairs):
+                for d, item in sorted(pairs | short):
                     wanted = items.shingles[item]
                     own = np.fromiter(wanted, np.uint64, len(wanted))
-                    if np.isin(own, hashes[rows[d] : rows[d + 1]]).sum() < containment * len(own):
+                    if (d, item) not in short and np.isin(own, hashes[rows[d] : rows[d + 1]]).sum() < containment * len(own):
                         continue
                     if known != d:
                         known, text_of = d, b" " + b" ".join(w.data[w.offsets[d] : w.offsets[d + 1]].tobytes().split()) + b" "
@@ -145,24 +183,20 @@ def benchmark_passages(
                 if out:
                     d, i, share = zip(*out)
                     yield pa.record_batch(
-                        [batch.column(id).take(pa.array(d)), pa.array([names[x] for x in i], item_type), pa.array(share)],
+                        [*[batch.column(k).take(pa.array(d)) for k in keys], pa.array([names[x] for x in i], item_type), pa.array(share)],
                         names=schema.names,
                     )
 
-        hits = docs.select(id, text).mapInArrow(search, schema)
+        hits = docs.select(*keys, text).mapInArrow(search, schema)
+        if passes > 1:
+            hits = materialize(hits)
         found = hits if found is None else found.unionByName(hits)
     return found
 
 
-def too_short_items(benchmark: DataFrame, words: int = 5, item_text: str = "text") -> DataFrame:
-    """The benchmark items of fewer than ``words`` words, which ``benchmark_passages`` cannot search for."""
-    found = F.filter(F.split(F.coalesce(item_text, F.lit("")), "[\\x09-\\x0D ]+"), lambda w: w != "")
-    return benchmark.where(F.size(found) < words)
-
-
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    return docs.join(benchmark_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The rows that hold no benchmark passage, with all their columns, whether their ids are null or repeated."""
+    return without_rows(docs, _passages(with_fingerprint(docs), ["doc_id", FINGERPRINT], benchmark))
 
 
 def benchmark_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:

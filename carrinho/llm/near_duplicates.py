@@ -7,11 +7,14 @@
    places left out: all pairs within that distance share a key. At a Jaccard
    similarity of 0.8, all but 7 in 100,000 pairs share one.
 3. The texts of a key are not paired with each other. Each is compared with
-   the key's hub, the text that shares most keys with others. Texts that are
-   too unlike their hub are compared with all texts of the hub's keys, a
-   block of the ones with a block of the others at a time. Comparisons count
-   the full sets of shingles.
-4. Documents reachable over these links are one group.
+   the key's hub, the text that shares most keys with others. Comparisons
+   count the full sets of shingles.
+4. Texts of one template share keys without being duplicates. So where a hub
+   has texts too unlike it, its texts are filed anew under their rarest fifth
+   of shingles, of which any two duplicates share one, and compared with the
+   hubs of these keys. Only texts unlike such a hub too are compared with all
+   texts of its keys, a block of the ones with a block of the others at a time.
+5. Documents reachable over these links are one group.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from carrinho.session import materialize
 CHUNKS, PLACES = 9, 6
 _MULTIPLIERS = mix(np.arange(101, 101 + CHUNKS * PLACES, dtype=np.uint64)) | np.uint64(1)
 _BLOCK_TEXTS = 2_000
+_BINS = 1 << 16  # of shingles counted together, to tell rare from frequent ones
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -147,35 +151,78 @@ def _block_links(percent: int):
     return link
 
 
-def _links(docs: DataFrame, texts: DataFrame, words: int, percent: int, id: str, text: str) -> DataFrame:
-    """Links (src, dst) that connect the texts whose similarity reaches ``percent``."""
-    keys = _keys(texts)
+def _hub_pairs(keys: DataFrame) -> DataFrame:
+    """(hub, id) of the texts that share a key with others; the text with most such shares is the key's hub."""
     shared_keys = materialize(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     hot = hot_keys(shared_keys, "key", "n")
     filed = materialize(join_dealt(keys, shared_keys, hot, "key", "id"))
     weight = filed.groupBy("id").agg(F.sum("n").alias("weight"))
     hubs = filed.join(weight, "id").groupBy("key").agg(F.max_by("id", F.struct("weight", "id")).alias("hub"))
-    pairs = materialize(join_dealt(filed, hubs, hot, "key", "id").where("id != hub").select("hub", "id").distinct())
-    hot_hubs = hot_keys(materialize(pairs.groupBy("hub").agg(F.count("*").alias("n"))), "hub", "n")
-    wanted = pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct()
-    sets = materialize(
-        _shingle_sets(docs.join(wanted.withColumnRenamed("id", id), id, "left_semi"), words, id, text)
-    )
+    return materialize(join_dealt(filed, hubs, hot, "key", "id").where("id != hub").select("hub", "id").distinct())
+
+
+def _hot_hubs(pairs: DataFrame) -> DataFrame:
+    return hot_keys(materialize(pairs.groupBy("hub").agg(F.count("*").alias("n"))), "hub", "n")
+
+
+def _compared(pairs: DataFrame, hot: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(hub, id, near): whether each text is as similar to its hub as asked."""
     hub_sets = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
     near = _similar(shared, F.size("shingles"), F.size("hub_shingles"), percent)
-    compared = materialize(
-        join_dealt(pairs.join(sets, "id"), hub_sets, hot_hubs, "hub", "id").select("hub", "id", near.alias("near"))
-    )
+    return materialize(join_dealt(pairs.join(sets, "id"), hub_sets, hot, "hub", "id").select("hub", "id", near.alias("near")))
+
+
+def _families(compared: DataFrame) -> DataFrame:
+    """Hubs with several texts, of which some are unlike the hub, and the numbers of both.
+
+    Two texts near their hub are linked over it. Of other pairs, one is unlike the hub.
+    """
+    counts = [F.count("*").alias("size"), F.count_if(~F.col("near")).alias("unlike")]
+    return compared.groupBy("hub").agg(*counts).where("size > 1 and unlike > 0")
+
 
-    # Texts unlike their hub may still be like others that share a key with them and the hub.
-    families = (
-        compared.groupBy("hub")
-        .agg(F.count("*").alias("size"), F.count_if(~F.col("near")).alias("unlike"))
-        .where("size > 1 and unlike > 0")
-        .select("hub", *[F.ceil(F.col(n) / _BLOCK_TEXTS).cast("int").alias(f"{n}_blocks") for n in ("size", "unlike")])
+def _rare_shingle_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """(key, id) of the rarest shingles of each text, as many as its duplicates cannot all lack.
+
+    Two sets that share ``percent`` of all their shingles miss less than the
+    rest of either. In one order of all shingles, the first ones of both, one
+    more than may be missed, so have one in common.
+    """
+    bins = sets.select(F.explode("shingles").alias("s")).groupBy(F.col("s").bitwiseAND(_BINS - 1).alias("bin")).count()
+    counts = np.zeros(_BINS, np.int64)
+    for row in bins.collect():
+        counts[row["bin"]] = row["count"]
+    schema = StructType([sets.schema["id"], StructField("keys", ArrayType(LongType()))])
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = []
+            for shingles in (s.values.to_numpy() for s in batch.column("shingles")):
+                most = len(shingles) - -(-len(shingles) * percent // 100) + 1
+                keys.append(shingles[np.lexsort((shingles, counts[shingles & (_BINS - 1)]))[:most]])
+            yield pa.record_batch([batch.column("id"), pa.array(keys, pa.list_(pa.int64()))], names=schema.names)
+
+    return sets.select("id", "shingles").mapInArrow(file, schema).select(F.explode("keys").alias("key"), "id")
+
+
+def _links(docs: DataFrame, texts: DataFrame, words: int, percent: int, id: str, text: str) -> DataFrame:
+    """Links (src, dst) that connect the texts whose similarity reaches ``percent``."""
+    pairs = _hub_pairs(_keys(texts))
+    wanted = pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct()
+    sets = materialize(
+        _shingle_sets(docs.join(wanted.withColumnRenamed("id", id), id, "left_semi"), words, id, text)
+    )
+    hot = _hot_hubs(pairs)
+    first = _compared(pairs, hot, sets, percent)
+    open_texts = join_dealt(first, _families(first), hot, "hub", "id").select("id").distinct()
+    pairs = _hub_pairs(_rare_shingle_keys(materialize(sets.join(open_texts, "id", "left_semi")), percent))
+    hot_hubs = _hot_hubs(pairs)
+    second = _compared(pairs, hot_hubs, sets, percent)
+    families = _families(second).select(
+        "hub", *[F.ceil(F.col(n) / _BLOCK_TEXTS).cast("int").alias(f"{n}_blocks") for n in ("size", "unlike")]
     )
-    family = join_dealt(compared, families, hot_hubs, "hub", "id")
+    family = join_dealt(second, families, hot_hubs, "hub", "id")
 
     def one(blocks: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
@@ -195,7 +242,8 @@ def _links(docs: DataFrame, texts: DataFrame, words: int, percent: int, id: str,
     )
     schema = StructType([StructField(c, sets.schema["id"].dataType) for c in ("src", "dst")])
     others = blocks.join(sets, "id").groupBy("hub", "block", "query_block").applyInArrow(_block_links(percent), schema)
-    return compared.where("near").select(F.col("hub").alias("src"), F.col("id").alias("dst")).unionByName(others)
+    near = first.unionByName(second).where("near")
+    return near.select(F.col("hub").alias("src"), F.col("id").alias("dst")).unionByName(others)
 
 
 def near_duplicate_groups(
@@ -209,23 +257,27 @@ def near_duplicate_groups(
     is one shingle. Returns the id, ``n_shingles``, ``component_id`` (the
     smallest id reachable over links, the document's own included) and
     ``kept`` (whether that is its own). Null and empty texts have no shingles
-    and no links. Rows that repeat an id share its verdict; ids are not null.
+    and no links. Rows that repeat an id share its verdict; rows without an id
+    are linked with nothing and kept.
     """
-    prints = materialize(_fingerprints(docs, words, id, text))
+    prints = materialize(
+        _fingerprints(docs, words, id, text).withColumn("set", F.struct("set_a", "set_b")).drop("set_a", "set_b")
+    )
+    worded = prints.where("n_shingles > 0 and id is not null")
     texts = materialize(
-        prints.where("n_shingles > 0")
-        .groupBy("set_a", "set_b")
-        .agg(F.min(F.struct("id", "signature")).alias("first"))
-        .select("set_a", "set_b", "first.*")
+        worded.groupBy("set")
+        .agg(F.min(F.struct("id", "signature")).alias("first"), F.count("*").alias("n"))
+        .select("set", "first.*", "n")
     )
     groups = connected_components(_links(docs, texts, words, percent, id, text))
     sets = texts.join(groups, texts["id"] == groups["node"], "left").select(
-        "set_a", "set_b", F.coalesce("component", "id").alias("component_id")
+        "set", F.coalesce("component", "id").alias("component_id")
     )
-    found = prints.join(sets, ["set_a", "set_b"], "left")
-    return found.select(
-        F.col("id").alias(id), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
-    ).withColumn("kept", F.col(id) == F.col("component_id"))
+    # Copies of one text are dealt over tasks; texts without words need no group at all.
+    found = join_dealt(worded.drop("signature"), sets, hot_keys(texts, "set", "n"), "set", "id")
+    alone = prints.where("n_shingles = 0 or id is null").withColumn("component_id", F.col("id"))
+    columns = [F.col("id").alias(id), "n_shingles", "component_id"]
+    return found.select(*columns).unionByName(alone.select(*columns)).withColumn("kept", F.col(id).eqNullSafe(F.col("component_id")))
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

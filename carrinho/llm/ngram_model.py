@@ -4,7 +4,8 @@ The model adds up one weight per word, per pair of neighbouring words and per
 four neighbouring bytes, each divided by their number in the text, and a few
 weights for shares such as that of repeated words. It is trained on a bounded
 sample of labelled documents and calibrated on a part of the sample that
-training did not see, so that its outputs are probabilities.
+training did not see, so that its outputs are probabilities. The score of a
+text depends on that text alone, to the last bit.
 """
 
 from __future__ import annotations
@@ -24,16 +25,26 @@ _BITS = 17
 _SHARES = 5  # numbers that _shares returns
 _SIZE = 3 * (1 << _BITS) + _SHARES
 SLICE_BYTES = 4 << 20
+_UNIT = 2.0**-32  # weights are added up as whole numbers of this, so that neighbours leave no rounding errors
+
+
+def _last_of_each(rows: np.ndarray) -> np.ndarray:
+    """Places of the last element of each text that has any."""
+    return rows[1:][np.diff(rows) > 0] - 1
 
 
 def _features(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     """(weight numbers, first of each text) of the words, word pairs and byte quadruples of a batch."""
     shift = np.uint64(64 - _BITS)
     single = (words.hashes >> shift).astype(np.int32)
-    follow = np.append(words.hashes[1:], np.uint64(0))
+    follow = np.append(words.hashes[1:], np.uint64(0))[: len(words.hashes)]
+    follow[_last_of_each(words.rows)] = 0
     double = ((words.hashes * np.uint64(3) + follow) * np.uint64(0x9E3779B97F4A7C15) >> shift).astype(np.int32)
-    data = np.concatenate([words.data, np.full(3, 32, np.uint8)]).astype(np.uint32)
-    four = data[:-3] | data[1:-2] << np.uint32(8) | data[2:-1] << np.uint32(16) | data[3:] << np.uint32(24)
+    four, after, last = words.data.astype(np.uint32), words.data, _last_of_each(words.offsets)
+    for shift in (8, 16, 24):  # spaces follow the end of a text
+        after = np.append(after[1:], np.uint8(32))[: len(four)]
+        after[last] = 32
+        four |= after.astype(np.uint32) << np.uint32(shift)
     four = (four * np.uint32(0x9E3779B1) >> np.uint32(32 - _BITS)).astype(np.int32)
     return [(single, words.rows), (double + (1 << _BITS), words.rows), (four + (2 << _BITS), words.offsets)]
 
@@ -49,7 +60,9 @@ def _shares(words: Words) -> np.ndarray:
     size = np.maximum(np.diff(words.offsets), 1)
     count = np.diff(words.rows)
     distinct = np.array([len(np.unique(words.hashes[a:b])) for a, b in zip(words.rows[:-1], words.rows[1:])], np.int64)
-    again = np.concatenate([[0, 0], np.cumsum(words.hashes[1:] == words.hashes[:-1])])[: len(words.hashes) + 1]
+    same = np.append(words.hashes[1:] == words.hashes[:-1], False)[: len(words.hashes)]
+    same[_last_of_each(words.rows)] = False
+    again = np.concatenate([[0], np.cumsum(same)])
     again = (again[words.rows[1:]] - again[words.rows[:-1]]) / np.maximum(count, 1)
     upper = per_text((data >= 65) & (data <= 90)) / size
     signs = per_text((data > 32) & (data < 65) & ~((data >= 48) & (data <= 57)) | (data > 90) & (data < 97) | (data > 122) & (data < 127))
@@ -66,10 +79,13 @@ class NgramModel:
 
     def log_odds(self, words: Words) -> np.ndarray:
         """Calibrated log-odds of the label for each text of a batch."""
-        score = _shares(words) @ self.weights[-_SHARES:] + self.bias
+        score = np.full(len(words.rows) - 1, self.bias)
+        for share, weight in zip(_shares(words).T, self.weights[-_SHARES:]):
+            score += share * weight
+        units = np.rint(self.weights / _UNIT).astype(np.int64)
         for numbers, rows in _features(words):
-            total = np.concatenate([[0.0], np.cumsum(self.weights[numbers], dtype=np.float64)])
-            score = score + (total[rows[1:]] - total[rows[:-1]]) / np.maximum(np.diff(rows), 1)
+            total = np.concatenate([[0], np.cumsum(units[numbers])])
+            score += (total[rows[1:]] - total[rows[:-1]]) * _UNIT / np.maximum(np.diff(rows), 1)
         return self.slope * score + self.shift
 
 

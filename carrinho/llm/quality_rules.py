@@ -51,13 +51,13 @@ def apply_quality_rules(
     ``n_dup_lines`` (lines with a word that equal an earlier line),
     ``n_repeat_words`` (words in eight-word windows found at least twice),
     ``base_failed`` (under 20 words, or over 30 % of the words repeat),
-    ``quality`` (the model's probability) and ``kept`` (the base rules pass
-    and ``quality`` reaches ``min_quality``). Null and empty texts have no
+    ``kept`` (the base rules pass and ``quality`` reaches ``min_quality``) and
+    ``quality`` (the model's probability). Null and empty texts have no
     words and fail; repeated rows are judged each.
     """
     schema = StructType(
         [docs.schema[id], *[StructField(c, LongType()) for c in _COUNTS]]
-        + [StructField("base_failed", BooleanType()), StructField("quality", DoubleType()), StructField("kept", BooleanType())]
+        + [StructField("base_failed", BooleanType()), StructField("kept", BooleanType()), StructField("quality", DoubleType())]
     )
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +75,7 @@ def apply_quality_rules(
             failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
             quality = 1 / (1 + np.exp(-np.clip(model.log_odds(w), -50, 50)))
             columns = [words, per_text(~space & ((w.data & 0xC0) != 0x80)), per_text(_SYMBOLS[w.data]), np.array(lines, np.int64), repeats]
-            columns += [failed, quality, ~failed & (quality >= min_quality)]
+            columns += [failed, ~failed & (quality >= min_quality), quality]
             yield pa.record_batch([batch.column(id), *map(pa.array, columns)], names=schema.names)
 
     return docs.select(id, text).mapInArrow(judge, schema)

@@ -60,7 +60,7 @@ def _cuts(rows: DataFrame, nodes: dict[int, int]) -> dict[int, tuple[str, int]]:
         key = F.element_at(F.array(*places), F.col("_dim") + 1) * (1 << _TIE_BITS) + F.col("_tie")
         counts: dict[int, list[tuple[int, int]]] = {n: [] for n in search}
         histogram = (
-            rows.join(table, "_node")
+            rows.join(F.broadcast(table), "_node")  # a row per node at most
             .withColumn("_key", key)
             .where((F.col("_key") >= F.col("_low")) & (F.col("_key") < F.col("_high")))
             .groupBy("_node", ((F.col("_key") - F.col("_low")) / F.col("_width")).cast("long").alias("bin"), "_width")
@@ -141,7 +141,7 @@ def kd_shards(
         key = F.element_at(F.array(*names), F.col("_dim") + 1) * (1 << _TIE_BITS) + F.col("_tie")
         node = F.when(key > F.col("_last"), F.col("_right")).otherwise(F.col("_node"))
         rows = materialize(
-            rows.join(table, "_node", "left").withColumn("_node", node).drop("_dim", "_last", "_right")
+            rows.join(F.broadcast(table), "_node", "left").withColumn("_node", node).drop("_dim", "_last", "_right")
         )
     numbered = number_within(rows, "_node", ["_tie", "_id"], "_slot", total[0])
     return numbered.select(

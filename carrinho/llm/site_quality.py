@@ -4,7 +4,8 @@ A text classifier gives the evidence of each document on its own. The site it
 comes from, and the section of the site, say how good such documents usually
 are. Each level's share of good documents is drawn towards the level above it,
 the more so the fewer documents it has, by as much as the levels are seen to
-vary. A document's quality is the section's odds times its own evidence.
+vary. A document's quality is the section's odds times its own evidence; the
+other documents alone make up those odds, so its evidence counts once.
 """
 
 from __future__ import annotations
@@ -13,15 +14,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from carrinho.llm.batches import slices, words_of
 from carrinho.llm.ngram_model import SLICE_BYTES, NgramModel, train_ngram_model
+from carrinho.llm.row_removal import FINGERPRINT, with_fingerprint, without_rows
 from carrinho.session import materialize
 
 MIN_QUALITY = 0.2
+_UNITS = 1 << 20  # probabilities are added up as whole numbers of millionths, in any order
 
 
 def document_evidence(docs: DataFrame, model: NgramModel, keys: list[str], text: str = "text") -> DataFrame:
@@ -41,12 +44,12 @@ def _probability(log_odds):
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _shrunk(groups: DataFrame, above: str, into: str) -> DataFrame:
-    """Add ``into``: each group's share of good documents, drawn towards the column ``above``.
+def _weight(groups: DataFrame, above: str) -> float:
+    """How many documents the level above counts for when a group's share of good ones is drawn towards it.
 
-    Groups hold ``n`` documents with ``good`` expected good ones. The weight of
-    the level above, in documents, comes from the variance between groups that
-    chance does not explain (method of moments), and lies between 1 and 10,000.
+    Groups hold ``n`` documents with ``good`` expected good ones. The weight
+    comes from the variance between groups that chance does not explain
+    (method of moments), and lies between 1 and 10,000.
     """
     share, middle = F.col("good") / F.col("n"), F.col(above) * (1 - F.col(above))
     moments = groups.agg(
@@ -57,8 +60,12 @@ def _shrunk(groups: DataFrame, above: str, into: str) -> DataFrame:
     # spread = chance + variance ratio * (most - chance); weight = 1 / ratio - 1
     ratio = F.try_divide(F.col("spread") - F.col("chance"), F.col("most") - F.col("chance"))
     weight = F.coalesce(F.when(ratio > 1e-4, 1 / ratio - 1), F.lit(1e4))
-    found = moments.select(F.least(F.greatest(weight, F.lit(1.0)), F.lit(1e4)).alias("w")).first()["w"]
-    return groups.withColumn(into, (F.col("good") + found * F.col(above)) / (F.col("n") + found))
+    return moments.select(F.least(F.greatest(weight, F.lit(1.0)), F.lit(1e4)).alias("w")).first()["w"]
+
+
+def _shrunk(good: Column, n: Column, weight: float, above: Column) -> Column:
+    """A group's share of good documents, drawn towards that of the level above."""
+    return (good + weight * above) / (n + weight)
 
 
 def site_quality(
@@ -73,40 +80,55 @@ def site_quality(
     """Quality of every document from its text, its ``site`` and its ``section`` within the site.
 
     Returns the id, ``evidence`` (log-likelihood ratio of the text),
-    ``site_share`` and ``section_share`` (good documents to expect there),
+    ``site_share`` and ``section_share`` (good ones to expect among the other
+    documents there),
     ``quality`` (the posterior probability) and ``kept`` (``quality`` reaches
     ``min_quality``). A null site or section is one of its own; a null text is
     judged as an empty one; repeated rows are judged each. An empty table
     gives no rows.
     """
-    evidence = document_evidence(docs, model, list(dict.fromkeys([id, site, section])), text)
+    others = [c for c in (FINGERPRINT,) if c in docs.columns]
+    evidence = document_evidence(docs, model, list(dict.fromkeys([id, site, section, *others])), text)
+    prior = float(np.log(model.base_rate / (1 - model.base_rate)))
+    chance = F.round(_probability(F.col("evidence") + prior) * _UNITS).cast("long")
     rows = materialize(
         evidence.select(
-            F.col(id).alias("_id"), F.xxhash64(site).alias("_site"), F.xxhash64(site, section).alias("_section"), "evidence"
+            F.col(id).alias("_id"),
+            *others,
+            F.xxhash64(site).alias("_site"),
+            F.xxhash64(site, section).alias("_section"),
+            "evidence",
+            chance.alias("own"),
         )
     )
-    prior = float(np.log(model.base_rate / (1 - model.base_rate)))
-    sections = materialize(
-        rows.groupBy("_site", "_section").agg(F.count("*").alias("n"), F.sum(_probability(F.col("evidence") + prior)).alias("good"))
-    )
+    counts = [F.count("*").alias("n"), (F.sum("own") / _UNITS).alias("good")]
+    sections = materialize(rows.groupBy("_site", "_section").agg(*counts))
     total = sections.agg(F.sum("n"), F.sum("good")).first()
     # Half a document on either side keeps the share off 0 and 1.
-    everywhere = ((total[1] or 0) + 0.5) / ((total[0] or 0) + 1)
-    sites = sections.groupBy("_site").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    sites = _shrunk(sites.withColumn("all_share", F.lit(everywhere)), "all_share", "site_share")
-    sections = _shrunk(sections.join(sites.select("_site", "site_share"), "_site"), "site_share", "section_share")
+    everywhere = F.lit(((total[1] or 0) + 0.5) / ((total[0] or 0) + 1))
+    sites = sections.groupBy("_site").agg(F.sum("n").alias("site_n"), F.sum("good").alias("site_good"))
+    site_weight = _weight(sites.select(F.col("site_n").alias("n"), F.col("site_good").alias("good"), everywhere.alias("above")), "above")
+    sections = sections.join(sites, "_site").withColumn(
+        "above", _shrunk(F.col("site_good"), F.col("site_n"), site_weight, everywhere)
+    )
+    section_weight = _weight(sections, "above")
+    own = F.col("own") / _UNITS
+    site_share = _shrunk(F.col("site_good") - own, F.col("site_n") - 1, site_weight, everywhere)
+    section_share = _shrunk(F.col("good") - own, F.col("n") - 1, section_weight, F.col("site_share"))
     odds = F.col("evidence") + F.log(F.col("section_share") / (1 - F.col("section_share")))
     return (
-        rows.join(sections.select("_section", "site_share", "section_share"), "_section")
-        .select(F.col("_id").alias(id), "evidence", "site_share", "section_share", _probability(odds).alias("quality"))
+        rows.join(sections.drop("_site", "above"), "_section")
+        .withColumn("site_share", site_share)
+        .withColumn("section_share", section_share)
+        .select(F.col("_id").alias(id), *others, "evidence", "site_share", "section_share", _probability(odds).alias("quality"))
         .withColumn("kept", F.col("quality") >= min_quality)
     )
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose quality suffices, with all their columns."""
-    judged = site_quality(docs, train_ngram_model(docs, labels, "quality"))
-    return docs.join(judged.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    """The rows whose quality suffices, with all their columns. Rows with a null or repeated id are judged each."""
+    judged = site_quality(with_fingerprint(docs), train_ngram_model(docs, labels, "quality"))
+    return without_rows(docs, judged.where("not kept"))
 
 
 def site_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull, StringStartsWith
 
 from carrinho.llm.batches import slices
+from carrinho.llm.hot_keys import hot_keys, join_dealt
 from carrinho.llm.storage import open_folder
 from carrinho.session import materialize, new_work_dir
 
@@ -78,13 +79,15 @@ def _member(record: bytes) -> bytes:
     return b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff" + extra + body + tail
 
 
-def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """(page_id, refers_to) of the pages whose payload another page of a larger id has."""
-    html = F.coalesce("html", F.lit(""))
-    digests = pages.where(F.octet_length(html) >= min_bytes).select("page_id", F.sha1(html.cast("binary")).alias("digest"))
-    digests = materialize(digests)
-    last = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"))
-    return digests.join(last, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
+    """(page_id, digest, refers_to) of the payloads that a page of a larger id has too."""
+    digests = materialize(rows.where(F.octet_length("html") >= min_bytes).select("page_id", "digest"))
+    pages = digests.groupBy("digest").agg(
+        F.max("page_id").alias("refers_to"), F.min("page_id").alias("first"), F.count("*").alias("n")
+    )
+    shared = materialize(pages.where("first < refers_to").drop("first"))
+    dealt = join_dealt(digests, shared, hot_keys(shared, "digest", "n"), "digest", "page_id")
+    return dealt.where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_warc(
@@ -95,7 +98,8 @@ def write_warc(
     Of pages with equal payloads of at least ``min_bytes`` bytes, the one with
     the largest id is stored and the others become revisits of it; shorter
     payloads are always stored. A null html is an empty payload and a null url
-    an empty address. Rows that repeat an id are archived each.
+    an empty address. Every row becomes one record: rows that repeat an id are
+    archived each, those of the largest id in full, as are rows without an id.
     """
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +121,9 @@ def write_warc(
             out.close()
             yield pa.record_batch([[name]], names=["value"])
 
-    rows = pages.select("page_id", "url", "html").join(_revisits(pages, min_bytes), "page_id", "left")
+    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary")))
+    rows = rows.join(_revisits(rows, min_bytes), ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
     # Only files that this list names count, not those of lost or repeated tasks.
     rows.mapInArrow(archive, "value string").write.text(f"{folder.rstrip('/')}/{_LIST}")
 

@@ -23,6 +23,7 @@ from carrinho.llm import (
     token_files,
     warc,
 )
+from carrinho.llm.batches import words_of
 from carrinho.llm.encoding import TextEncoder, tokenizer_path
 from carrinho.llm.hot_keys import hot_keys, join_dealt
 from carrinho.llm.ngram_model import train_ngram_model
@@ -265,13 +266,13 @@ def test_signatures_within_the_distance_share_a_key():
 
 def test_benchmark_passages_match_brute_force(spark, docs, empty, texts):
     base = texts[11].split(" ")
-    items = {0: None, 1: "", 2: "too short", 3: " ".join(base[10:40]), 4: " ".join(base[50:56]).upper(), 5: " ".join(texts[9].split(" ")[20_000:20_050])}
+    items = {0: None, 1: "", 2: "River OLD,", 7: "sings", 3: " ".join(base[10:40]), 4: " ".join(base[50:56]).upper(), 5: " ".join(texts[9].split(" ")[20_000:20_050])}
     items[6] = "nobody wrote these words in that order before today or ever will"
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
     want = set()
     for k, item in items.items():
-        own = _shingles(item, 5) if len((item or "").split()) >= 5 else set()
-        want |= {(i, k) for i, t in texts.items() if own and len(own & _shingles(t, 5)) >= 0.8 * len(own)}
+        own = _shingles(item, min(5, len((item or "").split()))) if (item or "").split() else set()
+        want |= {(i, k) for i, t in texts.items() if own and len(own & _shingles(t, min(5, len(item.split())))) >= 0.8 * len(own)}
     assert {k for _, k in want} >= {3, 5}
     for at_once in (5_000, 3):
         got = decontamination.benchmark_passages(docs, benchmark, items_per_pass=at_once)
@@ -283,17 +284,20 @@ def test_benchmark_passages_match_brute_force(spark, docs, empty, texts):
     assert decontamination.benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
-def test_three_words_in_all_hold_no_passage(spark):
+def test_three_words_in_all_hold_only_items_as_short(spark):
     three = spark.createDataFrame([(1, "only three words")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
     assert decontamination.benchmark_passages(three, items).count() == 0
-    assert decontamination.benchmark_passages(three, three.withColumnRenamed("doc_id", "item_id")).count() == 0
+    assert decontamination.benchmark_passages(three, three.withColumnRenamed("doc_id", "item_id")).count() == 1
 
 
-def test_items_too_short_to_search_are_told(spark):
-    items = [(0, None), (1, ""), (2, " one two\tthree\nfour "), (3, "one two three four five"), (4, " a b\u00a0c d e ")]
-    found = decontamination.too_short_items(spark.createDataFrame(items, "item_id long, text string"))
-    assert {r.item_id for r in found.collect()} == {0, 1, 2, 4}
+def test_only_contaminated_rows_go(spark):
+    passage = "these seven words are on the test"
+    rows = [(1, f"so {passage} today"), (1, "clean"), (None, passage), (None, "clean"), (None, None), (2, "clean"), (2, "clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    left = decontamination.remove_contaminated(docs, items).collect()
+    assert Counter(map(tuple, left)) == Counter(r for r in rows if passage not in (r[1] or ""))
 
 
 @pytest.fixture(scope="module")
@@ -335,11 +339,49 @@ def test_site_quality(docs, empty, texts, labelled):
     assert site_quality.site_quality(empty, model).count() == 0
 
 
-def test_sparse_sites_are_drawn_to_the_whole(spark):
-    rows = [("big", 1000, 900.0, 0.5), ("poor", 1000, 100.0, 0.5), ("tiny", 1, 1.0, 0.5)]
-    table = spark.createDataFrame(rows, "site string, n long, good double, above double")
-    share = {r.site: r.share for r in site_quality._shrunk(table, "above", "share").collect()}
-    assert share["big"] > 0.89 and share["poor"] < 0.11 and 0.5 < share["tiny"] < 0.9
+def test_site_quality_equals_a_plain_version(spark, labelled):
+    model = train_ngram_model(*labelled, "quality", sample_rows=300)
+    rows = [(r.doc_id, r.text, f"s{min(i % 7, 4)}" if i % 11 else None, f"l{i % 3}" if i % 5 else None) for i, r in enumerate(labelled[0].take(90))]
+    rows += [(1000, rows[0][1], "alone", "l0"), (1000, rows[0][1], "alone", "l0"), (None, None, "alone", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    evidence = site_quality.document_evidence(docs, model, ["doc_id", "source", "lang"]).collect()
+    prior = np.log(model.base_rate / (1 - model.base_rate))
+    sites, sections = defaultdict(list), defaultdict(list)
+    for r in evidence:
+        good = 1 / (1 + np.exp(-r.evidence - prior))
+        for of in (sites[r.source], sections[r.source, r.lang]):
+            of.append(good)
+
+    def weight(groups):  # (documents, share above)
+        spread = sum(len(g) * (np.mean(g) - above) ** 2 for g, above in groups)
+        chance, most = sum(a * (1 - a) for _, a in groups), sum(len(g) * a * (1 - a) for g, a in groups)
+        ratio = (spread - chance) / (most - chance)
+        return min(max(1 / ratio - 1, 1), 1e4) if ratio > 1e-4 else 1e4
+
+    every = (sum(map(sum, sites.values())) + 0.5) / (len(evidence) + 1)
+    w1 = weight([(g, every) for g in sites.values()])
+    w2 = weight([(g, (sum(sites[s]) + w1 * every) / (len(sites[s]) + w1)) for (s, _), g in sections.items()])
+    want = []
+    for r in evidence:
+        good = 1 / (1 + np.exp(-r.evidence - prior))
+        site = (sum(sites[r.source]) - good + w1 * every) / (len(sites[r.source]) - 1 + w1)
+        group = sections[r.source, r.lang]
+        share = (sum(group) - good + w2 * site) / (len(group) - 1 + w2)
+        want.append((r.doc_id, site, share, 1 / (1 + np.exp(-r.evidence) * (1 - share) / share)))
+    got = [(r.doc_id, r.site_share, r.section_share, r.quality) for r in site_quality.site_quality(docs, model).collect()]
+    key = lambda r: (r[0] is None, r[0] or 0, r[1])
+    for a, b in zip(sorted(got, key=key), sorted(want, key=key), strict=True):
+        assert a[0] == b[0] and np.allclose(a[1:], b[1:], atol=1e-4)
+
+
+def test_scores_do_not_depend_on_other_rows(docs, texts, labelled):
+    model = train_ngram_model(*labelled, "quality", sample_rows=300)
+    score = lambda some: model.log_odds(words_of(pa.array(some, pa.string()))).tolist()
+    alone = [score([t])[0] for t in texts.values()]
+    assert score(list(texts.values())) == alone
+    assert score(list(texts.values())[::-1]) == alone[::-1]
+    judge = lambda n: {r.doc_id: tuple(r) for r in quality_rules.apply_quality_rules(docs.repartition(n), model).collect()}
+    assert judge(1) == judge(7)
 
 
 def test_model_without_labels_gives_even_odds(docs, labelled):
@@ -390,6 +432,18 @@ def test_warc_round_trip(spark, scratch):
     assert warc.read_warc(spark, f"{scratch}/none").count() == 0
 
 
+def test_warc_keeps_every_payload_of_repeated_ids(spark, scratch):
+    rows = [(1, "a"), (1, "b"), (1, "b"), (2, "a"), (2, "c"), (2, "a"), (3, "c"), (None, "a"), (None, "d"), (0, "b")]
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("page_id", "'http://x' as url", "html")
+    warc.write_warc(pages.repartition(3), f"{scratch}/w")
+    found = warc.read_warc(spark, f"{scratch}/w").collect()
+    assert len(found) == len(rows)
+    assert {bytes(r.payload) for r in found if r.payload is not None} == {b"a", b"b", b"c", b"d"}
+    revisits = Counter((r.record_id, r.refers_to, r.payload_digest) for r in found if r.record_type == "revisit")
+    a, b, c = (warc.payload_digest(x) for x in (b"a", b"b", b"c"))
+    assert revisits == {("urn:page:1", "urn:page:2", a): 1, ("urn:page:2", "urn:page:3", c): 1, ("urn:page:0", "urn:page:1", b): 1}
+
+
 def test_warc_of_other_writers():
     import gzip
 
