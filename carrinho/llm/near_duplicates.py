@@ -12,8 +12,9 @@
 4. Texts of one template share keys without being duplicates. So where a hub
    has texts too unlike it, its texts are filed anew under their rarest fifth
    of shingles, of which any two duplicates share one, and compared with the
-   hubs of these keys. Only texts unlike such a hub too are compared with all
-   texts of its keys, a block of the ones with a block of the others at a time.
+   hubs of these keys. A text unlike such a hub too is compared with the other
+   texts of the key if they are few. Else the hub's texts of such keys are
+   compared in blocks.
 5. Documents reachable over these links are one group.
 """
 
@@ -36,6 +37,7 @@ from carrinho.session import materialize
 CHUNKS, PLACES = 9, 6
 _MULTIPLIERS = mix(np.arange(101, 101 + CHUNKS * PLACES, dtype=np.uint64)) | np.uint64(1)
 _BLOCK_TEXTS = 2_000
+_FEW = 64  # texts of a key that are compared one by one
 _BINS = 1 << 16  # of shingles counted together, to tell rare from frequent ones
 
 
@@ -151,14 +153,14 @@ def _block_links(percent: int):
     return link
 
 
-def _hub_pairs(keys: DataFrame) -> DataFrame:
-    """(hub, id) of the texts that share a key with others; the text with most such shares is the key's hub."""
+def _filed_with_hub(keys: DataFrame) -> DataFrame:
+    """(key, n, id, hub) of keys with ``n`` texts, for each but the hub, the text that shares most keys with others."""
     shared_keys = materialize(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     hot = hot_keys(shared_keys, "key", "n")
     filed = materialize(join_dealt(keys, shared_keys, hot, "key", "id"))
     weight = filed.groupBy("id").agg(F.sum("n").alias("weight"))
     hubs = filed.join(weight, "id").groupBy("key").agg(F.max_by("id", F.struct("weight", "id")).alias("hub"))
-    return materialize(join_dealt(filed, hubs, hot, "key", "id").where("id != hub").select("hub", "id").distinct())
+    return join_dealt(filed, hubs, hot, "key", "id").where("id != hub")
 
 
 def _hot_hubs(pairs: DataFrame) -> DataFrame:
@@ -208,7 +210,7 @@ def _rare_shingle_keys(sets: DataFrame, percent: int) -> DataFrame:
 
 def _links(docs: DataFrame, texts: DataFrame, words: int, percent: int, id: str, text: str) -> DataFrame:
     """Links (src, dst) that connect the texts whose similarity reaches ``percent``."""
-    pairs = _hub_pairs(_keys(texts))
+    pairs = materialize(_filed_with_hub(_keys(texts)).select("hub", "id").distinct())
     wanted = pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct()
     sets = materialize(
         _shingle_sets(docs.join(wanted.withColumnRenamed("id", id), id, "left_semi"), words, id, text)
@@ -216,13 +218,23 @@ def _links(docs: DataFrame, texts: DataFrame, words: int, percent: int, id: str,
     hot = _hot_hubs(pairs)
     first = _compared(pairs, hot, sets, percent)
     open_texts = join_dealt(first, _families(first), hot, "hub", "id").select("id").distinct()
-    pairs = _hub_pairs(_rare_shingle_keys(materialize(sets.join(open_texts, "id", "left_semi")), percent))
-    hot_hubs = _hot_hubs(pairs)
-    second = _compared(pairs, hot_hubs, sets, percent)
-    families = _families(second).select(
+    rare = materialize(_filed_with_hub(_rare_shingle_keys(materialize(sets.join(open_texts, "id", "left_semi")), percent)))
+    pairs = materialize(rare.select("hub", "id").distinct())
+    second = _compared(pairs, _hot_hubs(pairs), sets, percent)
+
+    few = rare.where((F.col("n") > 2) & (F.col("n") <= _FEW))
+    unlike = few.join(second.where("not near"), ["hub", "id"]).select("key", F.col("id").alias("other"))
+    pairs = materialize(
+        unlike.join(few, "key").where("id != other").select(F.least("id", "other").alias("hub"), F.greatest("id", "other").alias("id")).distinct()
+    )
+    third = _compared(pairs, _hot_hubs(pairs), sets, percent)
+
+    many = materialize(second.join(rare.where(F.col("n") > _FEW).select("hub", "id").distinct(), ["hub", "id"]))
+    hot_hubs = _hot_hubs(many)
+    families = _families(many).select(
         "hub", *[F.ceil(F.col(n) / _BLOCK_TEXTS).cast("int").alias(f"{n}_blocks") for n in ("size", "unlike")]
     )
-    family = join_dealt(second, families, hot_hubs, "hub", "id")
+    family = join_dealt(many, families, hot_hubs, "hub", "id")
 
     def one(blocks: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
@@ -242,7 +254,7 @@ def _links(docs: DataFrame, texts: DataFrame, words: int, percent: int, id: str,
     )
     schema = StructType([StructField(c, sets.schema["id"].dataType) for c in ("src", "dst")])
     others = blocks.join(sets, "id").groupBy("hub", "block", "query_block").applyInArrow(_block_links(percent), schema)
-    near = first.unionByName(second).where("near")
+    near = first.unionByName(second).unionByName(third).where("near")
     return near.select(F.col("hub").alias("src"), F.col("id").alias("dst")).unionByName(others)
 
 

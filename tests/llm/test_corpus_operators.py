@@ -199,7 +199,8 @@ def test_near_duplicates_match_brute_force(docs, empty, texts, words):
     assert near_duplicates.near_duplicate_groups(empty, words).count() == 0
 
 
-def test_texts_unlike_their_hub_are_compared_in_small_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("few", [2, 64])
+def test_texts_unlike_their_hub_are_compared_in_small_blocks(spark, monkeypatch, few):
     rng = random.Random(8)
     base = [f"w{i}" for i in range(120)]
 
@@ -221,12 +222,37 @@ def test_texts_unlike_their_hub_are_compared_in_small_blocks(spark, monkeypatch)
 
         return check
 
+    monkeypatch.setattr(near_duplicates, "_FEW", few)
     monkeypatch.setattr(near_duplicates, "_BLOCK_TEXTS", 20)
     monkeypatch.setattr(near_duplicates, "_block_links", bounded)
     got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=2)
     assert {r.doc_id: r.component_id for r in got.collect()} == {i: i if i < 160 else (i - 160) * 4 for i, _ in rows}
 
 
+def test_comparisons_of_templated_texts_grow_with_their_number_only(spark, monkeypatch):
+    compare, compared = near_duplicates._compared, []
+
+    def counted(*args):
+        found = compare(*args)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_compared", counted)
+    rng, template = random.Random(1), " ".join(f"t{i}" for i in range(60))
+    rows = [(i, template + "".join(f" w{rng.randrange(20_000)}" for _ in range(22))) for i in range(4_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for n in (1_000, 4_000):
+        compared.clear()
+        assert near_duplicates.near_duplicate_groups(docs.where(F.col("doc_id") < n), words=2).where("not kept").isEmpty()
+        assert sum(compared) < 4 * n
+
+
+def test_texts_without_an_id_are_linked_with_nothing(spark):
+    rows = [(None, "one text of some words"), (2, "one text of some words"), (1, "one text of some words"), (None, None)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, got.collect())) == Counter([(None, 1, None, True), (None, 0, None, True), (1, 1, 1, True), (2, 1, 1, False)])
+
+
 def test_one_row_is_kept_of_repeated_documents(spark):
     rows = [(1, "one text of some words"), (1, "one text of some words"), (2, "one text of some words"), (3, None), (3, None), (4, "another")]
     rows += [(5, "first text of this id"), (5, "quite different words here instead")]
