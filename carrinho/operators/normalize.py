@@ -6,9 +6,10 @@ partially aggregated shuffle per table over a shared input.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrinho.layout import TableSpec
@@ -51,16 +52,34 @@ def normalize_tables(df: DataFrame, specs: Sequence[TableSpec]) -> dict[str, Dat
     return {spec.name: build_table(df, spec) for spec in specs}
 
 
+def _per_table(tables: Mapping[str, DataFrame], figures: Callable[[DataFrame], list[Column]]) -> DataFrame:
+    """``table_name`` and the given aggregates for each table, as one union."""
+    parts = [df.agg(*figures(df)).withColumn("table_name", F.lit(name)) for name, df in tables.items()]
+    out = reduce(DataFrame.unionByName, parts)
+    return out.select("table_name", *out.columns[:-1])
+
+
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """(table_name, row_count) for each table, as one union of global counts."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name, df in tables.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(table_name, row_count) for each table."""
+    return _per_table(tables, lambda df: [F.count(F.lit(1)).alias("row_count")])
+
+
+def table_checksums(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count, checksum) for each table, to compare two runs or two systems.
+
+    The checksum depends on every value of every row and not on their order:
+    the first 15 hexadecimal digits of each row's MD5, combined by exclusive
+    or. A row is its columns as text, joined by ``|``, with ``~`` for null and
+    floating-point numbers in whole hundredths.
+    """
+
+    def figures(df: DataFrame) -> list[Column]:
+        cells = [F.round(F.col(c) * 100).cast("bigint") if kind == "double" else F.col(c) for c, kind in df.dtypes]
+        row = F.concat_ws("|", *[F.coalesce(c.cast("string"), F.lit("~")) for c in cells])
+        digest = F.conv(F.substring(F.md5(row), 1, 15), 16, 10).cast("bigint")
+        return [F.count(F.lit(1)).alias("row_count"), F.hex(F.coalesce(F.bit_xor(digest), F.lit(0))).alias("checksum")]
+
+    return _per_table(tables, figures)
 
 
 def key_conflicts(df: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:

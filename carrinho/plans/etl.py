@@ -10,6 +10,8 @@ feed and no plan runs twice.
 from __future__ import annotations
 
 import logging
+import re
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,7 @@ from carrinho.operators.normalize import (
     normalize_tables,
     project_table,
     require_columns,
+    table_checksums,
     table_row_counts,
 )
 from carrinho.session import new_work_dir
@@ -55,6 +58,7 @@ from carrinho.sources.files import (
     sink_files,
     sink_parquet_tables,
 )
+from carrinho.sources.versions import publish_tables, published_tables
 
 log = logging.getLogger(__name__)
 
@@ -118,22 +122,24 @@ def repair_formatting(feed: DataFrame) -> DataFrame:
     return feed.withColumns(fixed)
 
 
-def repair_quarantine(spark: SparkSession, quarantine_path: str, staging_path: str) -> DataFrame:
-    """Take the rows out of a quarantine folder that pass cleaning once repaired, and return them cleaned.
+def repair_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Take the rows out of the quarantine published under ``root`` that pass cleaning once repaired.
 
-    The others stay in quarantine as they were delivered, with the reason
-    that now holds. Both parts are first written under ``staging_path``, so a
-    run that stops halfway loses no row.
+    The others stay in the table ``quarantine`` as they were delivered, with
+    the reason that now holds. The table ``recovered`` changes with it, so a
+    run that stops halfway loses no row. Returns ``recovered``: the cleaned
+    rows of this run and of earlier ones.
     """
-    raw = spark.read.parquet(quarantine_path).drop("reject_reason")
+    stored = published_tables(spark, root)
+    raw = stored["quarantine"].drop("reject_reason")
     tried = repair_formatting(raw.withColumn("_raw", F.struct(*raw.columns))).withColumn(
         "reject_reason", feed_reject_reason()
     )
-    tried.write.mode("overwrite").parquet(f"{staging_path}/tried")
-    tried = spark.read.parquet(f"{staging_path}/tried")
     left = tried.where(F.col("reject_reason").isNotNull()).select("_raw.*", "reject_reason")
-    left.write.mode("overwrite").parquet(quarantine_path)
-    return clean_sales(tried.where(F.col("reject_reason").isNull()).select(*raw.columns))
+    recovered = clean_sales(tried.where(F.col("reject_reason").isNull()).select(*raw.columns))
+    if "recovered" in stored:
+        recovered = stored["recovered"].unionByName(recovered)
+    return publish_tables(spark, root, stored | {"quarantine": left, "recovered": recovered})["recovered"]
 
 
 def feed_column_check(feed: DataFrame) -> DataFrame:
@@ -207,8 +213,8 @@ def ingest_and_normalize(feed: DataFrame, output_root: str, staging_path: str) -
 
 
 def _overlaps(a: str, b: str) -> bool:
-    a, b = object_store_uri(a).rstrip("/"), object_store_uri(b).rstrip("/")
-    return a == b or a.startswith(b + "/") or b.startswith(a + "/")
+    a, b = (re.sub("^file:/+", "/", object_store_uri(path)).rstrip("/") + "/" for path in (a, b))
+    return a.startswith(b) or b.startswith(a)
 
 
 def run_etl(
@@ -223,12 +229,12 @@ def run_etl(
 
     Returns (metric, row_count): the four audit counts, then one row per
     written table. Fails before writing anything when a column is missing,
-    or when the output or staging folder overlaps the source (overwriting
-    it would destroy the input mid-read).
+    or when two of the source, output and staging folders overlap (overwriting
+    one would destroy the other mid-read).
     """
-    for target in (output_root, staging_path):
-        if _overlaps(target, source_path):
-            raise ValueError(f"output {target!r} overlaps the source {source_path!r}")
+    for a, b in combinations((source_path, output_root, staging_path), 2):
+        if _overlaps(a, b):
+            raise ValueError(f"the folders {a!r} and {b!r} overlap")
     if file_format == "csv":
         feed = scan_csv_with_schema(spark, source_path, FEED_SCHEMA, **options)
     else:
@@ -290,9 +296,9 @@ def quarantine_rejected_rows_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def repair_rejected_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the feed's rejected rows, then recover those rejected only for their formatting."""
-    work = new_work_dir(spark, "repair")
-    rejected_rows(_feed(spark, data_dir)).write.mode("overwrite").parquet(f"{work}/quarantine")
-    return repair_quarantine(spark, f"{work}/quarantine", f"{work}/staging")
+    root = new_work_dir(spark, "repair")
+    publish_tables(spark, root, {"quarantine": rejected_rows(_feed(spark, data_dir))})
+    return repair_quarantine(spark, root)
 
 
 def dim_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,8 +427,8 @@ def table_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the cleaned feed into the eight tables and report each table's rows."""
-    return table_row_counts(normalize_tables(_cleaned(spark, data_dir), TABLE_SPECS))
+    """Split the cleaned feed into the eight tables and report each table's rows and checksum."""
+    return table_checksums(normalize_tables(_cleaned(spark, data_dir), TABLE_SPECS))
 
 
 def scan_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -633,4 +639,17 @@ DEDUPE_BY_KEY_SQL = _with_clean(
     "WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL) r WHERE rn = 1"
 )
 
-NORMALIZE_TABLES_SQL = TABLE_ROW_COUNTS_SQL
+_AMOUNTS = ("price", "freight_value", "payment_value")
+
+
+def _checksum_sql(name: str) -> str:
+    cells = [f"round({c} * 100)::BIGINT" if c in _AMOUNTS else c for c in TABLES_BY_NAME[name].columns]
+    row = ", ".join(f"coalesce({c}::VARCHAR, '~')" for c in cells)
+    return (
+        f"SELECT '{name}' AS table_name, count(*) AS row_count, "
+        f"hex(coalesce(bit_xor(('0x' || substr(md5(concat_ws('|', {row})), 1, 15))::BIGINT), 0)) AS checksum "
+        f"FROM ({table_sql(name)}) t"
+    )
+
+
+NORMALIZE_TABLES_SQL = _with_clean("\nUNION ALL\n".join(_checksum_sql(spec.name) for spec in TABLE_SPECS))

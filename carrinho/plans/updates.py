@@ -5,12 +5,10 @@ latest version replaces all of the order's rows. Re-sent rows repeat with
 the same ``change_id`` and count once; arrival order never matters because
 versions compare by ``extracted_at``.
 
-Upserts rewrite a stored table from (old table minus touched keys) plus
-(rows rebuilt for touched keys). The new contents are first written to a
-staging folder, so no job reads and overwrites the same folder, and the
-table is then replaced from that complete copy (if the replacement fails,
-the staged copy holds the full new contents). Applying the same extracts
-again gives the same table.
+Upserts make the next version of a stored table from (old table minus touched
+keys) plus (rows rebuilt for touched keys). The old version stays readable, and
+is what the job starts from again if it stopped halfway. Applying the same
+extracts again gives the same table.
 """
 
 from __future__ import annotations
@@ -21,10 +19,11 @@ from pyspark.sql import functions as F
 from carrinho.functions.parse import month_start
 from carrinho.layout import FEED_COLUMN_NAMES, TABLE_SPECS, TABLES_BY_NAME, TableSpec
 from carrinho.operators.normalize import build_table, project_table
-from carrinho.plans.etl import CLEAN_SALES_SQL, clean_sales, clean_sales_sql, ingest_and_normalize, table_sql
+from carrinho.plans.etl import CLEAN_SALES_SQL, clean_sales, clean_sales_sql, normalized_tables, table_sql
 from carrinho.plans.sales import MONTHLY_SALES_BODY, monthly_sales_totals, sales_lines, sales_lines_sql
 from carrinho.session import materialize, new_work_dir
 from carrinho.sources.files import read_table, run_concurrently
+from carrinho.sources.versions import publish_tables, published_tables
 
 
 def dedupe_updates(updates: DataFrame) -> DataFrame:
@@ -71,21 +70,8 @@ def order_version_history(updates: DataFrame) -> DataFrame:
     )
 
 
-def _replace_table(spark: SparkSession, new_contents: DataFrame, table_path: str, staging_path: str) -> DataFrame:
-    """Write ``new_contents`` to staging, then replace ``table_path`` from the staged copy."""
-    new_contents.write.mode("overwrite").parquet(staging_path)
-    spark.read.parquet(staging_path).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
-
-
-def upsert_by_order(
-    spark: SparkSession,
-    table_name: str,
-    table_path: str,
-    updates: DataFrame,
-    staging_path: str,
-) -> DataFrame:
-    """Apply update extracts to a stored table keyed by order_id, newest extract winning.
+def upsert_by_order(spark: SparkSession, table_name: str, root: str, updates: DataFrame) -> DataFrame:
+    """Apply update extracts to a table published under ``root`` and keyed by order_id, newest extract winning.
 
     Rows of orders touched by the extracts are rebuilt from the orders'
     latest versions (cleaned like the feed); every other stored row stays.
@@ -94,17 +80,15 @@ def upsert_by_order(
     spec = TABLES_BY_NAME[table_name]
     if spec.key != ("order_id",):
         raise ValueError(f"table {table_name!r} is not keyed by order_id")
-    latest = latest_versions(updates)
-    touched = touched_orders_of(updates)
-    stored = spark.read.parquet(table_path)
-    rebuilt = build_table(clean_sales(latest.select(*FEED_COLUMN_NAMES)), spec)
-    keep = stored.join(touched, "order_id", "left_anti")
-    return _replace_table(spark, keep.unionByName(rebuilt), table_path, staging_path)
+    stored = published_tables(spark, root)
+    rebuilt = build_table(clean_sales(latest_versions(updates).select(*FEED_COLUMN_NAMES)), spec)
+    kept = stored[table_name].join(touched_orders_of(updates), "order_id", "left_anti")
+    return publish_tables(spark, root, stored | {table_name: kept.unionByName(rebuilt)})[table_name]
 
 
-def upsert_orders(spark: SparkSession, orders_path: str, updates: DataFrame, staging_path: str) -> DataFrame:
-    """Upsert the stored orders table (keyed by order_id) from update extracts."""
-    return upsert_by_order(spark, "orders", orders_path, updates, staging_path)
+def upsert_orders(spark: SparkSession, root: str, updates: DataFrame) -> DataFrame:
+    """Upsert the published orders table (keyed by order_id) from update extracts."""
+    return upsert_by_order(spark, "orders", root, updates)
 
 
 def changed_sales(feed: DataFrame, updates: DataFrame) -> DataFrame:
@@ -113,10 +97,15 @@ def changed_sales(feed: DataFrame, updates: DataFrame) -> DataFrame:
     return clean_sales(before.unionByName(latest_versions(updates).select(*FEED_COLUMN_NAMES)))
 
 
-def refresh_table(
-    spark: SparkSession, spec: TableSpec, table_path: str, merged: DataFrame, changed: DataFrame, staging_path: str
-) -> tuple[int, int]:
-    """Bring one stored table in line with the updated feed; returns the numbers of keys added and removed.
+def _staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new work folder, for several reads of some of its columns."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def refreshed_table(spec: TableSpec, stored: DataFrame, merged: DataFrame, changed: DataFrame) -> tuple[DataFrame, int, int]:
+    """A stored table in line with the updated feed, and the numbers of keys added and removed.
 
     Only keys that occur on a changed row can differ, so only those are
     rebuilt, from all their rows in the ``merged`` cleaned feed; every other
@@ -126,8 +115,7 @@ def refresh_table(
     keys = project_table(changed, spec).select(*key).dropna().distinct()
     source_keys = keys.select(*[F.col(k).alias(spec.source_of(k)) for k in key])
     rows = merged.join(source_keys, [spec.source_of(k) for k in key], "left_semi")
-    build_table(rows, spec).write.mode("overwrite").parquet(f"{staging_path}/rebuilt")
-    rebuilt, stored = spark.read.parquet(f"{staging_path}/rebuilt"), spark.read.parquet(table_path)
+    rebuilt = materialize(build_table(rows, spec))
     sides = stored.join(keys, key, "left_semi").select(*key, F.lit(-1).alias("side")).unionByName(
         rebuilt.select(*key, F.lit(1).alias("side"))
     )
@@ -135,49 +123,44 @@ def refresh_table(
         F.count_if(F.col("side") > 0).alias("added"), F.count_if(F.col("side") < 0).alias("removed")
     ).first()
     kept = stored.join(keys, key, "left_anti")
-    _replace_table(spark, kept.unionByName(rebuilt), table_path, f"{staging_path}/table")
-    return moved["added"], moved["removed"]
+    return kept.unionByName(rebuilt), moved["added"], moved["removed"]
 
 
-def apply_updates_to_tables(
-    spark: SparkSession, tables_root: str, feed: DataFrame, updates: DataFrame, staging_path: str
-) -> DataFrame:
-    """Bring the eight stored tables in line with the updated feed.
+def apply_updates_to_tables(spark: SparkSession, root: str, feed: DataFrame, updates: DataFrame) -> DataFrame:
+    """Bring the eight tables published under ``root`` in line with the updated feed.
 
     Returns table_name, added_keys, removed_keys and row_count. The updated
-    feed and the changed rows are cleaned and staged once for all tables.
-    Running it again with the same updates, also after a run that stopped
-    halfway, leads to the same tables.
+    feed and the changed rows are cleaned and staged once for all tables, and
+    each table is written once. The tables change together at the end. Running
+    it again with the same updates, also after a run that stopped halfway,
+    leads to the same tables.
     """
-    clean_sales(merge_updates(feed, updates)).write.mode("overwrite").parquet(f"{staging_path}/merged")
-    changed_sales(feed, updates).write.mode("overwrite").parquet(f"{staging_path}/changed")
-    merged, changed = (spark.read.parquet(f"{staging_path}/{part}") for part in ("merged", "changed"))
-
-    def refresh(spec: TableSpec) -> tuple[str, int, int, int]:
-        path = f"{tables_root}/{spec.name}"
-        added, removed = refresh_table(spark, spec, path, merged, changed, f"{staging_path}/{spec.name}")
-        return spec.name, added, removed, spark.read.parquet(path).count()
-
+    stored = published_tables(spark, root)
+    merged = _staged(clean_sales(merge_updates(feed, updates)), "merged")
+    changed = _staged(changed_sales(feed, updates), "changed")
+    refreshed = run_concurrently(lambda spec: refreshed_table(spec, stored[spec.name], merged, changed), TABLE_SPECS)
+    tables = {spec.name: table for spec, (table, _, _) in zip(TABLE_SPECS, refreshed)}
+    published = publish_tables(spark, root, stored | tables)
+    counts = run_concurrently(lambda spec: published[spec.name].count(), TABLE_SPECS)
     return spark.createDataFrame(
-        run_concurrently(refresh, TABLE_SPECS),
+        [(spec.name, added, removed, n) for spec, (_, added, removed), n in zip(TABLE_SPECS, refreshed, counts)],
         "table_name string, added_keys bigint, removed_keys bigint, row_count bigint",
     )
 
 
-def upsert_reviews(
-    spark: SparkSession, reviews_path: str, feed: DataFrame, updates: DataFrame, staging_path: str
-) -> DataFrame:
-    """Upsert the stored review table from update extracts, newest extract winning.
+def upsert_reviews(spark: SparkSession, root: str, feed: DataFrame, updates: DataFrame) -> DataFrame:
+    """Upsert the review table published under ``root`` from update extracts, newest extract winning.
 
     A review's row is chosen over all its cleaned rows, which may span
     several orders, so reviews on changed rows are rebuilt from the updated
     feed. Other stored reviews stay as they are.
     """
-    spec = TABLES_BY_NAME["order_reviews"]
-    changed_sales(feed, updates).select(*spec.source_columns).write.mode("overwrite").parquet(f"{staging_path}/changed")
+    name = "order_reviews"
+    stored = published_tables(spark, root)
+    changed = _staged(changed_sales(feed, updates).select(*TABLES_BY_NAME[name].source_columns), "changed")
     merged = clean_sales(merge_updates(feed, updates))
-    refresh_table(spark, spec, reviews_path, merged, spark.read.parquet(f"{staging_path}/changed"), staging_path)
-    return spark.read.parquet(reviews_path)
+    table, _, _ = refreshed_table(TABLES_BY_NAME[name], stored[name], merged, changed)
+    return publish_tables(spark, root, stored | {name: table})[name]
 
 
 def refresh_monthly_sales(spark: SparkSession, monthly_path: str, feed: DataFrame, updates: DataFrame) -> DataFrame:
@@ -232,27 +215,27 @@ def order_version_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_orders_from_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the orders table from the feed, then upsert it from the update extracts."""
+    """Publish the orders table of the feed, then upsert it from the update extracts."""
     feed, updates = _inputs(spark, data_dir)
-    work = new_work_dir(spark, "upsert_orders")
-    build_table(clean_sales(feed), TABLES_BY_NAME["orders"]).write.mode("overwrite").parquet(f"{work}/orders")
-    return upsert_orders(spark, f"{work}/orders", updates, f"{work}/staging")
+    root = new_work_dir(spark, "upsert_orders")
+    publish_tables(spark, root, {"orders": build_table(clean_sales(feed), TABLES_BY_NAME["orders"])})
+    return upsert_orders(spark, root, updates)
 
 
 def upsert_reviews_from_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the review table from the feed, then upsert it from the update extracts."""
+    """Publish the review table of the feed, then upsert it from the update extracts."""
     feed, updates = _inputs(spark, data_dir)
-    work = new_work_dir(spark, "upsert_reviews")
-    build_table(clean_sales(feed), TABLES_BY_NAME["order_reviews"]).write.mode("overwrite").parquet(f"{work}/reviews")
-    return upsert_reviews(spark, f"{work}/reviews", feed, updates, f"{work}/staging")
+    root = new_work_dir(spark, "upsert_reviews")
+    publish_tables(spark, root, {"order_reviews": build_table(clean_sales(feed), TABLES_BY_NAME["order_reviews"])})
+    return upsert_reviews(spark, root, feed, updates)
 
 
 def apply_updates_to_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the eight tables from the feed, then apply the update extracts to all of them."""
+    """Publish the eight tables of the feed, then apply the update extracts to all of them."""
     feed, updates = _inputs(spark, data_dir)
-    work = new_work_dir(spark, "apply_updates")
-    ingest_and_normalize(feed, f"{work}/tables", f"{work}/cleaned")
-    return apply_updates_to_tables(spark, f"{work}/tables", feed, updates, f"{work}/staging")
+    root = new_work_dir(spark, "apply_updates")
+    publish_tables(spark, root, normalized_tables(_staged(clean_sales(feed), "cleaned")))
+    return apply_updates_to_tables(spark, root, feed, updates)
 
 
 def refresh_monthly_sales_after_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:

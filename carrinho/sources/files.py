@@ -9,10 +9,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carrinho.sources.csv_records import read_csv_records
+
 SAVE_MODES = ("overwrite", "append", "error", "errorifexists", "ignore")
 
 
@@ -45,51 +47,67 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{object_store_uri(folder.rstrip('/'))}/{name}.parquet")
 
 
+def scan_csv_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Read headered CSV with every column as text, bound by the header names of each file.
+
+    Fields in double quotes may hold commas, doubled quotes and line breaks; a
+    file is nevertheless read by many tasks. A column that a file lacks is null
+    there. Options are those of Spark's CSV reader for single records.
+    """
+    opts = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"} | options
+    records, headers = read_csv_records(spark, object_store_uri(path), opts["sep"], opts["quote"])
+    if not headers:
+        raise ValueError(f"{path}: no CSV header")
+    parsed = records
+    for layout, header in enumerate(headers):
+        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
+        fields = F.from_csv("record", schema.simpleString()[len("struct<") : -1].replace(":", " "), opts)
+        parsed = parsed.withColumn(f"_{layout}", F.when(F.col("layout") == layout, fields))
+    columns = {}
+    for layout, header in enumerate(headers):
+        for place, name in enumerate(header):
+            columns.setdefault(name, {}).setdefault(layout, F.col(f"_{layout}.c{place}"))
+    return parsed.select(*[F.coalesce(*found.values()).alias(name) for name, found in columns.items()])
+
+
+#: Types that inference tries, narrowest first.
+INFERRED_TYPES = ("int", "bigint", "double", "timestamp_ntz", "boolean")
+
+
 def scan_csv_inferred(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Ingest a headered, comma-separated file with inferred column types.
+    """Ingest headered, comma-separated files with inferred column types.
 
-    Inference costs one extra pass over the data and reads zip prefixes such
-    as ``01001`` as numbers; prefer :func:`scan_csv_with_schema` in production.
+    A column gets the narrowest of ``INFERRED_TYPES`` that all its values fit
+    as they stand, else text. Inference costs one extra pass over the data and
+    reads zip prefixes such as ``01001`` as numbers; prefer
+    :func:`scan_csv_with_schema` in production.
     """
-    opts = {"header": "true", "inferSchema": "true", "sep": ","}
-    opts.update(options)
-    return spark.read.options(**opts).csv(object_store_uri(path))
+    text = scan_csv_text(spark, path, **options)
 
+    def fits(column: Column, kind: str) -> Column:
+        return F.bool_and(column.isNull() | ((column == F.trim(column)) & column.try_cast(kind).isNotNull()))
 
-def scan_csv_with_schema(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    multiline: bool = True,
-    **options: str,
-) -> DataFrame:
+    columns = [F.col(f"`{name}`") for name in text.columns]
+    checks = [F.array(*[fits(c, kind) for kind in INFERRED_TYPES], F.count(c) > 0).alias(f"_{i}") for i, c in enumerate(columns)]
+    found = text.agg(*checks).first()
+    typed = []
+    for name, column, (*fitting, filled) in zip(text.columns, columns, found):
+        kinds = [kind for kind, fit in zip(INFERRED_TYPES, fitting) if fit and filled]
+        typed.append((column.try_cast(kinds[0]) if kinds else column).alias(name))
+    return text.select(*typed)
+
+
+def scan_csv_with_schema(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
     """Read headered CSV with a supplied schema, binding columns by header name.
 
     Every column is read as text (so nothing is inferred and leading zeros
-    survive), matched to ``schema`` by the header's names, and cast with
-    strict ``try_cast`` semantics. Quoted fields may hold commas, doubled
-    quotes and line breaks. ``multiline`` makes each file one split; turn it
-    off for feeds known to have no embedded line breaks.
+    survive; see :func:`scan_csv_text`) and cast with strict ``try_cast``
+    semantics. Fails if no file has one of the columns.
     """
-    opts = {
-        "header": "true",
-        "sep": ",",
-        "quote": '"',
-        "escape": '"',
-        "multiLine": "true" if multiline else "false",
-        "mode": "PERMISSIVE",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    }
-    opts.update(options)
-    uri = object_store_uri(path)
-    header = spark.read.options(**opts).option("inferSchema", "false").csv(uri)
-    present = set(header.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
+    raw = scan_csv_text(spark, path, **options)
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV header lacks required columns: {missing}")
-    text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header.columns])
-    # Files whose header differs from the first one's fail instead of landing in the wrong columns.
-    raw = spark.read.options(**opts).option("enforceSchema", "false").schema(text_schema).csv(uri)
     return raw.select(
         *[
             (F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType)).alias(f.name)

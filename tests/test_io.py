@@ -1,11 +1,20 @@
 """Readers and writers: save modes, object-store paths, CSV round trips, table sinks."""
 
+import csv
+import datetime
+import random
+from collections import Counter
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carrinho.layout import FEED_SCHEMA
 from carrinho.sources.files import (
     object_store_uri,
+    scan_csv_inferred,
+    scan_csv_text,
     scan_csv_with_schema,
     scan_files,
     sink_files,
@@ -71,14 +80,55 @@ def test_csv_reader_binds_by_header_name(spark, scratch):
         scan_csv_with_schema(spark, f"{scratch}/csv2", FEED_SCHEMA)
 
 
-def test_csv_files_with_another_column_order_fail(spark, scratch):
-    from pyspark.sql import types as T
-
-    from carrinho.sources.files import scan_csv_with_schema
-
-    spark.createDataFrame([("1", "x")], "a string, b string").coalesce(1).write.option("header", "true").csv(f"{scratch}/in/1")
-    spark.createDataFrame([("y", "2")], "b string, a string").coalesce(1).write.option("header", "true").csv(f"{scratch}/in/2")
-    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
-    assert scan_csv_with_schema(spark, f"{scratch}/in/2", schema).collect() == [("2", "y")]
-    with pytest.raises(Exception, match="(?i)header"):
-        scan_csv_with_schema(spark, f"{scratch}/in/*", schema).collect()
+def test_csv_files_with_other_column_orders_are_bound_by_name(spark, scratch):
+    for n, text in enumerate(['a,b\n1,x\n,"y\n2"\n', '\ufeffb,extra,"a"\r\nz,e,3\r\n\r\n', "a,b\n4,w", "b\nalone\n"]):
+        Path(f"{scratch}/{n}.csv").write_text(text, newline="")
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
+    rows = scan_csv_with_schema(spark, scratch, schema).collect()
+    assert Counter(map(tuple, rows)) == Counter([(1, "x"), (None, "y\n2"), (3, "z"), (4, "w"), (None, "alone")])
+
+
+@pytest.fixture()
+def small_splits(spark):
+    settings = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_one_csv_file_is_read_by_many_tasks(spark, scratch, small_splits):
+    rng = random.Random(3)
+    parts = ["a", "é", " ", ",", '"', "\n", "\r\n", '\n"\n', "word"]
+    rows = [[str(i), "".join(rng.choice(parts) for _ in range(rng.randrange(40))), rng.choice(["", "x"])] for i in range(2_000)]
+    with open(f"{scratch}/one.csv", "w", newline="") as f:
+        csv.writer(f, lineterminator="\r\n").writerows([["id", "text", "more"], *rows])
+    read = scan_csv_text(spark, f"{scratch}/one.csv")
+    assert read.rdd.getNumPartitions() > 20
+    assert sorted(map(tuple, read.collect())) == sorted((i, t or None, m or None) for i, t, m in rows)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    with pytest.raises(Exception, match="split otherwise"):
+        read.select("*").collect()
+    Path(f"{scratch}/long.csv").write_text('id,text\n1,"' + "long\n" * 3_000 + '"\n')
+    with pytest.raises(ValueError, match="longer than a split"):
+        scan_csv_text(spark, f"{scratch}/long.csv")
+
+
+def test_inferred_types_and_values(spark, scratch):
+    text = """id,zip,big,price,at,flag,note,padded,nothing
+1,01001,5000000000,1.5,2024-01-02 03:04:05,true,"said ""hi"",\nthen left", 7,
+2,02002,1,2,2024-01-03 00:00:00,FALSE,,8,
+-3,,,,,,plain,9,
+"""
+    Path(f"{scratch}/in.csv").write_text(text)
+    read = scan_csv_inferred(spark, f"{scratch}/in.csv")
+    kinds = ["int", "int", "bigint", "double", "timestamp_ntz", "boolean", "string", "string", "string"]
+    assert [kind for _, kind in read.dtypes] == kinds
+    at = datetime.datetime
+    assert sorted(map(tuple, read.collect()), key=lambda r: r[0]) == [
+        (-3, None, None, None, None, None, "plain", "9", None),
+        (1, 1001, 5_000_000_000, 1.5, at(2024, 1, 2, 3, 4, 5), True, 'said "hi",\nthen left', " 7", None),
+        (2, 2002, 1, 2.0, at(2024, 1, 3), False, None, "8", None),
+    ]

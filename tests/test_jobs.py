@@ -10,6 +10,7 @@ from carrinho.operators.normalize import build_table
 from carrinho.plans import analytics, customers, sales, updates
 from carrinho.plans.etl import AUDIT_METRICS, clean_sales, run_etl
 from carrinho.sources.files import read_table
+from carrinho.sources.versions import publish_tables, published_tables
 
 
 def test_run_etl_twice_gives_same_counts_and_keys(spark, small_dir, scratch):
@@ -25,16 +26,14 @@ def test_run_etl_twice_gives_same_counts_and_keys(spark, small_dir, scratch):
 def test_upserts_are_idempotent(spark, small_dir, scratch):
     feed = read_table(spark, small_dir, "order_feed")
     ups = read_table(spark, small_dir, "order_feed_updates")
-    path = f"{scratch}/orders"
-    build_table(clean_sales(feed), TABLES_BY_NAME["orders"]).write.parquet(path)
-    once = updates.upsert_orders(spark, path, ups, f"{scratch}/s1").collect()
-    twice = updates.upsert_orders(spark, path, ups, f"{scratch}/s2").collect()
+    publish_tables(spark, scratch, {n: build_table(clean_sales(feed), TABLES_BY_NAME[n]) for n in ("orders", "order_reviews")})
+    once = updates.upsert_orders(spark, scratch, ups).collect()
+    twice = updates.upsert_orders(spark, scratch, ups).collect()
     assert sorted(once) == sorted(twice)
-    rpath = f"{scratch}/reviews"
-    build_table(clean_sales(feed), TABLES_BY_NAME["order_reviews"]).write.parquet(rpath)
-    r1 = updates.upsert_reviews(spark, rpath, feed, ups, f"{scratch}/s3").collect()
-    r2 = updates.upsert_reviews(spark, rpath, feed, ups, f"{scratch}/s4").collect()
+    r1 = updates.upsert_reviews(spark, scratch, feed, ups).collect()
+    r2 = updates.upsert_reviews(spark, scratch, feed, ups).collect()
     assert sorted(r1) == sorted(r2)
+    assert sorted(published_tables(spark, scratch)["orders"].collect()) == sorted(twice)
 
 
 def test_items_by_month_round_trip(spark, small_dir, scratch):

@@ -3,11 +3,14 @@
 import os
 from datetime import datetime
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from carrinho.layout import TABLE_SPECS
 from carrinho.plans import addresses, analytics, delivery_risk, etl, sales, updates
 from carrinho.sources.files import read_table
+from carrinho.sources.versions import publish_tables, published_tables
 from tests.feed_rows import feed_df, line
 
 
@@ -68,10 +71,11 @@ def test_repair_returns_or_keeps_every_quarantined_row(spark, scratch):
             line("o7", "c7", 1, 1, "shipped"),
         ],
     )
-    etl.rejected_rows(feed).write.parquet(f"{scratch}/quarantine")
-    back = etl.repair_quarantine(spark, f"{scratch}/quarantine", f"{scratch}/staging").collect()
-    assert {r.order_id: r.sales_price for r in back} == {"o1": 9.0, "o2": 9.0, "o3": 12.5}
-    left = {r.order_id: (r.order_status, r.price, r.reject_reason) for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    publish_tables(spark, scratch, {"quarantine": etl.rejected_rows(feed)})
+    for _ in range(2):  # the second run finds nothing more and loses nothing
+        back = etl.repair_quarantine(spark, scratch).collect()
+        assert {r.order_id: r.sales_price for r in back} == {"o1": 9.0, "o2": 9.0, "o3": 12.5}
+    left = {r.order_id: (r.order_status, r.price, r.reject_reason) for r in published_tables(spark, scratch)["quarantine"].collect()}
     assert left == {
         "o4": ("shipped", "1,234", "missing_required"),
         "o5": ("shipped", "9", "missing_required"),
@@ -79,17 +83,52 @@ def test_repair_returns_or_keeps_every_quarantined_row(spark, scratch):
     }
 
 
+def _same(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def test_applying_the_same_updates_twice_moves_no_key(spark, medium_dir, scratch):
     feed, ups = read_table(spark, medium_dir, "order_feed"), read_table(spark, medium_dir, "order_feed_updates")
-    etl.ingest_and_normalize(feed, f"{scratch}/tables", f"{scratch}/cleaned")
-    first = updates.apply_updates_to_tables(spark, f"{scratch}/tables", feed, ups, f"{scratch}/a").collect()
-    again = updates.apply_updates_to_tables(spark, f"{scratch}/tables", feed, ups, f"{scratch}/b").collect()
+    publish_tables(spark, scratch, etl.normalized_tables(etl.clean_sales(feed)))
+    first = updates.apply_updates_to_tables(spark, scratch, feed, ups).collect()
+    again = updates.apply_updates_to_tables(spark, scratch, feed, ups).collect()
     assert any(r.added_keys or r.removed_keys for r in first)
     assert [(r.table_name, 0, 0, r.row_count) for r in first] == [tuple(r) for r in again]
-    whole = etl.normalized_tables(etl.clean_sales(updates.merge_updates(feed, ups)))
-    for name, table in whole.items():
-        stored = spark.read.parquet(f"{scratch}/tables/{name}")
-        assert stored.exceptAll(table).isEmpty() and table.exceptAll(stored).isEmpty(), name
+    whole, stored = etl.normalized_tables(etl.clean_sales(updates.merge_updates(feed, ups))), published_tables(spark, scratch)
+    assert all(_same(stored[name], table) for name, table in whole.items())
+
+
+def test_a_run_stopped_at_any_write_leaves_the_earlier_tables_and_can_be_repeated(spark, small_dir, scratch, monkeypatch):
+    feed, ups = read_table(spark, small_dir, "order_feed"), read_table(spark, small_dir, "order_feed_updates")
+    before = etl.normalized_tables(etl.clean_sales(feed))
+    publish_tables(spark, scratch, before)
+    save, writes, last = DataFrameWriter.parquet, [], DataFrameWriter.json
+
+    def stops_at(n):
+        def parquet(self, path, *args, **options):
+            writes.append(path)
+            if len(writes) == n:
+                raise RuntimeError("stopped")
+            save(self, path, *args, **options)
+
+        return parquet
+
+    def no_switch(self, *args, **options):
+        raise RuntimeError("stopped")
+
+    for n in (1, 2, 3, 10, None):  # staged rows, the first and the last table, and the switch to the new version
+        writes.clear()
+        with monkeypatch.context() as broken:
+            broken.setattr(DataFrameWriter, "parquet", stops_at(n))
+            broken.setattr(DataFrameWriter, "json", no_switch)
+            with pytest.raises(RuntimeError, match="stopped"):
+                updates.apply_updates_to_tables(spark, scratch, feed, ups)
+        stored = published_tables(spark, scratch)
+        assert _same(stored["customers"], before["customers"]) and _same(stored["order_items"], before["order_items"])
+    assert DataFrameWriter.json is last
+    updates.apply_updates_to_tables(spark, scratch, feed, ups)
+    whole, stored = etl.normalized_tables(etl.clean_sales(updates.merge_updates(feed, ups))), published_tables(spark, scratch)
+    assert all(_same(stored[name], table) for name, table in whole.items())
 
 
 def test_monthly_refresh_leaves_untouched_months_alone(spark, scratch):
