@@ -73,6 +73,13 @@ def seller_scorecard(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def canceled_lines(feed: DataFrame, fulfilled: DataFrame, **columns: list[str]) -> DataFrame:
+    """Cancelled order lines, resolved like fulfilled ones; a line that is also ``fulfilled`` is left out."""
+    complete = drop_missing(parse_feed(feed), REQUIRED_COLUMNS)
+    canceled = sales_lines(complete.where(F.lower(strip_whitespace("status")) == "canceled"), **columns)
+    return canceled.join(fulfilled.select("order_id", "order_item_id"), ["order_id", "order_item_id"], "left_anti")
+
+
 def seller_scorecard_cancellations(feed: DataFrame) -> DataFrame:
     """Per (seller, purchase month): fulfilled sales beside cancelled lines, punctuality and review score.
 
@@ -83,10 +90,7 @@ def seller_scorecard_cancellations(feed: DataFrame) -> DataFrame:
     cleaned = clean_sales(feed)
     columns = {"extra_order": ["order_delivered_carrier_date"], "extra_line": ["shipping_limit_date"]}
     fulfilled = sales_lines(cleaned, **columns)
-    complete = drop_missing(parse_feed(feed), REQUIRED_COLUMNS)
-    canceled = sales_lines(complete.where(F.lower(strip_whitespace("status")) == "canceled"), **columns).join(
-        fulfilled.select("order_id", "order_item_id"), ["order_id", "order_item_id"], "left_anti"
-    )
+    canceled = canceled_lines(feed, fulfilled, **columns)
     lines = (
         fulfilled.withColumn("canceled", F.lit(False))
         .unionByName(canceled.withColumn("canceled", F.lit(True)))

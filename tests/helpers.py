@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["order_feed", "order_feed_updates", "zip_geolocation", "category_translation"]
+TABLES = ["order_feed", "order_feed_updates", "zip_geolocation", "category_translation", "events"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
