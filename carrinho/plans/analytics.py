@@ -9,10 +9,12 @@ from carrinho.functions.parse import month_start
 from carrinho.operators.graph import connected_components
 from carrinho.operators.sketches import approx_distinct, approx_quantiles, bernoulli_sample, heavy_hitters
 from carrinho.plans.etl import clean_sales, clean_sales_sql
-from carrinho.plans.sales import SALES_LINES_SQL, monthly_sales_totals, sales_by_category_month, sales_lines
+from carrinho.plans.sales import SALES_LINES_SQL, monthly_sales_totals, sales_by_category_month, sales_lines, with_month
 from carrinho.session import materialize, new_work_dir
 from carrinho.sources.files import read_table
 
+SUMMARY_PRECISION = 14  # sketches of up to 2**14 cells
+
 
 def approx_distinct_customers_by_month(lines: DataFrame) -> DataFrame:
     """Per purchase month: exact line count and a HyperLogLog estimate of distinct customers."""
@@ -22,6 +24,29 @@ def approx_distinct_customers_by_month(lines: DataFrame) -> DataFrame:
     )
 
 
+def store_month_summaries(lines: DataFrame, path: str) -> None:
+    """Store one sketch of the customers of each month in ``lines``, replacing those months alone."""
+    sketches = with_month(lines).groupBy("month").agg(F.hll_sketch_agg("customer_unique_id", F.lit(SUMMARY_PRECISION)).alias("customers"))
+    sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+
+
+def distinct_customers_by_period(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated distinct customers of every range of months, from the stored summaries alone (error about 1 %).
+
+    A summary is a few kilobytes, whatever the number of lines. For each first
+    month, one pass over the later ones merges them step by step.
+    """
+    stored = spark.read.schema("customers binary, month date").parquet(path)
+    months = F.broadcast(stored.agg(F.collect_list("month").alias("months")))  # calendar months
+    starts = stored.join(months).select(
+        F.explode(F.filter("months", lambda m: m <= F.col("month"))).alias("from_month"), F.col("month").alias("to_month"), "customers"
+    )
+    upto = Window.partitionBy("from_month").orderBy("to_month")
+    merged = starts.withColumn("merged", F.hll_union_agg("customers").over(upto))
+    estimate = F.coalesce(F.hll_sketch_estimate("merged").cast("double"), F.lit(0.0))
+    return merged.select("from_month", "to_month", estimate.alias("approx_customers"))
+
+
 def approx_price_percentiles_by_category(lines: DataFrame) -> DataFrame:
     """Per English category: lines and approximate median and 90th percentile price."""
     q = (
@@ -267,6 +292,13 @@ def approx_distinct_customers_by_month_job(spark: SparkSession, data_dir: str) -
     return approx_distinct_customers_by_month(_lines(spark, data_dir))
 
 
+def distinct_customers_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the summaries of all months, then answer every range from them."""
+    path = new_work_dir(spark, "month_summaries")
+    store_month_summaries(_lines(spark, data_dir), path)
+    return distinct_customers_by_period(spark, path)
+
+
 def approx_price_percentiles_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_price_percentiles_by_category(_lines(spark, data_dir))
 
@@ -326,8 +358,8 @@ FROM p JOIN s sa ON sa.c = p.category_a JOIN s sb ON sb.c = p.category_b, n
 _MONTHLY = """monthly AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, sum(sales_price) AS revenue
                 FROM lines GROUP BY 1)"""
 
-NEXT_MONTH_SALES_FORECAST_SQL = f"""
-WITH lines AS ({SALES_LINES_SQL}), {_MONTHLY},
+NEXT_MONTH_SALES_FORECAST_BODY = f"""
+WITH {_MONTHLY},
 span AS (SELECT min(month) AS lo, max(month) AS hi FROM monthly),
 pts AS (SELECT date_diff('month', span.lo, month) AS t, revenue FROM monthly, span),
 fit AS (SELECT count(*) AS months_used,
@@ -339,6 +371,7 @@ SELECT CAST(span.hi + INTERVAL 1 MONTH AS DATE) AS forecast_month,
        slope, intercept, months_used
 FROM fit, span WHERE months_used > 0
 """
+NEXT_MONTH_SALES_FORECAST_SQL = f"WITH lines AS ({SALES_LINES_SQL}) {NEXT_MONTH_SALES_FORECAST_BODY}"
 
 SALES_FORECAST_BACKTEST_SQL = f"""
 WITH lines AS ({SALES_LINES_SQL}), {_MONTHLY},

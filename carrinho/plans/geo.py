@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrinho.functions.geo import haversine_km, in_country_box
+from carrinho.functions.geo import COUNTRY_LAT_RANGE, EARTH_RADIUS_KM, haversine_km, in_country_box
 from carrinho.functions.parse import zip_key
 from carrinho.functions.text import nfc
 from carrinho.plans.etl import CLEAN_SALES_SQL, clean_sales
+from carrinho.session import materialize
 from carrinho.sources.files import read_table
 
 
@@ -81,6 +84,37 @@ def zip_coverage_gaps(cleaned: DataFrame, centroids: DataFrame) -> DataFrame:
     return per_key.join(centroids.select("zip_key"), "zip_key", "left_anti").select("side", "zip_key", "lines")
 
 
+def nearby_zips(places: DataFrame, others: DataFrame, km: float) -> DataFrame:
+    """(zip_key, other_key, distance_km) of zip centres at most ``km`` apart.
+
+    Centres are filed in a grid whose cells are at least ``km`` wide anywhere
+    in the country, so a centre has its neighbours in its own cell and the
+    eight around it.
+    """
+    lat_step = math.degrees(km / EARTH_RADIUS_KM) * 1.001
+    lng_step = lat_step / math.cos(math.radians(max(map(abs, COUNTRY_LAT_RANGE)) + lat_step))
+    cell = [F.floor(F.col("lat") / lat_step).alias("_y"), F.floor(F.col("lng") / lng_step).alias("_x")]
+    around = F.array(*[F.struct(F.lit(y).alias("dy"), F.lit(x).alias("dx")) for y in (-1, 0, 1) for x in (-1, 0, 1)])
+    filed = others.select(F.col("zip_key").alias("other_key"), F.col("lat").alias("_lat"), F.col("lng").alias("_lng"), *cell)
+    filed = filed.select("other_key", "_lat", "_lng", "_y", "_x", F.inline(around)).withColumns(
+        {"_y": F.col("_y") + F.col("dy"), "_x": F.col("_x") + F.col("dx")}
+    )
+    pairs = places.select("zip_key", "lat", "lng", *cell).join(filed, ["_y", "_x"])
+    distance = haversine_km(F.col("lat"), F.col("lng"), F.col("_lat"), F.col("_lng"))
+    return pairs.select("zip_key", "other_key", distance.alias("distance_km")).where(F.col("distance_km") <= km)
+
+
+def sellers_near_customer_zips(cleaned: DataFrame, centroids: DataFrame, km: float = 100.0) -> DataFrame:
+    """Sellers at most ``km`` from each customer zip prefix, by the centres of the prefixes."""
+    centroids = materialize(centroids.select("zip_key", "lat", "lng"))  # one row per zip prefix
+    customers = cleaned.where("customer_zip_code_prefix is not null").select(zip_key("customer_zip_code_prefix").alias("zip_key"))
+    sellers = cleaned.where("seller_id is not null").groupBy("seller_id").agg(F.min("seller_zip_code_prefix").alias("zip"))
+    sellers = sellers.select("seller_id", zip_key("zip").alias("other_key"))
+    of_sellers = centroids.join(sellers.select(F.col("other_key").alias("zip_key")), "zip_key", "left_semi")
+    pairs = nearby_zips(centroids.join(customers, "zip_key", "left_semi"), of_sellers, km)
+    return pairs.join(sellers, "other_key").select(F.col("zip_key").alias("customer_zip"), "seller_id", "distance_km")
+
+
 def customer_seller_distance(cleaned: DataFrame, centroids: DataFrame) -> DataFrame:
     """Per seller: lines with both zip centres known, and mean and max great-circle distance in km.
 
@@ -111,6 +145,11 @@ def clean_geolocation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_geolocation(read_table(spark, data_dir, "zip_geolocation"))
 
 
+def sellers_near_customer_zips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    cleaned = clean_sales(read_table(spark, data_dir, "order_feed"))
+    return sellers_near_customer_zips(cleaned, zip_centroids(read_table(spark, data_dir, "zip_geolocation")))
+
+
 def customer_seller_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = clean_sales(read_table(spark, data_dir, "order_feed"))
     return customer_seller_distance(cleaned, zip_centroids(read_table(spark, data_dir, "zip_geolocation")))
@@ -170,3 +209,15 @@ d AS (SELECT seller_id, 2 * 6371.0 * asin(least(1.0, sqrt(
       ))) AS km FROM j)
 SELECT seller_id, count(*) AS lines, avg(km) AS avg_km, max(km) AS max_km FROM d GROUP BY seller_id
 """
+
+SELLERS_NEAR_CUSTOMER_ZIPS_SQL = f"""
+WITH {_ZIPS_CTE},
+c AS (SELECT DISTINCT {zip_key_sql('customer_zip_code_prefix')} AS zip_key FROM clean_sales WHERE customer_zip_code_prefix IS NOT NULL),
+s AS (SELECT seller_id, min(seller_zip_code_prefix) AS z FROM clean_sales WHERE seller_id IS NOT NULL GROUP BY 1),
+p AS (SELECT a.zip_key AS customer_zip, s.seller_id, a.lat AS clat, a.lng AS clng, b.lat AS slat, b.lng AS slng
+      FROM c JOIN cen a USING (zip_key), s JOIN cen b ON b.zip_key = {zip_key_sql('s.z')}),
+d AS (SELECT customer_zip, seller_id, 2 * 6371.0 * asin(least(1.0, sqrt(
+        pow(sin(radians(slat - clat) / 2), 2) + cos(radians(clat)) * cos(radians(slat)) * pow(sin(radians(slng - clng) / 2), 2)
+      ))) AS distance_km FROM p)
+SELECT * FROM d WHERE distance_km <= 100
+"""

@@ -437,14 +437,15 @@ FROM lines GROUP BY 1
 """
 MONTHLY_SALES_TOTALS_SQL = _with_lines(MONTHLY_SALES_BODY)
 
-SALES_CUBE_SQL = _with_lines("""
+SALES_CUBE_BODY = """
 SELECT month, customer_state, product_category_name_english, grouping(month) = 1 AS all_months,
        grouping(customer_state) = 1 AS all_states, grouping(product_category_name_english) = 1 AS all_categories,
        count(DISTINCT order_id) AS orders, count(DISTINCT customer_unique_id) AS customers, count(*) AS lines,
        sum(sales_price) AS revenue, coalesce(sum(freight_value), 0.0) AS freight
 FROM (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM lines) l
 GROUP BY CUBE (month, customer_state, product_category_name_english) HAVING count(*) > 0
-""")
+"""
+SALES_CUBE_SQL = _with_lines(SALES_CUBE_BODY)
 
 SALES_BY_CATEGORY_MONTH_SQL = _with_lines("""
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, product_category_name_english,

@@ -13,7 +13,7 @@ extracts again gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carrinho.functions.parse import month_start
@@ -97,7 +97,7 @@ def changed_sales(feed: DataFrame, updates: DataFrame) -> DataFrame:
     return clean_sales(before.unionByName(latest_versions(updates).select(*FEED_COLUMN_NAMES)))
 
 
-def _staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to a new work folder, for several reads of some of its columns."""
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
@@ -136,8 +136,8 @@ def apply_updates_to_tables(spark: SparkSession, root: str, feed: DataFrame, upd
     leads to the same tables.
     """
     stored = published_tables(spark, root)
-    merged = _staged(clean_sales(merge_updates(feed, updates)), "merged")
-    changed = _staged(changed_sales(feed, updates), "changed")
+    merged = staged(clean_sales(merge_updates(feed, updates)), "merged")
+    changed = staged(changed_sales(feed, updates), "changed")
     refreshed = run_concurrently(lambda spec: refreshed_table(spec, stored[spec.name], merged, changed), TABLE_SPECS)
     tables = {spec.name: table for spec, (table, _, _) in zip(TABLE_SPECS, refreshed)}
     published = publish_tables(spark, root, stored | tables)
@@ -157,7 +157,7 @@ def upsert_reviews(spark: SparkSession, root: str, feed: DataFrame, updates: Dat
     """
     name = "order_reviews"
     stored = published_tables(spark, root)
-    changed = _staged(changed_sales(feed, updates).select(*TABLES_BY_NAME[name].source_columns), "changed")
+    changed = staged(changed_sales(feed, updates).select(*TABLES_BY_NAME[name].source_columns), "changed")
     merged = clean_sales(merge_updates(feed, updates))
     table, _, _ = refreshed_table(TABLES_BY_NAME[name], stored[name], merged, changed)
     return publish_tables(spark, root, stored | {name: table})[name]
@@ -181,6 +181,47 @@ def refresh_monthly_sales(spark: SparkSession, monthly_path: str, feed: DataFram
     return read_monthly(spark, monthly_path)
 
 
+def monthly_sales_restatements(feed: DataFrame, updates: DataFrame) -> DataFrame:
+    """Monthly sales as they stood at the end of each month in which extracts came.
+
+    Every version of an order is resolved once and counts from the month that
+    brought it until the month that brought the next. ``known_share`` compares
+    the revenue with what is known now.
+    """
+    seen = dedupe_updates(updates).withColumn("as_of", month_start("extracted_at"))
+    months = [r["as_of"] for r in seen.select("as_of").distinct().orderBy("as_of").collect()]  # calendar months
+    schema = "month date, as_of_month date, orders bigint, lines bigint, revenue double, known_share double"
+    if not months:
+        return feed.sparkSession.createDataFrame([], schema)
+    never = F.lit("9999-12-31").cast("date")
+    per_month = seen.where(F.col("order_id").isNotNull()).groupBy("order_id", "as_of").agg(F.max("extracted_at").alias("extracted_at"))
+    following = F.lead("as_of").over(Window.partitionBy("order_id").orderBy("as_of"))  # a row per month of the order
+    versions = materialize(per_month.withColumn("_until", F.coalesce(following, never)))
+    newer = seen.join(versions, ["order_id", "as_of", "extracted_at"]).withColumn("_from", F.col("as_of"))
+    first = versions.groupBy("order_id").agg(F.min("as_of").alias("_until"))
+    older = feed.join(first, "order_id", "left").withColumns({"_until": F.coalesce("_until", never), "_from": F.lit(months[0])})
+    tagged = [
+        part.withColumn("order_id", F.concat("order_id", F.lit(f"/{name}/"), F.col("_from").cast("string"))).select(
+            *FEED_COLUMN_NAMES, "_from", "_until"
+        )
+        for name, part in (("feed", older.where("_until > _from")), ("update", newer))
+    ]
+    lines = sales_lines(clean_sales(tagged[0].unionByName(tagged[1])), extra_order=["_from", "_until"])
+    totals = lines.groupBy(month_start("order_date").alias("month"), "_from", "_until").agg(
+        F.count_distinct("order_id").alias("orders"), F.count("*").alias("lines"), F.sum("sales_price").alias("revenue")
+    )
+    valid = F.filter(
+        F.array(*map(F.lit, months)), lambda m: (m >= F.col("_from")) & (m < F.col("_until")) & (m >= F.col("month"))
+    )
+    known = (
+        totals.withColumn("as_of_month", F.explode(valid))
+        .groupBy("month", "as_of_month")
+        .agg(*[F.sum(c).alias(c) for c in ("orders", "lines", "revenue")])
+    )
+    now = F.max(F.when(F.col("as_of_month") == months[-1], F.col("revenue"))).over(Window.partitionBy("month"))
+    return known.withColumn("known_share", F.try_divide("revenue", now))
+
+
 def write_monthly(monthly: DataFrame, path: str) -> None:
     monthly.write.mode("overwrite").partitionBy("month").parquet(path)
 
@@ -234,10 +275,14 @@ def apply_updates_to_tables_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Publish the eight tables of the feed, then apply the update extracts to all of them."""
     feed, updates = _inputs(spark, data_dir)
     root = new_work_dir(spark, "apply_updates")
-    publish_tables(spark, root, normalized_tables(_staged(clean_sales(feed), "cleaned")))
+    publish_tables(spark, root, normalized_tables(staged(clean_sales(feed), "cleaned")))
     return apply_updates_to_tables(spark, root, feed, updates)
 
 
+def monthly_sales_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_sales_restatements(*_inputs(spark, data_dir))
+
+
 def refresh_monthly_sales_after_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write monthly totals from the feed, then refresh the months the extracts touch."""
     feed, updates = _inputs(spark, data_dir)
@@ -297,3 +342,23 @@ def _key_moves_sql(spec: TableSpec) -> str:
 APPLY_UPDATES_TO_TABLES_SQL = f"WITH before AS ({CLEAN_SALES_SQL}), clean_sales AS ({clean_sales_sql(_MERGED)})\n" + (
     "\nUNION ALL\n".join(_key_moves_sql(spec) for spec in TABLE_SPECS)
 )
+
+_AS_OF_FEED = f"""(
+WITH u AS (SELECT DISTINCT * FROM order_feed_updates),
+m AS (SELECT DISTINCT CAST(date_trunc('month', extracted_at) AS DATE) AS as_of FROM u),
+v AS (SELECT m.as_of, u.order_id, max(u.extracted_at) AS extracted_at FROM m JOIN u ON u.extracted_at < m.as_of + INTERVAL 1 MONTH
+      WHERE u.order_id IS NOT NULL GROUP BY 1, 2)
+SELECT m.as_of, {_FEED_COLS} FROM m, order_feed f WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.as_of = m.as_of AND v.order_id = f.order_id)
+UNION ALL SELECT v.as_of, {", ".join(f"u.{c}" for c in FEED_COLUMN_NAMES)} FROM u JOIN v USING (order_id, extracted_at)
+) merged"""
+
+MONTHLY_SALES_RESTATEMENTS_SQL = f"""
+WITH c AS ({clean_sales_sql(_AS_OF_FEED, ["as_of"])}),
+o AS (SELECT as_of, order_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS month FROM c GROUP BY 1, 2),
+l AS (SELECT as_of, order_id, order_item_id, min(sales_price) AS price FROM c WHERE order_item_id IS NOT NULL GROUP BY 1, 2, 3),
+t AS (SELECT month, as_of AS as_of_month, count(DISTINCT order_id) AS orders, count(*) AS lines, sum(price) AS revenue
+      FROM l JOIN o USING (as_of, order_id) WHERE month <= as_of GROUP BY 1, 2),
+n AS (SELECT month, revenue AS now FROM t
+      WHERE as_of_month = (SELECT date_trunc('month', max(extracted_at)) FROM order_feed_updates))
+SELECT t.*, revenue / nullif(now, 0) AS known_share FROM t LEFT JOIN n USING (month)
+"""

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carrinho.functions.parse import strip_whitespace
 from carrinho.layout import FEED_SCHEMA, UPDATE_SCHEMA
-from carrinho.plans.etl import clean_sales, clean_sales_sql
+from carrinho.plans.etl import clean_sales, clean_sales_sql, parse_feed, parsed_feed_sql
 from carrinho.session import new_work_dir
 
 
@@ -165,6 +166,73 @@ def current_seller_revenue(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def handover_state_stream(updates: DataFrame) -> DataFrame:
+    """Per order, its sellers' shipping limits and what each extract said of the hand-over.
+
+    An order's state has one entry per distinct extract and seller, so re-sent
+    rows do not add to it. Rows without an order only tell the time.
+    """
+    known = F.col("order_id").isNotNull()
+    ended = F.coalesce(F.lower(strip_whitespace("status")).isin("canceled", "unavailable"), F.lit(False))
+    limit = F.struct("seller_id", F.col("shipping_limit_date").alias("shipping_limit"))
+    report = F.struct("extracted_at", F.col("order_delivered_carrier_date").alias("handed_over_at"), ended.alias("ended"))
+    return parse_feed(updates).groupBy("order_id").agg(
+        F.collect_set(F.when(known & F.col("seller_id").isNotNull() & F.col("shipping_limit_date").isNotNull(), limit)).alias("limits"),
+        F.collect_set(F.when(known, report)).alias("reports"),
+        F.max("extracted_at").alias("latest"),
+    )
+
+
+def stream_overdue_handovers(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Follow the hand-over of every order; each batch logs the orders it changed."""
+    stream = read_stream(spark, source, UPDATE_SCHEMA, file_glob, max_files_per_trigger)
+    writer = (
+        handover_state_stream(stream)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, bid: _write_batch(df, bid, output))
+    )
+    return _run(writer, available_now)
+
+
+def current_overdue_handovers(spark: SparkSession, output: str) -> DataFrame:
+    """Alerts as of the latest extract: sellers not known to have handed an order over by their shipping limit.
+
+    An alert appears once extracts are newer than the limit. Only what was
+    extracted by the limit decides, so a late row can raise or withdraw it.
+    """
+    log = spark.read.schema(
+        "order_id string, limits array<struct<seller_id: string, shipping_limit: timestamp_ntz>>, "
+        "reports array<struct<extracted_at: timestamp_ntz, handed_over_at: timestamp_ntz, ended: boolean>>, "
+        "latest timestamp_ntz, batch_id bigint"
+    ).parquet(output)
+    orders = log.where("order_id is not null").groupBy("order_id").agg(
+        F.max_by(F.struct("limits", "reports"), "batch_id").alias("state")
+    )
+    pairs = orders.select("order_id", F.col("state.reports").alias("reports"), F.inline("state.limits"))
+    pairs = pairs.groupBy("order_id", "seller_id").agg(
+        F.min("shipping_limit").alias("shipping_limit"), F.any_value("reports").alias("reports")
+    )
+    in_time = F.filter("reports", lambda r: r["extracted_at"] <= F.col("shipping_limit"))
+    settled = F.exists("in_time", lambda r: r["ended"] | F.coalesce(r["handed_over_at"] <= F.col("shipping_limit"), F.lit(False)))
+    now = F.broadcast(log.agg(F.max("latest").alias("now")))  # one row
+    return (
+        pairs.join(now)
+        .where("shipping_limit < now")
+        .withColumn("in_time", in_time)
+        .where((F.size("in_time") > 0) & ~settled)
+        .select("order_id", "seller_id", "shipping_limit", F.array_min("reports.handed_over_at").alias("handed_over_at"))
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of Parquet tables: stream the folder's file to the end.
 # ---------------------------------------------------------------------------
@@ -193,6 +261,12 @@ def stream_seller_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_seller_revenue(spark, f"{work}/log")
 
 
+def stream_overdue_handovers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_overdue_handovers")
+    stream_overdue_handovers(spark, _table(data_dir, "order_feed_updates"), f"{work}/log", f"{work}/checkpoint")
+    return current_overdue_handovers(spark, f"{work}/log")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect): the streams' final results over the whole input.
 # ---------------------------------------------------------------------------
@@ -209,3 +283,17 @@ WITH l AS (SELECT order_id, order_item_id, min(seller_id) AS seller_id, min(sale
            FROM ({clean_sales_sql()}) c WHERE order_item_id IS NOT NULL GROUP BY 1, 2)
 SELECT seller_id, count(*) AS lines, sum(sales_price) AS revenue FROM l WHERE seller_id IS NOT NULL GROUP BY 1
 """
+
+STREAM_OVERDUE_HANDOVERS_SQL = f"""
+WITH u AS (SELECT *, coalesce(lower(trim(status)) IN ('canceled', 'unavailable'), false) AS ended
+           FROM ({parsed_feed_sql('order_feed_updates', ['extracted_at'])}) p WHERE order_id IS NOT NULL),
+p AS (SELECT order_id, seller_id, min(shipping_limit_date) AS shipping_limit FROM u
+      WHERE seller_id IS NOT NULL AND shipping_limit_date IS NOT NULL GROUP BY 1, 2)
+SELECT order_id, p.seller_id, shipping_limit, min(order_delivered_carrier_date) AS handed_over_at
+FROM p JOIN u USING (order_id)
+WHERE shipping_limit < (SELECT max(extracted_at) FROM order_feed_updates)
+GROUP BY 1, 2, 3
+HAVING count(*) FILTER (WHERE u.extracted_at <= shipping_limit) > 0
+   AND count(*) FILTER (WHERE u.extracted_at <= shipping_limit
+                          AND (ended OR coalesce(order_delivered_carrier_date <= shipping_limit, false))) = 0
+"""
