@@ -75,18 +75,6 @@ def filter_valid_status(df: DataFrame, column: str, statuses: Sequence[str]) ->
     return df.where(F.col(column).isin(list(statuses)))
 
 
-def reject_reason(df: DataFrame, required: Sequence[str], status_column: str, statuses: Sequence[str]) -> Column:
-    """'missing_required', 'invalid_status' or NULL (kept) for each parsed row.
-
-    A row failing both rules counts once, as missing.
-    """
-    return (
-        F.when(any_missing(df, required), F.lit("missing_required"))
-        .when(~status_is_valid(status_column, statuses), F.lit("invalid_status"))
-        .otherwise(F.lit(None).cast("string"))
-    )
-
-
 def audit_columns(parsed: DataFrame, required: Sequence[str], status_column: str, statuses: Sequence[str]) -> list[Column]:
     """Aggregates input_rows, missing_required_rows, invalid_status_rows, output_rows.
 

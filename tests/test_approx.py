@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from carrinho.plans import analytics, sales
 from tests.helpers import duck
@@ -28,6 +29,19 @@ def test_distinct_customers_within_five_percent(spark, medium_dir, exact):
         assert abs(r.approx_customers - want[r.month]) <= 0.05 * want[r.month]
 
 
+def test_distinct_customers_of_any_period_come_from_stored_months(spark, medium_dir, exact, scratch):
+    lines = sales.sales_lines_enriched_job(spark, medium_dir)
+    months = [m for (m,) in exact.execute("SELECT DISTINCT CAST(date_trunc('month', order_date) AS DATE) FROM lines ORDER BY 1").fetchall()]
+    analytics.store_month_summaries(lines, scratch)
+    analytics.store_month_summaries(lines.where(F.date_trunc("month", "order_date") == F.lit(months[3])), scratch)  # one again
+    got = {(r.from_month, r.to_month): r.approx_customers for r in analytics.distinct_customers_by_period(spark, scratch).collect()}
+    assert set(got) == {(a, b) for a in months for b in months if a <= b}
+    for a, b in [(months[0], months[0]), (months[0], months[-1]), (months[3], months[9]), (months[-2], months[-1])]:
+        count = "SELECT count(DISTINCT customer_unique_id) FROM lines WHERE CAST(date_trunc('month', order_date) AS DATE) BETWEEN ? AND ?"
+        want = exact.execute(count, [a, b]).fetchall()[0][0]
+        assert abs(got[a, b] - want) <= 0.05 * want
+
+
 def test_price_percentiles_within_rank_bound(spark, medium_dir, exact):
     prices = {}
     for c, p in exact.execute(

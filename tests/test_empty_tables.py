@@ -12,6 +12,7 @@ NO_SQL = [
     analytics.approx_price_percentiles_by_category_job,
     analytics.approx_top_products_job,
     analytics.stratified_order_sample_job,
+    analytics.distinct_customers_by_period_job,
     analytics.seasonal_sales_forecast_job,
     customers.customer_kmeans_segments_job,
     delivery_risk.late_delivery_risk_job,

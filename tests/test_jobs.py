@@ -57,21 +57,32 @@ def test_kmeans_assigns_nearest_centre(spark, small_dir):
     assert (nearest == seg.segment.to_numpy()).mean() > 0.95
 
 
-def test_seasonal_forecast_reduces_to_trend_without_seasonality(spark):
-    # Made-up monthly lines on a perfect straight line: the seasonal index must be 1.
+def _monthly_lines(spark, revenue, first_month=0):
+    """One made-up line in each month from January 2021 on, with the given revenue."""
     rows = []
-    for m in range(24):
-        y, mo = 2022 + m // 12, m % 12 + 1
-        rows.append((f"o{m}", 1, f"{y}-{mo:02d}-15 10:00:00", 100.0 + 10 * m, 1.0))
+    for i, value in enumerate(revenue, first_month):
+        rows.append((f"o{i}", 1, f"{2021 + i // 12}-{i % 12 + 1:02d}-15 10:00:00", float(value), 1.0))
     schema = "order_id string, order_item_id int, ts string, sales_price double, freight_value double"
-    df = spark.createDataFrame(rows, schema).select(
+    return spark.createDataFrame(rows, schema).select(
         "order_id", "order_item_id", F.to_timestamp_ntz("ts").alias("order_date"), "sales_price", "freight_value"
     )
-    out = analytics.seasonal_sales_forecast(df).first()
+
+
+def test_seasonal_forecast_reduces_to_trend_without_seasonality(spark):
+    out = analytics.seasonal_sales_forecast(_monthly_lines(spark, [100 + 10 * m for m in range(24)])).first()
     assert math.isclose(out.seasonal_index, 1.0, rel_tol=1e-9)
     assert math.isclose(out.forecast_revenue, 100.0 + 10 * 24, rel_tol=1e-9)
 
 
+def test_seasonal_forecast_knows_the_yearly_peak(spark):
+    # November sells three times as much. The series ends before a November and before an ordinary month.
+    year = [100] * 10 + [300, 100]
+    peak = analytics.seasonal_sales_forecast(_monthly_lines(spark, (year * 4)[:46])).first()
+    plain = analytics.seasonal_sales_forecast(_monthly_lines(spark, (year * 4)[:44])).first()
+    assert str(peak.forecast_month) == "2024-11-01" and peak.seasonal_years == 3
+    assert 270 < peak.forecast_revenue < 330 and 85 < plain.forecast_revenue < 115
+
+
 def test_review_components_match_brute_force(spark, small_dir):
     cleaned = clean_sales(read_table(spark, small_dir, "order_feed"))
     got = {r.order_id: (r.component_id, r.component_size) for r in analytics.review_order_components(cleaned).collect()}

@@ -1,5 +1,7 @@
 """Streams resume after a stop without losing or doubling rows."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from carrinho.layout import UPDATE_SCHEMA
@@ -12,6 +14,7 @@ from carrinho.streaming.feeds import (
     stream_daily_order_counts,
     stream_seller_revenue,
 )
+from tests.feed_rows import feed_df, line
 from tests.helpers import assert_same, duck
 
 
@@ -50,6 +53,23 @@ def test_running_metrics_resume_after_stop(spark, small_dir, scratch):
     )
 
 
+def test_overdue_handovers_follow_late_rows_and_resume(spark, scratch):
+    def extract(n, day, order="o1", **values):  # made-up extracts of orders due on the 10th
+        row = line(order, "c", 1, 1, "shipped", seller_id="s", shipping_limit_date="2023-05-10 00:00:00", **values)
+        return dict(row, change_id=n, extracted_at=datetime(2023, 5, day))
+
+    def alerts(*rows):
+        feed_df(spark, list(rows), updates=True).write.mode("append").parquet(f"{scratch}/in")
+        feeds.stream_overdue_handovers(spark, f"{scratch}/in", f"{scratch}/log", f"{scratch}/checkpoint")
+        return {(r.order_id, r.handed_over_at) for r in feeds.current_overdue_handovers(spark, f"{scratch}/log").collect()}
+
+    assert alerts(extract(1, 8), extract(2, 8, "o2")) == set()  # the limit lies ahead
+    assert alerts(extract(3, 12, None)) == {("o1", None), ("o2", None)}
+    handed = datetime(2023, 5, 9)
+    assert alerts(extract(4, 13, order_delivered_carrier_date=handed)) == {("o1", handed), ("o2", None)}
+    assert alerts(extract(5, 9, "o2", order_delivered_carrier_date=handed), extract(1, 8)) == {("o1", handed)}
+
+
 def test_jobs_stream_tables_stored_as_folders(spark, small_dir, scratch):
     for name in ("order_feed", "order_feed_updates"):
         read_table(spark, small_dir, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
