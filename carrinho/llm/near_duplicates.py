@@ -27,7 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from carrinho.llm.batches import mix, shingle_hashes, slices, words_of
 from carrinho.llm.hot_keys import hot_keys, join_dealt
@@ -83,17 +83,18 @@ def _fingerprints(docs: DataFrame, words: int, id: str, text: str) -> DataFrame:
 
 
 def _keys(texts: DataFrame) -> DataFrame:
-    """(key, id) for each of the keys of each text."""
-    schema = StructType([texts.schema["id"], StructField("keys", ArrayType(LongType()))])
+    """(key, id, size) for each of the keys of each text."""
+    schema = StructType([texts.schema["id"], texts.schema["size"], StructField("keys", ArrayType(LongType()))])
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw = b"".join(batch.column("signature").to_pylist())
             keys = chunk_keys(np.frombuffer(raw, np.uint16).reshape(-1, CHUNKS * PLACES))
             ends = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
-            yield pa.record_batch([batch.column("id"), pa.ListArray.from_arrays(ends, keys.ravel())], names=schema.names)
+            keys = pa.ListArray.from_arrays(ends, keys.ravel())
+            yield pa.record_batch([batch.column("id"), batch.column("size"), keys], names=schema.names)
 
-    return texts.select("id", "signature").mapInArrow(file, schema).select(F.explode("keys").alias("key"), "id")
+    return texts.select("id", "size", "signature").mapInArrow(file, schema).select(F.explode("keys").alias("key"), "id", "size")
 
 
 def _shingle_sets(docs: DataFrame, words: int, id: str, text: str) -> DataFrame:
@@ -153,26 +154,41 @@ def _block_links(percent: int):
     return link
 
 
-def _filed_with_hub(keys: DataFrame) -> DataFrame:
-    """(key, n, id, hub) of keys with ``n`` texts, for each but the hub, the text that shares most keys with others."""
-    shared_keys = materialize(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-    hot = hot_keys(shared_keys, "key", "n")
-    filed = materialize(join_dealt(keys, shared_keys, hot, "key", "id"))
+def _filed_with_hub(keys: DataFrame, percent: int, wanted: Column | None = None) -> DataFrame:
+    """(key, n, id, size, hub, alike) of the texts that share a key, but for the hub, which shares most with others.
+
+    ``alike`` tells whether the sizes of text and hub let them be similar. Of
+    keys with the same texts, one stays. ``wanted`` is an aggregate that tells
+    which keys matter.
+    """
+    texts = {"n": F.count("*"), "first": F.min("id"), "texts": F.bit_xor(F.xxhash64("id"))}
+    shared = keys.groupBy("key").agg(*[f.alias(c) for c, f in texts.items()], (F.lit(True) if wanted is None else wanted).alias("wanted"))
+    shared = materialize(shared.where("n > 1 and wanted").groupBy(*texts).agg(F.min("key").alias("key")).select("key", "n"))
+    hot = hot_keys(shared, "key", "n")
+    filed = materialize(join_dealt(keys.select("key", "id", "size"), shared, hot, "key", "id"))
     weight = filed.groupBy("id").agg(F.sum("n").alias("weight"))
-    hubs = filed.join(weight, "id").groupBy("key").agg(F.max_by("id", F.struct("weight", "id")).alias("hub"))
-    return join_dealt(filed, hubs, hot, "key", "id").where("id != hub")
+    hub = F.max_by(F.struct(F.col("id").alias("hub"), F.col("size").alias("hub_size")), F.struct("weight", "id"))
+    hubs = filed.join(weight, "id").groupBy("key").agg(hub.alias("_hub")).select("key", "_hub.*")
+    alike = _sizes_alike("size", "hub_size", percent).alias("alike")
+    return join_dealt(filed, hubs, hot, "key", "id").where("id != hub").select("key", "n", "id", "size", "hub", alike)
+
+
+def _sizes_alike(a: str, b: str, percent: int) -> Column:
+    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
 def _hot_hubs(pairs: DataFrame) -> DataFrame:
     return hot_keys(materialize(pairs.groupBy("hub").agg(F.count("*").alias("n"))), "hub", "n")
 
 
-def _compared(pairs: DataFrame, hot: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(hub, id, near): whether each text is as similar to its hub as asked."""
+def _compared(pairs: DataFrame, hot: DataFrame | None, sets: DataFrame, percent: int) -> DataFrame:
+    """(hub, id, near): whether each text is as similar to its hub as asked; sets are read for pairs that are ``alike``."""
     hub_sets = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
     near = _similar(shared, F.size("shingles"), F.size("hub_shingles"), percent)
-    return materialize(join_dealt(pairs.join(sets, "id"), hub_sets, hot, "hub", "id").select("hub", "id", near.alias("near")))
+    alike = pairs.where("alike").select("hub", "id").join(sets, "id")
+    compared = join_dealt(alike, hub_sets, hot, "hub", "id").select("hub", "id", near.alias("near"))
+    return materialize(compared.unionByName(pairs.where("not alike").select("hub", "id", F.lit(False).alias("near"))))
 
 
 def _families(compared: DataFrame) -> DataFrame:
@@ -184,48 +200,53 @@ def _families(compared: DataFrame) -> DataFrame:
     return compared.groupBy("hub").agg(*counts).where("size > 1 and unlike > 0")
 
 
-def _rare_shingle_keys(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, id) of the rarest shingles of each text, as many as its duplicates cannot all lack.
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(id, size, keys): the rarest shingles of each text, as many as its duplicates cannot all lack.
 
     Two sets that share ``percent`` of all their shingles miss less than the
     rest of either. In one order of all shingles, the first ones of both, one
     more than may be missed, so have one in common.
     """
-    bins = sets.select(F.explode("shingles").alias("s")).groupBy(F.col("s").bitwiseAND(_BINS - 1).alias("bin")).count()
+    bins = sets.select(F.explode("shingles").alias("s")).groupBy(F.col("s").bitwiseAND(_BINS - 1).alias("bin")).count().toArrow()
     counts = np.zeros(_BINS, np.int64)
-    for row in bins.collect():
-        counts[row["bin"]] = row["count"]
-    schema = StructType([sets.schema["id"], StructField("keys", ArrayType(LongType()))])
+    counts[bins.column("bin").to_numpy()] = bins.column("count").to_numpy()
+    schema = StructType([sets.schema["id"], StructField("size", IntegerType()), StructField("keys", ArrayType(LongType()))])
 
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = []
             for shingles in (s.values.to_numpy() for s in batch.column("shingles")):
                 most = len(shingles) - -(-len(shingles) * percent // 100) + 1
                 keys.append(shingles[np.lexsort((shingles, counts[shingles & (_BINS - 1)]))[:most]])
-            yield pa.record_batch([batch.column("id"), pa.array(keys, pa.list_(pa.int64()))], names=schema.names)
+            sizes = batch.column("shingles").value_lengths().cast(pa.int32())
+            yield pa.record_batch([batch.column("id"), sizes, pa.array(keys, pa.list_(pa.int64()))], names=schema.names)
 
-    return sets.select("id", "shingles").mapInArrow(file, schema).select(F.explode("keys").alias("key"), "id")
+    return sets.select("id", "shingles").mapInArrow(choose, schema)
 
 
 def _links(docs: DataFrame, texts: DataFrame, words: int, percent: int, id: str, text: str) -> DataFrame:
     """Links (src, dst) that connect the texts whose similarity reaches ``percent``."""
-    pairs = materialize(_filed_with_hub(_keys(texts)).select("hub", "id").distinct())
+    pairs = materialize(_filed_with_hub(_keys(texts), percent).select("hub", "id", "alike").distinct())
     wanted = pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct()
     sets = materialize(
         _shingle_sets(docs.join(wanted.withColumnRenamed("id", id), id, "left_semi"), words, id, text)
     )
     hot = _hot_hubs(pairs)
     first = _compared(pairs, hot, sets, percent)
-    open_texts = join_dealt(first, _families(first), hot, "hub", "id").select("id").distinct()
-    rare = materialize(_filed_with_hub(_rare_shingle_keys(materialize(sets.join(open_texts, "id", "left_semi")), percent)))
-    pairs = materialize(rare.select("hub", "id").distinct())
+    in_doubt = join_dealt(first, _families(first).select("hub"), hot, "hub", "id")
+    in_doubt = materialize(in_doubt.groupBy("id").agg(F.bool_or(~F.col("near")).alias("unlike")))
+    filed = materialize(_rare_shingles(sets, percent).join(in_doubt, "id")).select(
+        F.explode("keys").alias("key"), "id", "size", "unlike"
+    )
+    rare = materialize(_filed_with_hub(filed, percent, F.bool_or("unlike")))
+    pairs = materialize(rare.select("hub", "id", "alike").distinct())
     second = _compared(pairs, _hot_hubs(pairs), sets, percent)
 
     few = rare.where((F.col("n") > 2) & (F.col("n") <= _FEW))
-    unlike = few.join(second.where("not near"), ["hub", "id"]).select("key", F.col("id").alias("other"))
+    unlike = few.join(second.where("not near"), ["hub", "id"]).select("key", F.col("id").alias("other"), F.col("size").alias("other_size"))
+    pairs = unlike.join(few, "key").where((F.col("id") != F.col("other")) & _sizes_alike("size", "other_size", percent))
     pairs = materialize(
-        unlike.join(few, "key").where("id != other").select(F.least("id", "other").alias("hub"), F.greatest("id", "other").alias("id")).distinct()
+        pairs.select(F.least("id", "other").alias("hub"), F.greatest("id", "other").alias("id"), F.lit(True).alias("alike")).distinct()
     )
     third = _compared(pairs, _hot_hubs(pairs), sets, percent)
 
@@ -278,7 +299,7 @@ def near_duplicate_groups(
     worded = prints.where("n_shingles > 0 and id is not null")
     texts = materialize(
         worded.groupBy("set")
-        .agg(F.min(F.struct("id", "signature")).alias("first"), F.count("*").alias("n"))
+        .agg(F.min(F.struct("id", F.col("n_shingles").cast("int").alias("size"), "signature")).alias("first"), F.count("*").alias("n"))
         .select("set", "first.*", "n")
     )
     groups = connected_components(_links(docs, texts, words, percent, id, text))
