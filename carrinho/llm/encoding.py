@@ -38,6 +38,9 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        splitter = self._tokenizer.pre_tokenizer
+        if type(self._tokenizer.model).__name__ != "BPE" or splitter is None or b'"ByteLevel"' not in bytes(splitter.__getstate__()):
+            raise ValueError(f"{path}: only byte-pair tokenizers that split texts into words of bytes are supported")
         added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         if any(re.search(r"[\s.,]", content) for content in added):
             raise ValueError(f"{path}: added tokens with white space, full stops or commas are not supported")

@@ -123,8 +123,8 @@ def identify_languages(
     reach that score are returned, as they came. Short texts score low in their
     own language too, so below 100 characters the limit falls with the length.
     """
-    keep = list(docs.columns if keep is None else keep)
     extra = [StructField("lang_pred", StringType()), StructField("score", DoubleType())] if min_score is None else []
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in {field.name for field in extra}]
     schema = StructType([*[docs.schema[c] for c in keep], *extra])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -75,6 +75,16 @@ def test_encoder_gives_the_ids_of_whole_texts(name):
     assert {i: ids[offsets[i] : offsets[i + 1]].tolist() for i in texts} == _library_ids(name, texts)
 
 
+def test_other_tokenizers_are_refused(scratch):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({"a": 0}, unk_token="a"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(f"{scratch}/words.json")
+    with pytest.raises(ValueError, match="only byte-pair tokenizers"):
+        TextEncoder(f"{scratch}/words.json")
+
+
 def test_token_counts(docs, empty, texts):
     path = tokenizer_path("byte_bpe_50k.json")
     got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts.count_tokens(docs, path).collect()}
@@ -276,7 +286,8 @@ def test_hot_keys_join_in_many_tasks(spark):
             spark.conf.set(name, value)
     assert sorted((r.k, r.v, r.n, r.top) for r in joined) == sorted(map(tuple, want))
     assert max(Counter(r.task for r in joined).values()) < len(joined) / 4
-    assert hot_keys(groups.limit(0), "k", "n").count() == 0
+    assert hot_keys(groups.limit(0), "k", "n") is None
+    assert join_dealt(rows, groups, None, "k", "v").count() == len(want)
 
 
 def test_signatures_within_the_distance_share_a_key():
@@ -425,6 +436,8 @@ def test_languages_of_held_out_documents(spark, small_dir, docs, empty, texts):
     assert set(odd) == set(texts)
     assert all(odd[i].lang_pred == "und" and odd[i].score == 0 for i in (0, 1, 2, 3))
     assert all(0 <= r.score <= 1 for r in odd.values())
+    again = language_id.identify_languages(docs.withColumn("score", F.lit("x")), known)  # its own column gives way
+    assert again.columns == [*docs.columns, "lang_pred", "score"] and dict(again.dtypes)["score"] == "double"
     assert language_id.identify_languages(empty, known).count() == 0
     nothing = language_id.learn_languages(empty)
     assert {r.lang_pred for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
