@@ -10,6 +10,7 @@ text depends on that text alone, to the last bit.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, FloatType, IntegerType, StructField, StructType
 
 from carrinho.llm.batches import Words, slices, words_of
 
@@ -90,28 +91,34 @@ class NgramModel:
 
 
 def _sample_features(docs: DataFrame, text: str) -> DataFrame:
-    """(label, weight numbers, values) of labelled documents."""
+    """(label, counts, shares) of labelled documents; ``counts`` packs the weight numbers that occur and how often."""
     schema = StructType(
-        [StructField("label", IntegerType()), StructField("numbers", ArrayType(IntegerType())), StructField("values", ArrayType(FloatType()))]
+        [StructField("label", IntegerType()), StructField("counts", BinaryType()), StructField("shares", ArrayType(FloatType()))]
     )
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text, SLICE_BYTES):
             words = words_of(batch.column(text))
-            parts, shares = _features(words), _shares(words)
-            numbers, values = [], []
+            parts, packed = _features(words), []
             for i in range(batch.num_rows):
                 found = [np.unique(n[r[i] : r[i + 1]], return_counts=True) for n, r in parts]
-                numbers.append(np.concatenate([*[n for n, _ in found], np.arange(_SIZE - _SHARES, _SIZE)]).astype(np.int32))
-                values.append(np.concatenate([*[c / max(c.sum(), 1) for _, c in found], shares[i]]).astype(np.float32))
-            yield pa.record_batch(
-                [batch.column("label"), pa.array(numbers, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float32()))],
-                names=schema.names,
-            )
+                numbers, counts = (np.concatenate(some) for some in zip(*found))  # ascending: each part has its own range
+                packed.append(zlib.compress(np.concatenate([np.diff(numbers, prepend=0), counts]).astype("<u4").tobytes(), 1))
+            shares = pa.array(list(_shares(words)), pa.list_(pa.float32()))
+            yield pa.record_batch([batch.column("label"), pa.array(packed, pa.binary()), shares], names=schema.names)
 
     return docs.select("label", text).mapInArrow(features, schema)
 
 
+def _unpacked(counts: bytes, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(weight numbers, values) of a document."""
+    steps, counts = np.frombuffer(zlib.decompress(counts), "<u4").reshape(2, -1)
+    numbers = np.cumsum(steps, dtype=np.int32)
+    part = numbers >> _BITS
+    values = counts / np.bincount(part, counts, 3)[part]
+    return np.append(numbers, np.arange(_SIZE - _SHARES, _SIZE, dtype=np.int32)), np.append(values, shares).astype(np.float32)
+
+
 def _calibrate(score: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     """Slope and shift that make scores log-odds: Newton steps on the logistic loss, lightly held to slope 1."""
     x, theta, held = np.stack([score, np.ones_like(score)], 1), np.array([1.0, 0.0]), np.array([1.0, 1e-3])
@@ -141,8 +148,8 @@ def train_ngram_model(
     some = rows.orderBy(F.xxhash64(id), id, "label").limit(sample_rows)
     table = _sample_features(docs.select(id, text).join(F.broadcast(some), id), text).toArrow()
     y = table.column("label").to_numpy().astype(float)
-    numbers = [x.values.to_numpy() for x in table.column("numbers")]
-    values = [x.values.to_numpy() for x in table.column("values")]
+    packed = zip(table.column("counts").to_pylist(), table.column("shares").to_pylist())
+    numbers, values = map(list, zip(*[_unpacked(*row) for row in packed])) if len(y) else ([], [])
     weights, bias = np.zeros(_SIZE, np.float32), 0.0
     if not len(y):
         return NgramModel(weights, 0.0, 1.0, 0.0, 0.5)
