@@ -25,7 +25,7 @@ from carrinho.llm.batches import Words, slices, words_of
 _BITS = 17
 _SHARES = 5  # numbers that _shares returns
 _SIZE = 3 * (1 << _BITS) + _SHARES
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _UNIT = 2.0**-32  # weights are added up as whole numbers of this, so that neighbours leave no rounding errors
 
 
