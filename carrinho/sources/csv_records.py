@@ -49,10 +49,10 @@ def _join(lines: pa.Array, starts: np.ndarray) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array([*starts, len(lines)], pa.int32()), lines), "\n")
 
 
-def _survey(quote: str):
+def _examine(quote: str):
     """Per split: whether its quotes are odd in number, its lines up to the first with an odd number, and its first line."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (file, start, length), pieces in groupby(_by_split(batches), key=lambda piece: piece[0]):
             odd, head, first = 0, None, None
             before: list[pa.Array] = []
@@ -67,12 +67,12 @@ def _survey(quote: str):
                     if len(found):
                         head = "\n".join(line for part in before for line in part.to_pylist())
             row = {"file": file, "start": start, "length": length, "odd": odd, "head": head, "first": None if start else first}
-            yield pa.RecordBatch.from_pylist([row], _SURVEY)
+            yield pa.RecordBatch.from_pylist([row], _EXAMINED)
 
-    return survey
+    return examine
 
 
-_SURVEY = pa.schema(
+_EXAMINED = pa.schema(
     [("file", pa.string()), ("start", pa.int64()), ("length", pa.int64()), ("odd", pa.int32()), ("head", pa.string()), ("first", pa.string())]
 )
 
@@ -84,13 +84,13 @@ def read_csv_records(spark: SparkSession, uri: str, sep: str = ",", quote: str =
     of its file's header in ``headers`` in ``layout``. Every quote must belong
     to a quoted field, where it is doubled if it is part of the text. A record
     that spans a whole split raises; so does reading the records with other
-    splits than those surveyed, which can happen to small files when executors
+    splits than those examined first, which can happen to small files when executors
     come or go and ``spark.sql.files.minPartitionNum`` is not set. The driver
     receives one row per split that begins or ends inside a field.
     """
     lines = _lines(spark, uri)
     columns = "file string, start long, length long, odd int, head string, first string"
-    splits = materialize(lines.mapInArrow(_survey(quote), columns))
+    splits = materialize(lines.mapInArrow(_examine(quote), columns))
     in_file = Window.partitionBy("file").orderBy("start")
     inside = F.coalesce(F.sum("odd").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
     after = [F.lead(c).over(in_file).alias(f"next_{c}") for c in ("start", "head")]
