@@ -3,6 +3,7 @@
 import csv
 import datetime
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -132,3 +133,30 @@ def test_inferred_types_and_values(spark, scratch):
         (1, 1001, 5_000_000_000, 1.5, at(2024, 1, 2, 3, 4, 5), True, 'said "hi",\nthen left', " 7", None),
         (2, 2002, 1, 2.0, at(2024, 1, 3), False, None, "8", None),
     ]
+
+
+def test_values_that_only_some_types_take(spark, scratch):
+    # Made-up values at the edges of what casts accept; every column holds one value.
+    values = {
+        "\t12\x7f": "int", "+7": "int", "2147483648": "bigint", "-000000000000000000000001": "int", "12345678901234567890": "double",
+        "1e3": "double", "-.5d": "double", "0x1p3": "double", "+Infinity": "double", "nan": "double", "1.2.3": "string",
+        "\x01Yes": "boolean", "n": "boolean", "2024-02-30": "string", "1f0a": "string", "١٢": "string",
+    }
+    with open(f"{scratch}/in.csv", "w", newline="") as f:
+        csv.writer(f).writerows([[f"c{i}" for i in range(len(values))], list(values)])
+    read = scan_csv_inferred(spark, f"{scratch}/in.csv")
+    assert dict(zip(values, (kind for _, kind in read.dtypes))) == values
+
+
+def test_types_are_inferred_by_all_rows(spark, scratch):
+    rows = [f"{i},{i}," for i in range(5_000)] + ["x,7000000000,2.5"]
+    Path(f"{scratch}/in.csv").write_text("\n".join(["a,b,c", *rows]) + "\n")
+    assert [kind for _, kind in scan_csv_inferred(spark, f"{scratch}/in.csv").dtypes] == ["string", "bigint", "double"]
+
+
+def test_inference_is_fast_on_text_columns(spark, scratch):
+    line = ",".join(f"{i:x}word" for i in range(40))
+    Path(f"{scratch}/in.csv").write_text(f"{','.join(f'c{i}' for i in range(40))}\n" + f"{line}\n" * 40_000)
+    began = time.monotonic()
+    assert {kind for _, kind in scan_csv_inferred(spark, f"{scratch}/in.csv").dtypes} == {"string"}
+    assert time.monotonic() - began < 25
