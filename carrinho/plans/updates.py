@@ -97,10 +97,22 @@ def changed_sales(feed: DataFrame, updates: DataFrame) -> DataFrame:
     return clean_sales(before.unionByName(latest_versions(updates).select(*FEED_COLUMN_NAMES)))
 
 
+def sales_around_updates(feed: DataFrame, updates: DataFrame) -> DataFrame:
+    """Cleaned rows with their part in the update: ``state`` is kept, before or after.
+
+    Kept and after make up the updated feed, before and after are the rows of
+    :func:`changed_sales`. The feed is joined with the updated orders only once.
+    """
+    touched = touched_orders_of(updates).withColumn("touched", F.lit(True))
+    state = F.when(F.col("touched"), "before").otherwise("kept").alias("state")
+    old = feed.join(touched, "order_id", "left").select(*FEED_COLUMN_NAMES, state)
+    return clean_sales(old.unionByName(latest_versions(updates).select(*FEED_COLUMN_NAMES, F.lit("after").alias("state"))))
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to a new work folder, for several reads of some of its columns."""
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -113,9 +125,8 @@ def refreshed_table(spec: TableSpec, stored: DataFrame, merged: DataFrame, chang
     """
     key = list(spec.key)
     keys = project_table(changed, spec).select(*key).dropna().distinct()
-    source_keys = keys.select(*[F.col(k).alias(spec.source_of(k)) for k in key])
-    rows = merged.join(source_keys, [spec.source_of(k) for k in key], "left_semi")
-    rebuilt = materialize(build_table(rows, spec))
+    # Reduced to a row per key before the join, so that fewer rows are shuffled.
+    rebuilt = materialize(build_table(merged, spec).join(keys, key, "left_semi"))
     sides = stored.join(keys, key, "left_semi").select(*key, F.lit(-1).alias("side")).unionByName(
         rebuilt.select(*key, F.lit(1).alias("side"))
     )
@@ -129,15 +140,15 @@ def refreshed_table(spec: TableSpec, stored: DataFrame, merged: DataFrame, chang
 def apply_updates_to_tables(spark: SparkSession, root: str, feed: DataFrame, updates: DataFrame) -> DataFrame:
     """Bring the eight tables published under ``root`` in line with the updated feed.
 
-    Returns table_name, added_keys, removed_keys and row_count. The updated
-    feed and the changed rows are cleaned and staged once for all tables, and
-    each table is written once. The tables change together at the end. Running
+    Returns table_name, added_keys, removed_keys and row_count. The rows before
+    and after the updates are cleaned and staged once for all tables, and each
+    table is written once. The tables change together at the end. Running
     it again with the same updates, also after a run that stopped halfway,
     leads to the same tables.
     """
     stored = published_tables(spark, root)
-    merged = staged(clean_sales(merge_updates(feed, updates)), "merged")
-    changed = staged(changed_sales(feed, updates), "changed")
+    sales = staged(sales_around_updates(feed, updates), "sales")
+    merged, changed = sales.where("state != 'before'"), sales.where("state != 'kept'")
     refreshed = run_concurrently(lambda spec: refreshed_table(spec, stored[spec.name], merged, changed), TABLE_SPECS)
     tables = {spec.name: table for spec, (table, _, _) in zip(TABLE_SPECS, refreshed)}
     published = publish_tables(spark, root, stored | tables)
@@ -275,7 +286,7 @@ def apply_updates_to_tables_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Publish the eight tables of the feed, then apply the update extracts to all of them."""
     feed, updates = _inputs(spark, data_dir)
     root = new_work_dir(spark, "apply_updates")
-    publish_tables(spark, root, normalized_tables(staged(clean_sales(feed), "cleaned")))
+    publish_tables(spark, root, normalized_tables(clean_sales(feed)))
     return apply_updates_to_tables(spark, root, feed, updates)
 
 

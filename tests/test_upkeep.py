@@ -174,3 +174,13 @@ def test_late_risk_is_unknown_without_a_late_example(spark):
         ],
     )
     assert [tuple(r) for r in delivery_risk.late_delivery_risk(etl.clean_sales(feed)).collect()] == [("o2", None)]
+
+
+def test_one_pass_gives_the_updated_feed_and_the_changed_rows(spark, small_dir):
+    feed, ups = read_table(spark, small_dir, "order_feed"), read_table(spark, small_dir, "order_feed_updates")
+    sales = updates.sales_around_updates(feed, ups)
+    merged, changed = etl.clean_sales(updates.merge_updates(feed, ups)), updates.changed_sales(feed, ups)
+    for state, expected in (("before", merged), ("kept", changed)):
+        found = sales.where(sales["state"] != state).drop("state")
+        assert found.count() == expected.count()
+        assert found.exceptAll(expected).isEmpty()
