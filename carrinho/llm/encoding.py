@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from carrinho.llm.batches import is_space, texts_of
 _OTHER_SPACE = "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _KNOWN_PIECES = 1_000_000
 _TOGETHER = 4096
+_JOINED = 64
+_SPACE = " \t\n\v\f\r"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -52,8 +55,32 @@ class TextEncoder:
         self._one_space = any(
             s.get("type") == "Replace" and s["pattern"] == {"Regex": r"\s+"} and s["content"] == " " for s in steps
         )
+        self._sizes = self._token_sizes()
         self._forget()
 
+    def _token_sizes(self) -> np.ndarray | None:
+        """Bytes of text that each token stands for; none if the tokenizer changes or drops any part of a text."""
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        tokenizer = self._tokenizer
+        splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
+        added = tokenizer.get_added_tokens_decoder()
+        names = tokenizer.get_vocab(with_added_tokens=True)
+        if (
+            tokenizer.normalizer is not None
+            or splitter["type"] != "ByteLevel"
+            or splitter["add_prefix_space"]
+            or tokenizer.model.end_of_word_suffix
+            or tokenizer.model.continuing_subword_prefix
+            or any(t.lstrip or t.rstrip for t in added.values())
+            or not names.keys() >= set(ByteLevel.alphabet())
+        ):
+            return None
+        sizes = np.zeros(max(names.values()) + 1, np.int64)
+        for name, i in names.items():  # such vocabularies write each byte as one character
+            sizes[i] = len(name.encode()) if i in added else len(name)
+        return sizes
+
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
         self._ids = np.zeros(1 << 16, np.int32)
@@ -63,18 +90,43 @@ class TextEncoder:
     def _encode(self, pieces: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
+    def _encode_each(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all pieces, number of ids of each)."""
+        coded = self._encode(pieces)
+        return np.array([i for ids in coded for i in ids], np.int32), np.fromiter(map(len, coded), np.int64, len(coded))
+
+    def _encode_joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces that start with white space and don't end with it.
+
+        A text can be cut between any two of them, and a few long texts take
+        less time than many short ones. The sizes of the tokens tell where
+        each piece ends.
+        """
+        ids, _ = self._encode_each(["".join(pieces[at : at + _JOINED]) for at in range(0, len(pieces), _JOINED)])
+        ends = np.cumsum(np.fromiter((len(p.encode()) for p in pieces), np.int64, len(pieces)))
+        return ids, np.diff(np.searchsorted(np.cumsum(self._sizes[ids]), ends) + 1, prepend=0)
+
     def _learn(self, pieces: list[str]) -> None:
+        if self._sizes is None:
+            self._add(pieces, self._encode_each)
+            return
+        words, others = [], []
+        for piece in pieces:
+            (words if piece[0] in _SPACE and not piece[-1].isspace() else others).append(piece)
+        self._add(words, self._encode_joined)
+        self._add(others, self._encode_each)
+
+    def _add(self, pieces: list[str], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
         for at in range(0, len(pieces), _TOGETHER):
             some = pieces[at : at + _TOGETHER]
-            coded = self._encode(some)
-            lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-            first, end = self._starts_used, self._starts_used + len(coded)
+            ids, lengths = encode(some)
+            first, end = self._starts_used, self._starts_used + len(some)
             while end > len(self._starts):
                 self._starts = np.concatenate([self._starts, np.zeros_like(self._starts)])
             self._starts[first:end] = self._starts[first - 1] + np.cumsum(lengths)
             while self._starts[end - 1] > len(self._ids):
                 self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-            self._ids[self._starts[first - 1] : self._starts[end - 1]] = [i for ids in coded for i in ids]
+            self._ids[self._starts[first - 1] : self._starts[end - 1]] = ids
             self._known.update(zip(some, range(first - 1, end - 1)))
             self._starts_used = end
 
@@ -120,7 +172,7 @@ class TextEncoder:
         pieces = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))
         ).dictionary_encode()
-        places = self._places(pieces.dictionary.to_pylist())
+        places = self._places(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         return places[pieces.indices.to_numpy()], rows
 
     def lengths(self, column: pa.Array) -> np.ndarray:

@@ -75,6 +75,17 @@ def test_encoder_gives_the_ids_of_whole_texts(name):
     assert {i: ids[offsets[i] : offsets[i + 1]].tolist() for i in texts} == _library_ids(name, texts)
 
 
+def test_new_words_are_encoded_many_at_a_time(monkeypatch):
+    name, given = "byte_bpe_50k.json", []
+    encode = TextEncoder._encode
+    monkeypatch.setattr(TextEncoder, "_encode", lambda self, pieces: given.extend(pieces) or encode(self, pieces))
+    ends = ["", "'s", "é", "ночь", "<|endoftext|>", "!?", "\U0001f41f", "\x00"]
+    texts = {i: " ".join(f"w{i}x{j}{ends[j % len(ends)]}" for j in range(100)) + " " * (i % 3) for i in range(50)}
+    ids, offsets = TextEncoder(tokenizer_path(name)).ids(pa.array(texts.values()))
+    assert {i: ids[offsets[i] : offsets[i + 1]].tolist() for i in texts} == _library_ids(name, texts)
+    assert len(given) < 5000 / 20  # of 5000 different words
+
+
 def test_other_tokenizers_are_refused(scratch):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
