@@ -148,6 +148,19 @@ def test_packing_keeps_every_id_once(docs, empty, texts):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_packing_encodes_little_text_at_a_time(spark, monkeypatch):
+    encode, most = TextEncoder.ids, 2_200_000
+
+    def ids(self, column):
+        assert column.nbytes < most
+        return encode(self, column)
+
+    monkeypatch.setattr(TextEncoder, "ids", ids)
+    docs = spark.range(20).coalesce(1).selectExpr("id AS doc_id", "repeat('word ', 60000) AS text")
+    pieces = packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json"))
+    assert pieces.where("start = 0").count() == 20
+
+
 def test_packed_documents_hold_their_ids(docs, texts):
     parts = defaultdict(dict)
     for r in packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json")).collect():
