@@ -20,7 +20,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +32,13 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 from carrinho.llm.batches import mix, shingle_hashes, slices, words_of
 from carrinho.llm.hot_keys import hot_keys, join_dealt
 from carrinho.operators.graph import connected_components
-from carrinho.session import materialize
+from carrinho.session import materialize, temporary_tables
 
 CHUNKS, PLACES = 9, 6
 _MULTIPLIERS = mix(np.arange(101, 101 + CHUNKS * PLACES, dtype=np.uint64)) | np.uint64(1)
 _BLOCK_TEXTS = 2_000
 _FEW = 64  # texts of a key that are compared one by one
+Keep = Callable[[DataFrame], DataFrame]
 _BINS = 1 << 16  # of shingles counted together, to tell rare from frequent ones
 
 
@@ -154,7 +155,7 @@ def _block_links(percent: int):
     return link
 
 
-def _filed_with_hub(keys: DataFrame, percent: int, wanted: Column | None = None) -> DataFrame:
+def _filed_with_hub(keys: DataFrame, percent: int, keep: Keep, wanted: Column | None = None) -> DataFrame:
     """(key, n, id, size, hub, alike) of the texts that share a key, but for the hub, which shares most with others.
 
     ``alike`` tells whether the sizes of text and hub let them be similar. Of
@@ -163,9 +164,9 @@ def _filed_with_hub(keys: DataFrame, percent: int, wanted: Column | None = None)
     """
     texts = {"n": F.count("*"), "first": F.min("id"), "texts": F.bit_xor(F.xxhash64("id"))}
     shared = keys.groupBy("key").agg(*[f.alias(c) for c, f in texts.items()], (F.lit(True) if wanted is None else wanted).alias("wanted"))
-    shared = materialize(shared.where("n > 1 and wanted").groupBy(*texts).agg(F.min("key").alias("key")).select("key", "n"))
+    shared = keep(shared.where("n > 1 and wanted").groupBy(*texts).agg(F.min("key").alias("key")).select("key", "n"))
     hot = hot_keys(shared, "key", "n")
-    filed = materialize(join_dealt(keys.select("key", "id", "size"), shared, hot, "key", "id"))
+    filed = keep(join_dealt(keys.select("key", "id", "size"), shared, hot, "key", "id"))
     weight = filed.groupBy("id").agg(F.sum("n").alias("weight"))
     hub = F.max_by(F.struct(F.col("id").alias("hub"), F.col("size").alias("hub_size")), F.struct("weight", "id"))
     hubs = filed.join(weight, "id").groupBy("key").agg(hub.alias("_hub")).select("key", "_hub.*")
@@ -177,18 +178,18 @@ def _sizes_alike(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _hot_hubs(pairs: DataFrame) -> DataFrame:
-    return hot_keys(materialize(pairs.groupBy("hub").agg(F.count("*").alias("n"))), "hub", "n")
+def _hot_hubs(pairs: DataFrame, keep: Keep) -> DataFrame:
+    return hot_keys(keep(pairs.groupBy("hub").agg(F.count("*").alias("n"))), "hub", "n")
 
 
-def _compared(pairs: DataFrame, hot: DataFrame | None, sets: DataFrame, percent: int) -> DataFrame:
+def _compared(pairs: DataFrame, hot: DataFrame | None, sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
     """(hub, id, near): whether each text is as similar to its hub as asked; sets are read for pairs that are ``alike``."""
     hub_sets = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
     near = _similar(shared, F.size("shingles"), F.size("hub_shingles"), percent)
     alike = pairs.where("alike").select("hub", "id").join(sets, "id")
     compared = join_dealt(alike, hub_sets, hot, "hub", "id").select("hub", "id", near.alias("near"))
-    return materialize(compared.unionByName(pairs.where("not alike").select("hub", "id", F.lit(False).alias("near"))))
+    return keep(compared.unionByName(pairs.where("not alike").select("hub", "id", F.lit(False).alias("near"))))
 
 
 def _families(compared: DataFrame) -> DataFrame:
@@ -224,34 +225,34 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("id", "shingles").mapInArrow(choose, schema)
 
 
-def _links(docs: DataFrame, texts: DataFrame, words: int, percent: int, id: str, text: str) -> DataFrame:
-    """Links (src, dst) that connect the texts whose similarity reaches ``percent``."""
-    pairs = materialize(_filed_with_hub(_keys(texts), percent).select("hub", "id", "alike").distinct())
+def _links(docs: DataFrame, texts: DataFrame, words: int, percent: int, id: str, text: str, keep: Keep) -> DataFrame:
+    """Links (src, dst) that connect the texts whose similarity reaches ``percent``; ``keep`` stores tables between steps."""
+    pairs = keep(_filed_with_hub(_keys(texts), percent, keep).select("hub", "id", "alike").distinct())
     wanted = pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct()
-    sets = materialize(
+    sets = keep(
         _shingle_sets(docs.join(wanted.withColumnRenamed("id", id), id, "left_semi"), words, id, text)
     )
-    hot = _hot_hubs(pairs)
-    first = _compared(pairs, hot, sets, percent)
+    hot = _hot_hubs(pairs, keep)
+    first = _compared(pairs, hot, sets, percent, keep)
     in_doubt = join_dealt(first, _families(first).select("hub"), hot, "hub", "id")
-    in_doubt = materialize(in_doubt.groupBy("id").agg(F.bool_or(~F.col("near")).alias("unlike")))
-    filed = materialize(_rare_shingles(sets, percent).join(in_doubt, "id")).select(
+    in_doubt = keep(in_doubt.groupBy("id").agg(F.bool_or(~F.col("near")).alias("unlike")))
+    filed = keep(_rare_shingles(sets, percent).join(in_doubt, "id")).select(
         F.explode("keys").alias("key"), "id", "size", "unlike"
     )
-    rare = materialize(_filed_with_hub(filed, percent, F.bool_or("unlike")))
-    pairs = materialize(rare.select("hub", "id", "alike").distinct())
-    second = _compared(pairs, _hot_hubs(pairs), sets, percent)
+    rare = keep(_filed_with_hub(filed, percent, keep, F.bool_or("unlike")))
+    pairs = keep(rare.select("hub", "id", "alike").distinct())
+    second = _compared(pairs, _hot_hubs(pairs, keep), sets, percent, keep)
 
     few = rare.where((F.col("n") > 2) & (F.col("n") <= _FEW))
     unlike = few.join(second.where("not near"), ["hub", "id"]).select("key", F.col("id").alias("other"), F.col("size").alias("other_size"))
     pairs = unlike.join(few, "key").where((F.col("id") != F.col("other")) & _sizes_alike("size", "other_size", percent))
-    pairs = materialize(
+    pairs = keep(
         pairs.select(F.least("id", "other").alias("hub"), F.greatest("id", "other").alias("id"), F.lit(True).alias("alike")).distinct()
     )
-    third = _compared(pairs, _hot_hubs(pairs), sets, percent)
+    third = _compared(pairs, _hot_hubs(pairs, keep), sets, percent, keep)
 
-    many = materialize(second.join(rare.where(F.col("n") > _FEW).select("hub", "id").distinct(), ["hub", "id"]))
-    hot_hubs = _hot_hubs(many)
+    many = keep(second.join(rare.where(F.col("n") > _FEW).select("hub", "id").distinct(), ["hub", "id"]))
+    hot_hubs = _hot_hubs(many, keep)
     families = _families(many).select(
         "hub", *[F.ceil(F.col(n) / _BLOCK_TEXTS).cast("int").alias(f"{n}_blocks") for n in ("size", "unlike")]
     )
@@ -302,7 +303,8 @@ def near_duplicate_groups(
         .agg(F.min(F.struct("id", F.col("n_shingles").cast("int").alias("size"), "signature")).alias("first"), F.count("*").alias("n"))
         .select("set", "first.*", "n")
     )
-    groups = connected_components(_links(docs, texts, words, percent, id, text))
+    with temporary_tables(docs.sparkSession) as keep:
+        groups = connected_components(_links(docs, texts, words, percent, id, text, keep))
     sets = texts.join(groups, texts["id"] == groups["node"], "left").select(
         "set", F.coalesce("component", "id").alias("component_id")
     )

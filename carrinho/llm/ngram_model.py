@@ -10,6 +10,7 @@ text depends on that text alone, to the last bit.
 
 from __future__ import annotations
 
+import mmap
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -110,7 +111,7 @@ def _sample_features(docs: DataFrame, text: str) -> DataFrame:
     return docs.select("label", text).mapInArrow(features, schema)
 
 
-def _unpacked(counts: bytes, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(counts: pa.Buffer, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(weight numbers, values) of a document."""
     steps, counts = np.frombuffer(zlib.decompress(counts), "<u4").reshape(2, -1)
     numbers = np.cumsum(steps, dtype=np.int32)
@@ -119,6 +120,20 @@ def _unpacked(counts: bytes, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.append(numbers, np.arange(_SIZE - _SHARES, _SIZE, dtype=np.int32)), np.append(values, shares).astype(np.float32)
 
 
+def _unpacked_sample(table: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Weight numbers and values of each document: views of one memory map, which goes back to the system as a whole."""
+    counts, shares = table.column("counts"), table.column("shares")
+    ends = np.cumsum([len(zlib.decompress(c.as_buffer())) // 8 + _SHARES for c in counts], dtype=np.int64)
+    if not len(ends):
+        return [], []
+    memory, size = mmap.mmap(-1, 8 * int(ends[-1])), int(ends[-1])
+    numbers = np.split(np.frombuffer(memory, np.int32, size), ends[:-1])
+    values = np.split(np.frombuffer(memory, np.float32, size, 4 * size), ends[:-1])
+    for n, v, c, s in zip(numbers, values, counts, shares):
+        n[:], v[:] = _unpacked(c.as_buffer(), s.values.to_numpy())
+    return numbers, values
+
+
 def _calibrate(score: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     """Slope and shift that make scores log-odds: Newton steps on the logistic loss, lightly held to slope 1."""
     x, theta, held = np.stack([score, np.ones_like(score)], 1), np.array([1.0, 0.0]), np.array([1.0, 1e-3])
@@ -148,8 +163,7 @@ def train_ngram_model(
     some = rows.orderBy(F.xxhash64(id), id, "label").limit(sample_rows)
     table = _sample_features(docs.select(id, text).join(F.broadcast(some), id), text).toArrow()
     y = table.column("label").to_numpy().astype(float)
-    packed = zip(table.column("counts").to_pylist(), table.column("shares").to_pylist())
-    numbers, values = map(list, zip(*[_unpacked(*row) for row in packed])) if len(y) else ([], [])
+    numbers, values = _unpacked_sample(table)
     weights, bias = np.zeros(_SIZE, np.float32), 0.0
     if not len(y):
         return NgramModel(weights, 0.0, 1.0, 0.0, 0.5)

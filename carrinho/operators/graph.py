@@ -8,16 +8,16 @@ smaller neighbours to the smallest of them. The graph converges to one star
 per component centred on its smallest node, in O(log^2 n) rounds whatever
 the component's diameter. Every step is a grouped minimum plus a join on
 one endpoint, emitting one edge per input edge (never all pairs of a
-neighbourhood). Each round's edges are checkpointed to the shared
-checkpoint folder, so the plan never grows with the number of rounds.
+neighbourhood). Each round's edges are written to the shared checkpoint
+folder until the end, so the plan never grows with the number of rounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrinho.session import materialize
+from carrinho.session import materialize, temporary_tables
 
 
 def _canonical(pairs: DataFrame) -> DataFrame:
@@ -29,10 +29,12 @@ def _canonical(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _pair(u: str, v: str) -> Column:
+    return F.struct(F.col(u).alias("u"), F.col(v).alias("v"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    )
+    both = edges.select(F.inline(F.array(_pair("a", "b"), _pair("b", "a"))))
     low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
     linked = both.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return _canonical(linked)
@@ -41,9 +43,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     # (a, b) with a < b: a is a smaller neighbour of b.
     low = edges.groupBy("b").agg(F.min("a").alias("m"))
-    to_min = edges.join(low, "b").select(F.col("a").alias("u"), F.col("m").alias("v"))
-    centre = low.select(F.col("b").alias("u"), F.col("m").alias("v"))
-    return _canonical(to_min.unionByName(centre))
+    return _canonical(edges.join(low, "b").select(F.inline(F.array(_pair("a", "m"), _pair("b", "m")))))
 
 
 def _is_settled(edges: DataFrame) -> bool:
@@ -61,10 +61,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Rounds go on until the components are complete. Edges with a null end are ignored.
     """
     ends = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).dropna()
-    current = materialize(_canonical(ends))
-    while not _is_settled(current):
-        current = materialize(_small_star(_large_star(current)))
-    both = current.select(F.col("a").alias("node"), F.col("a").alias("c")).unionByName(
-        current.select(F.col("b").alias("node"), F.col("a").alias("c"))
-    )
-    return both.groupBy("node").agg(F.min("c").alias("component"))
+    with temporary_tables(edges.sparkSession) as keep:
+        current = keep(_canonical(ends))
+        while not _is_settled(current):
+            current = keep(_small_star(_large_star(current)))
+        both = current.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("c"))
+        return materialize(both.groupBy("node").agg(F.min("c").alias("component")))

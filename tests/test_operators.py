@@ -1,5 +1,6 @@
 """Ranking, graph and sketch operators against brute-force answers on built rows."""
 
+import os
 import random
 from collections import Counter
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from carrinho.operators.graph import connected_components
 from carrinho.operators.ranking import share_levels, top_k_with_ties
 from carrinho.operators.sketches import approx_distinct, bernoulli_sample, heavy_hitters
+from carrinho.session import temporary_tables
 
 
 def test_share_levels_match_brute_force(spark):
@@ -66,6 +68,35 @@ def test_connected_components_match_union_find(spark):
     assert got == _union_find(edges)
 
 
+def test_steps_with_small_results_take_few_tasks(spark):
+    # The driver keeps a record of every task, so its memory grows with their number.
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    edges, context = spark.createDataFrame([(i, i + 1) for i in range(30)], "src long, dst long"), spark.sparkContext
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        context.setJobGroup("components", "")
+        assert {r.component for r in connected_components(edges).collect()} == {0}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    jobs, known = context.statusTracker().getJobIdsForGroup("components"), context.statusTracker()
+    stages = {s for job in jobs for s in known.getJobInfo(job).stageIds}
+    assert sum(info.numCompletedTasks for info in map(known.getStageInfo, stages) if info) < 2000
+
+
+def test_temporary_tables_go_at_the_end(spark):
+    with temporary_tables(spark) as keep:
+        table = keep(spark.range(100).repartition(40))
+        assert table.count() == 100 and table.rdd.getNumPartitions() < 10
+        assert keep(table.where("id < 0")).count() == 0
+        folder = os.path.dirname(table.inputFiles()[0].removeprefix("file://"))
+        assert os.path.isdir(folder)
+    assert not os.path.exists(os.path.dirname(folder))
+
+
 def test_heavy_hitters_bounds(spark):
     rng = random.Random(9)
     items = ["hot"] * 400 + ["warm"] * 30 + [f"x{rng.randrange(5000)}" for _ in range(9570)]
