@@ -40,6 +40,7 @@ _BLOCK_TEXTS = 2_000
 _FEW = 64  # texts of a key that are compared one by one
 Keep = Callable[[DataFrame], DataFrame]
 _BINS = 1 << 16  # of shingles counted together, to tell rare from frequent ones
+_MARKS = 1 << 25  # bits that ids are hashed to, to find the rows that a join needs
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -112,6 +113,27 @@ def _shingle_sets(docs: DataFrame, words: int, id: str, text: str) -> DataFrame:
     return docs.select(id, text).mapInArrow(collect, schema)
 
 
+def _likely(rows: DataFrame, id: str, among: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in the one column of ``among``, and few others.
+
+    Texts and sets of shingles are large, and most joins need few of them. This
+    leaves out the rest before the join moves them. What is broadcast is one
+    bit per hash, so its size is bounded.
+    """
+
+    def mark(c: str) -> Column:
+        return F.xxhash64(c).bitwiseAND(_MARKS - 1)
+
+    def place(c: str) -> Column:
+        return mark(c).bitwiseAND(63).cast("int")
+
+    other = among.columns[0]
+    bits = F.bit_or(F.expr("shiftleft(1L, _place)")).alias("_bits")
+    marks = among.select(F.shiftright(mark(other), 6).alias("_word"), place(other).alias("_place")).groupBy("_word").agg(bits)
+    found = rows.withColumn("_word", F.shiftright(mark(id), 6)).join(F.broadcast(marks), "_word")
+    return found.where(F.getbit("_bits", place(id)) == 1).select(*rows.columns)
+
+
 def _similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return shared * 100 >= (a + b - shared) * percent
 
@@ -184,11 +206,12 @@ def _hot_hubs(pairs: DataFrame, keep: Keep) -> DataFrame:
 
 def _compared(pairs: DataFrame, hot: DataFrame | None, sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
     """(hub, id, near): whether each text is as similar to its hub as asked; sets are read for pairs that are ``alike``."""
-    hub_sets = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    alike = pairs.where("alike").select("hub", "id")
+    hub_sets = _likely(sets, "id", alike.select("hub")).select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
     near = _similar(shared, F.size("shingles"), F.size("hub_shingles"), percent)
-    alike = pairs.where("alike").select("hub", "id").join(sets, "id")
-    compared = join_dealt(alike, hub_sets, hot, "hub", "id").select("hub", "id", near.alias("near"))
+    own = alike.join(_likely(sets, "id", alike.select("id")), "id")
+    compared = join_dealt(own, hub_sets, hot, "hub", "id").select("hub", "id", near.alias("near"))
     return keep(compared.unionByName(pairs.where("not alike").select("hub", "id", F.lit(False).alias("near"))))
 
 
@@ -229,9 +252,8 @@ def _links(docs: DataFrame, texts: DataFrame, words: int, percent: int, id: str,
     """Links (src, dst) that connect the texts whose similarity reaches ``percent``; ``keep`` stores tables between steps."""
     pairs = keep(_filed_with_hub(_keys(texts), percent, keep).select("hub", "id", "alike").distinct())
     wanted = pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct()
-    sets = keep(
-        _shingle_sets(docs.join(wanted.withColumnRenamed("id", id), id, "left_semi"), words, id, text)
-    )
+    likely = _likely(docs.select(id, text), id, wanted)
+    sets = keep(_shingle_sets(likely.join(wanted.withColumnRenamed("id", id), id), words, id, text))
     hot = _hot_hubs(pairs, keep)
     first = _compared(pairs, hot, sets, percent, keep)
     in_doubt = join_dealt(first, _families(first).select("hub"), hot, "hub", "id")
@@ -275,7 +297,7 @@ def _links(docs: DataFrame, texts: DataFrame, words: int, percent: int, id: str,
         .agg(F.max("member").alias("member"), F.max("query").alias("query"))
     )
     schema = StructType([StructField(c, sets.schema["id"].dataType) for c in ("src", "dst")])
-    others = blocks.join(sets, "id").groupBy("hub", "block", "query_block").applyInArrow(_block_links(percent), schema)
+    others = blocks.join(_likely(sets, "id", many.select("id")), "id").groupBy("hub", "block", "query_block").applyInArrow(_block_links(percent), schema)
     near = first.unionByName(second).unionByName(third).where("near")
     return near.select(F.col("hub").alias("src"), F.col("id").alias("dst")).unionByName(others)
 

@@ -281,6 +281,38 @@ def test_comparisons_of_templated_texts_grow_with_their_number_only(spark, monke
         assert sum(compared) < 4 * n
 
 
+def _rows_moved(plan):
+    """The most rows that one exchange of an executed plan wrote."""
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    children = plan.children()
+    return max([own, *(_rows_moved(children.apply(i)) for i in range(children.size()))])
+
+
+def test_only_texts_that_may_have_duplicates_are_moved(spark, monkeypatch):
+    shingle_sets, moved = near_duplicates._shingle_sets, []
+
+    def watched(docs, *args):
+        docs.collect()
+        moved.append(_rows_moved(docs._jdf.queryExecution().executedPlan()))
+        return shingle_sets(docs, *args)
+
+    monkeypatch.setattr(near_duplicates, "_shingle_sets", watched)
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(60))) for i in range(500)]
+    rows += [(500 + i, rows[i][1] + " more") for i in range(5)]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=2).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 500 for i, _ in rows}
+    assert 0 < moved[0] < 50
+
+
 def test_texts_without_an_id_are_linked_with_nothing(spark):
     rows = [(None, "one text of some words"), (2, "one text of some words"), (1, "one text of some words"), (None, None)]
     got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
